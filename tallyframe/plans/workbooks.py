@@ -172,8 +172,9 @@ def result_records(converted_keys: DataFrame) -> DataFrame:
 class Conversion:
     """All frames of one conversion, built once from events and files."""
 
-    def __init__(self, events: DataFrame, files: DataFrame, sheet: str = SHEET):
-        self.announced = announced_workbooks(events)
+    def __init__(self, events: DataFrame | None, files: DataFrame, sheet: str = SHEET,
+                 announced: DataFrame | None = None):
+        self.announced = announced if announced is not None else announced_workbooks(events)
         decoded = decode_announced(files, self.announced, sheet)
         self.statuses = file_statuses(decoded)
         self.cells = cell_rows(decoded)
@@ -187,8 +188,10 @@ class Conversion:
 
 def write_conversion(conversion: Conversion, dest: str, batch: str = "0") -> None:
     """Write one CSV per workbook under ``dest/csv`` (a directory per output
-    key), error rows under ``dest/errors`` and status records under
-    ``dest/results``; re-running the same ``batch`` replaces its files."""
+    key), the typed rows under ``dest/rows``, error rows under
+    ``dest/errors`` and status records under ``dest/results``; re-running the
+    same ``batch`` replaces its files."""
+    conversion.rows().write.mode("overwrite").parquet(f"{dest}/rows/batch={batch}")
     lines = csv_lines(conversion.clean)
     (lines.repartition("output_key").sortWithinPartitions("output_key", "line_no")
      .select("output_key", "line").write.mode("overwrite")
