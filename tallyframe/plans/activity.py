@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import as_date, feed_of
 from tallyframe.functions.text import normalise_symbol
 from tallyframe.operators.ranges import date_ranges, label_ranges, with_days
-from tallyframe.plans.ingest import DEFAULT_AS_OF, LISTED_FILES_SQL, LOOKBACK_DAYS, list_files
+from tallyframe.plans.ingest import DEFAULT_AS_OF, LISTED_FILES_CTE, LOOKBACK_DAYS, list_files
 from tallyframe.sources.tables import read_table
 
 QUOTE_GAP_DAYS = 4
@@ -76,7 +76,7 @@ def quote_date_ranges(spark: SparkSession, base: str,
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
-FEED_DATES_SQL = f"""{LISTED_FILES_SQL},
+FEED_DATES_CTE = f"""{LISTED_FILES_CTE},
 feed_dates AS (
   SELECT DISTINCT regexp_replace(regexp_extract(file_name, '^(.*?)[0-9]{{8}}', 1), '_$', '') AS feed,
          file_date
@@ -98,20 +98,20 @@ ranges AS (
   FROM labelled GROUP BY feed, grp
 )"""
 
-FILE_DATE_RANGES_SQL = f"""WITH {FEED_DATES_SQL}
+FILE_DATE_RANGES_SQL = f"""WITH {FEED_DATES_CTE}
 SELECT feed, range_start, range_end, CAST(range_end - range_start + 1 AS INTEGER) AS days
 FROM ranges"""
 
-FILE_DATE_RANGES_CLOSED_SQL = f"""WITH {FEED_DATES_SQL}
+FILE_DATE_RANGES_CLOSED_SQL = f"""WITH {FEED_DATES_CTE}
 SELECT feed, range_start, range_end, CAST(range_end - range_start + 1 AS INTEGER) AS days
 FROM ranges r
 WHERE range_start < (SELECT max(range_start) FROM ranges x WHERE x.feed = r.feed)"""
 
-RANGE_LABELS_SQL = f"""WITH {FEED_DATES_SQL}
+RANGE_LABELS_SQL = f"""WITH {FEED_DATES_CTE}
 SELECT l.feed, l.file_date, min(l.file_date) OVER (PARTITION BY l.feed, l.grp) AS range_start
 FROM labelled l"""
 
-MISSING_FILE_DATES_SQL = f"""WITH {FEED_DATES_SQL},
+MISSING_FILE_DATES_SQL = f"""WITH {FEED_DATES_CTE},
 window_dates AS (SELECT * FROM feed_dates
                  WHERE file_date BETWEEN DATE '2024-01-15' AND DATE '2024-03-15'),
 calendar AS (

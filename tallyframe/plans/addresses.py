@@ -475,7 +475,7 @@ def address_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 _BLANK = "rtrim(coalesce({0}, '')) = ''"
 _NONBLANK = "rtrim(coalesce({0}, '')) <> ''"
 
-FEED_BLOCK_SQL = f"""
+FEED_BLOCK_CTE = f"""
 feed_block AS (
   SELECT f.*,
     CASE WHEN {_NONBLANK.format('new_add1')} THEN new_add1 ELSE '' END
@@ -491,7 +491,7 @@ feed_block AS (
   FROM ncoa_feed f
 )"""
 
-WINNERS_SQL = f"""{FEED_BLOCK_SQL},
+WINNERS_CTE = f"""{FEED_BLOCK_CTE},
 eligible_rows AS (
   SELECT r.*, a.purpose, a.address_1, a.address_2, a.city, a.state_province, a.zip, a.country,
          a.full_address, m.company
@@ -519,21 +519,21 @@ winners AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
 accepted AS (SELECT * FROM winners WHERE coalesce(length(new_full_address) > 255, false) = false),
 rejected AS (SELECT * FROM winners WHERE coalesce(length(new_full_address) > 255, false))"""
 
-ELIGIBLE_CHANGES_SQL = f"""WITH {WINNERS_SQL}
+ELIGIBLE_CHANGES_SQL = f"""WITH {WINNERS_CTE}
 SELECT clientid, addressid, ncoa_mtype, new_add1, new_add2, new_city, new_state, new_zip,
        new_zip4, new_full_address, purpose, full_address AS old_full_address, company, feed_rows
 FROM winners"""
 
-REJECTED_CHANGES_SQL = f"""WITH {WINNERS_SQL}
+REJECTED_CHANGES_SQL = f"""WITH {WINNERS_CTE}
 SELECT clientid, addressid, ['full_address_too_long'] AS reasons, new_full_address FROM rejected"""
 
-ADDRESS_CHANGES_SQL = f"""WITH {WINNERS_SQL}
+ADDRESS_CHANGES_SQL = f"""WITH {WINNERS_CTE}
 SELECT clientid AS id, addressid AS address_num, purpose, ncoa_mtype,
        full_address AS old_full_address, new_full_address, new_zip_text AS new_zip,
        coalesce(upper(rtrim(purpose)) = 'MAIN', false) AS is_main
 FROM accepted"""
 
-UPDATED_ADDRESSES_SQL = f"""WITH {WINNERS_SQL}
+UPDATED_ADDRESSES_SQL = f"""WITH {WINNERS_CTE}
 SELECT a.address_num, a.id, a.purpose,
   CASE WHEN c.addressid IS NULL THEN a.address_1 ELSE c.new_add1 END AS address_1,
   CASE WHEN c.addressid IS NULL THEN a.address_2 ELSE coalesce(c.new_add2, '') END AS address_2,
@@ -547,7 +547,7 @@ SELECT a.address_num, a.id, a.purpose,
     AS last_updated
 FROM member_addresses a LEFT JOIN accepted c ON c.addressid = a.address_num"""
 
-MEMBER_CHANGES_SQL = f"""WITH {WINNERS_SQL},
+MEMBER_CHANGES_CTE = f"""WITH {WINNERS_CTE},
 chapters AS (
   SELECT DISTINCT upper(rtrim(product_minor)) AS chapter FROM products
   WHERE upper(rtrim(product_major)) = 'CHAPT' AND product_minor IS NOT NULL),
@@ -580,30 +580,30 @@ updated AS (
     FROM members m LEFT JOIN main x ON x.id = m.id) m
 )"""
 
-UPDATED_MEMBERS_SQL = f"""{MEMBER_CHANGES_SQL}
+UPDATED_MEMBERS_SQL = f"""{MEMBER_CHANGES_CTE}
 SELECT * EXCLUDE (old_company) FROM updated"""
 
-COMPANY_CHANGE_LOG_SQL = f"""{MEMBER_CHANGES_SQL}
+COMPANY_CHANGE_LOG_SQL = f"""{MEMBER_CHANGES_CTE}
 SELECT TIMESTAMP '2024-01-16 00:00:00' AS date_time, 'Change' AS log_type, 'Change' AS sub_type,
        'NCOA' AS user_id, id, 'Name.Company: ' || old_company || ' -> ' || company AS log_text
 FROM updated
 WHERE old_company IS NOT NULL AND company IS NOT NULL AND rtrim(old_company) <> rtrim(company)"""
 
-FEED_STATUS_UPDATE_SQL = f"""WITH {WINNERS_SQL}
+FEED_STATUS_UPDATE_SQL = f"""WITH {WINNERS_CTE}
 SELECT f.clientid, f.addressid, f.ncoa_mtype, f.new_add1, f.new_add2, f.new_city, f.new_state,
        f.new_zip, f.new_zip4,
        CASE WHEN EXISTS (SELECT 1 FROM accepted c WHERE c.clientid = f.clientid
                          AND c.addressid = f.addressid) THEN 1 ELSE f.status END AS status
 FROM ncoa_feed f"""
 
-NIXIE_ARCHIVE_SQL = f"""WITH {WINNERS_SQL}
+NIXIE_ARCHIVE_SQL = f"""WITH {WINNERS_CTE}
 SELECT clientid AS id, address_1, address_2, city, state_province, zip, country, full_address,
        'Change of Address' AS postal_changes, '' AS status_changes, '' AS requests,
        '' AS data_issues, '' AS source, TIMESTAMP '2024-01-16 00:00:00' AS date_time,
        'NCOA' AS entered_by
 FROM accepted"""
 
-ADDRESS_CHANGE_LOG_SQL = f"""WITH {WINNERS_SQL}
+ADDRESS_CHANGE_LOG_SQL = f"""WITH {WINNERS_CTE}
 SELECT TIMESTAMP '2024-01-16 00:00:00' AS date_time, 'Change' AS log_type, 'Change' AS sub_type,
        'NCOA' AS user_id, clientid AS id,
        purpose || ', ' || full_address || ' -> ' || new_full_address AS log_text
@@ -613,7 +613,7 @@ SELECT TIMESTAMP '2024-01-16 00:00:00', 'Change', 'Delete', 'NCOA', clientid,
        'Nixie, ' || purpose || ', ' || full_address
 FROM accepted"""
 
-FORMATTED_FEED_ADDRESSES_SQL = f"""WITH {FEED_BLOCK_SQL}
+FORMATTED_FEED_ADDRESSES_SQL = f"""WITH {FEED_BLOCK_CTE}
 SELECT clientid, addressid, new_full_address, new_zip_text AS new_zip FROM feed_block"""
 
 FEED_ROW_CHECKS_SQL = """

@@ -190,7 +190,7 @@ def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
-PAIRS_SQL = """
+PAIRS_CTE = """
 d AS (SELECT DISTINCT * FROM order_images),
 b AS (SELECT * FROM d WHERE image = 'deleted'),
 a AS (SELECT * FROM d WHERE image = 'inserted'),
@@ -211,22 +211,22 @@ p AS (
   FROM b JOIN a ON a.stmt_id = b.stmt_id AND a.order_number = b.order_number
 )"""
 
-ORDER_CHANGE_PAIRS_SQL = f"""WITH {PAIRS_SQL}
+ORDER_CHANGE_PAIRS_SQL = f"""WITH {PAIRS_CTE}
 SELECT stmt_id, order_number, commit_ts, b_stage AS before_stage, a_stage AS after_stage,
        b_type AS before_order_type_code, a_type AS after_order_type_code,
        b_total AS before_total_charges, a_total AS after_total_charges
 FROM p"""
 
-STAGE_REGRESSIONS_SQL = f"""WITH {PAIRS_SQL}
+STAGE_REGRESSIONS_SQL = f"""WITH {PAIRS_CTE}
 SELECT stmt_id, order_number, commit_ts, b_stage AS before_stage, a_stage AS after_stage
 FROM p WHERE stage_hit"""
 
-LATE_AMOUNT_CHANGES_SQL = f"""WITH {PAIRS_SQL}
+LATE_AMOUNT_CHANGES_SQL = f"""WITH {PAIRS_CTE}
 SELECT stmt_id, order_number, b_stage AS before_stage, b_total AS before_total,
        a_total AS after_total, CAST(a_total - b_total AS DECIMAL(20,4)) AS delta
 FROM p WHERE amount_hit"""
 
-ORDER_AUDIT_SQL = f"""WITH {PAIRS_SQL},
+ORDER_AUDIT_SQL = f"""WITH {PAIRS_CTE},
 hits AS (SELECT *, 'stage' AS rule FROM p WHERE stage_hit
          UNION ALL SELECT *, 'amount' AS rule FROM p WHERE amount_hit)
 SELECT stmt_id, rule, 'before' AS image, order_number, b_commit AS commit_ts, b_stage AS stage,
@@ -234,7 +234,7 @@ SELECT stmt_id, rule, 'before' AS image, order_number, b_commit AS commit_ts, b_
 UNION ALL
 SELECT stmt_id, rule, 'after', order_number, a_commit, a_stage, a_type, a_total FROM hits"""
 
-ORDER_ALERTS_SQL = f"""WITH {PAIRS_SQL}
+ORDER_ALERTS_SQL = f"""WITH {PAIRS_CTE}
 SELECT stmt_id, order_number, 'Merged order happens (stage)' AS subject,
        'for order ' || CAST(order_number AS VARCHAR) AS message
 FROM p WHERE stage_hit"""

@@ -317,7 +317,7 @@ def run_ingest(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landin
 # Reference SQL (DuckDB) over the tables registered under their names
 # ---------------------------------------------------------------------------
 
-LISTED_FILES_SQL = """
+LISTED_FILES_CTE = """
 listed AS (
   SELECT path, file_name, length, modified_at, content,
          split_part(file_name, '.', 1) AS stem,
@@ -326,7 +326,7 @@ listed AS (
   WHERE strpos(file_name, '.') > 0 AND NOT starts_with(file_name, '.')
 )"""
 
-DONE_STEMS_SQL = """
+DONE_STEMS_CTE = """
 recent_ledger AS (
   SELECT DISTINCT * FROM ingest_ledger
   WHERE process = 'datapull' AND status IN ('SUCCESS', 'ERROR')
@@ -344,7 +344,7 @@ done AS (
   FROM last_per_file GROUP BY 1 HAVING bool_and(status = 'SUCCESS')
 )"""
 
-FILE_MANIFEST_SQL = f"""WITH {LISTED_FILES_SQL}
+FILE_MANIFEST_SQL = f"""WITH {LISTED_FILES_CTE}
 SELECT path, file_name, length, modified_at, stem FROM listed"""
 
 FILENAME_DATES_SQL = """
@@ -352,24 +352,24 @@ SELECT path, file_name,
        CAST(try_strptime(nullif(regexp_extract(file_name, '[0-9]{8}'), ''), '%Y%m%d') AS DATE) AS file_date
 FROM staged_files"""
 
-LOOKBACK_FILES_SQL = f"""WITH {LISTED_FILES_SQL}
+LOOKBACK_FILES_SQL = f"""WITH {LISTED_FILES_CTE}
 SELECT path, file_name, stem, file_date FROM listed WHERE file_date >= DATE '2024-01-15'"""
 
-PROCESSED_STEMS_SQL = f"""WITH {DONE_STEMS_SQL}
+PROCESSED_STEMS_SQL = f"""WITH {DONE_STEMS_CTE}
 SELECT stem, files, last_event_ts FROM done"""
 
-NEW_STEMS_SQL = f"""WITH {LISTED_FILES_SQL}, {DONE_STEMS_SQL}
+NEW_STEMS_SQL = f"""WITH {LISTED_FILES_CTE}, {DONE_STEMS_CTE}
 SELECT stem, count(*) AS files, min(file_date) AS first_file_date, max(file_date) AS last_file_date
 FROM listed WHERE file_date >= DATE '2024-01-15' AND stem NOT IN (SELECT stem FROM done)
 GROUP BY stem"""
 
-PENDING_FILE_SUMMARY_SQL = f"""WITH {LISTED_FILES_SQL}, {DONE_STEMS_SQL},
+PENDING_FILE_SUMMARY_SQL = f"""WITH {LISTED_FILES_CTE}, {DONE_STEMS_CTE},
 fresh AS (SELECT * FROM listed WHERE file_date >= DATE '2024-01-15'
           AND stem NOT IN (SELECT stem FROM done))
 SELECT count(DISTINCT stem) AS new_stems, count(*) AS new_files, count(*) = 0 AS nothing_to_do
 FROM fresh"""
 
-CLASSIFIED_SQL = f"""WITH {LISTED_FILES_SQL}, {DONE_STEMS_SQL},
+CLASSIFIED_CTE = f"""WITH {LISTED_FILES_CTE}, {DONE_STEMS_CTE},
 classified AS (
   SELECT l.*, CASE WHEN file_date IS NULL THEN 'error'
                    WHEN stem IN (SELECT stem FROM done) THEN 'known'
@@ -377,10 +377,10 @@ classified AS (
   FROM listed l WHERE file_date IS NULL OR file_date >= DATE '2024-01-15'
 )"""
 
-INCREMENTAL_INGEST_SQL = f"""{CLASSIFIED_SQL}
+INCREMENTAL_INGEST_SQL = f"""{CLASSIFIED_CTE}
 SELECT path, file_name, stem, file_date AS source_file_date, outcome FROM classified"""
 
-LANDED_FILES_SQL = f"""{CLASSIFIED_SQL}
+LANDED_FILES_SQL = f"""{CLASSIFIED_CTE}
 SELECT path, file_name, stem, file_date AS source_file_date, strftime(file_date, '%Y') AS year,
        strftime(file_date, '%m') AS month, length, content
 FROM classified WHERE outcome = 'landed'"""
@@ -410,7 +410,7 @@ SELECT run_id, process, CAST(year(first_day) AS INTEGER) AS year,
        CAST(date_diff('month', first_day, date_trunc('month', as_of)) AS INTEGER) AS seq
 FROM months"""
 
-PERIOD_CHECK_SQL = f"""WITH {LISTED_FILES_SQL}
+PERIOD_CHECK_SQL = f"""WITH {LISTED_FILES_CTE}
 SELECT CAST(year(file_date) AS INTEGER) AS year, CAST(month(file_date) AS INTEGER) AS month,
        count(*) AS files,
        CASE WHEN year(file_date) > 2024 THEN 'future_year'

@@ -154,7 +154,7 @@ def quote_fetch_batches(spark: SparkSession, base: str, size: int = BATCH_SIZE)
 
 _NORM = "upper(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
 
-CURRENT_SQL = f"""
+CURRENT_CTE = f"""
 dq AS (SELECT DISTINCT * FROM daily_quotes),
 ranked AS (
   SELECT {_NORM.format('symbol')} AS nsym, *,
@@ -168,36 +168,36 @@ ranked AS (
 cur AS (SELECT nsym AS symbol, quote_date, open, high, low, close, adj_close, volume, fetched_at,
                versions FROM ranked WHERE rn = 1)"""
 
-HELD_SQL = f"""
+HELD_CTE = f"""
 held AS (
   SELECT portfolio_id, {_NORM.format('symbol')} AS symbol, count(*) AS positions
   FROM holdings WHERE symbol IS NOT NULL AND {_NORM.format('symbol')} <> ''
   GROUP BY 1, 2)"""
 
-LAST_DAY_SQL = "(SELECT max(quote_date) FROM daily_quotes WHERE quote_date <= DATE '2024-01-31')"
+LAST_DAY_SUBQUERY = "(SELECT max(quote_date) FROM daily_quotes WHERE quote_date <= DATE '2024-01-31')"
 
-CURRENT_QUOTES_SQL = f"WITH {CURRENT_SQL} SELECT * FROM cur"
+CURRENT_QUOTES_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
 
-LAST_TRADING_DATE_SQL = f"SELECT {LAST_DAY_SQL} AS last_trading_date"
+LAST_TRADING_DATE_SQL = f"SELECT {LAST_DAY_SUBQUERY} AS last_trading_date"
 
-PORTFOLIO_SYMBOLS_SQL = f"WITH {HELD_SQL} SELECT * FROM held"
+PORTFOLIO_SYMBOLS_SQL = f"WITH {HELD_CTE} SELECT * FROM held"
 
-PORTFOLIO_QUOTES_SQL = f"""WITH {CURRENT_SQL}, {HELD_SQL}
+PORTFOLIO_QUOTES_SQL = f"""WITH {CURRENT_CTE}, {HELD_CTE}
 SELECT h.portfolio_id, h.symbol, c.quote_date, c.open, c.high, c.low, c.close, c.adj_close,
        c.volume
-FROM held h JOIN cur c ON c.symbol = h.symbol WHERE c.quote_date = {LAST_DAY_SQL}"""
+FROM held h JOIN cur c ON c.symbol = h.symbol WHERE c.quote_date = {LAST_DAY_SUBQUERY}"""
 
-PORTFOLIO_QUOTE_PANEL_SQL = f"""WITH {CURRENT_SQL}, {HELD_SQL}
+PORTFOLIO_QUOTE_PANEL_SQL = f"""WITH {CURRENT_CTE}, {HELD_CTE}
 SELECT h.portfolio_id, h.symbol, c.quote_date, c.open, c.high, c.low, c.close, c.adj_close,
        c.volume
 FROM held h JOIN cur c ON c.symbol = h.symbol
 WHERE c.quote_date BETWEEN DATE '2024-01-02' AND DATE '2024-01-31'"""
 
-PORTFOLIO_QUOTE_GAPS_SQL = f"""WITH {HELD_SQL},
+PORTFOLIO_QUOTE_GAPS_SQL = f"""WITH {HELD_CTE},
 named AS (SELECT {_NORM.format('symbol')} AS symbol, quote_date FROM daily_quotes)
 SELECT h.portfolio_id, h.symbol,
        (SELECT max(quote_date) FROM named n WHERE n.symbol = h.symbol
         AND n.quote_date <= DATE '2024-01-31') AS last_quote_date
 FROM held h
 WHERE NOT EXISTS (SELECT 1 FROM named n WHERE n.symbol = h.symbol
-                  AND n.quote_date = {LAST_DAY_SQL})"""
+                  AND n.quote_date = {LAST_DAY_SUBQUERY})"""

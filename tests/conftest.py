@@ -88,3 +88,26 @@ def assert_same_rows(df, con, sql):
     left, right = rows_of(df.collect()), rows_of(expected.fetchall())
     assert len(left) == len(right), (len(left), len(right))
     assert left == right
+
+
+def make_table(spark, name: str, rows: list[dict]):
+    """A DataFrame with table ``name``'s declared schema; absent columns are null."""
+    from tallyframe.sources.tables import columns_of, schema_ddl
+
+    cols = columns_of(name)
+    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema_ddl(name))
+
+
+def oracle_cases():
+    """``(module, query, sql)`` for every query of the library with reference SQL."""
+    import importlib
+
+    cases = []
+    for module_name in ("activity", "addresses", "audit", "ingest", "quotes"):
+        module = importlib.import_module(f"tallyframe.plans.{module_name}")
+        for attr in dir(module):
+            if attr.endswith("_SQL"):
+                query = attr[:-4].lower()
+                if callable(getattr(module, query, None)):
+                    cases.append((module_name, query, getattr(module, attr)))
+    return cases
