@@ -99,10 +99,13 @@ def _cell(header: str) -> Column:
     return F.element_at(F.col("cells"), F.lit(header))
 
 
-def clean_rows(cells: DataFrame, converted: DataFrame) -> DataFrame:
-    """Typed report rows of converted objects; rows without an ID are dropped."""
-    rows = cells.join(converted.select("bucket", "object_key", "headers"),
-                      ["bucket", "object_key"], "inner")
+def clean_rows(cells: DataFrame) -> DataFrame:
+    """Typed report rows of converted objects; rows without an ID are dropped.
+
+    Data rows exist only for readable sheets with distinct headers, so an
+    ``ID`` header is the remaining condition for conversion.
+    """
+    rows = cells.where(F.array_contains("headers", "ID"))
     columns = []
     for name, header, kind in REPORT_COLUMNS:
         present_as = F.when(F.array_contains("headers", header), _cell(header)).otherwise(
@@ -175,12 +178,12 @@ class Conversion:
     def __init__(self, events: DataFrame | None, files: DataFrame, sheet: str = SHEET,
                  announced: DataFrame | None = None):
         self.announced = announced if announced is not None else announced_workbooks(events)
-        decoded = decode_announced(files, self.announced, sheet)
-        self.statuses = file_statuses(decoded)
-        self.cells = cell_rows(decoded)
+        self.decoded = decode_announced(files, self.announced, sheet)
+        self.statuses = file_statuses(self.decoded)
+        self.cells = cell_rows(self.decoded)
         self.errors = conversion_errors(self.announced, self.statuses)
         self.converted = converted_objects(self.statuses)
-        self.clean = clean_rows(self.cells, self.converted)
+        self.clean = clean_rows(self.cells)
 
     def rows(self) -> DataFrame:
         return self.clean.select(*RESULT_COLUMNS)
@@ -190,7 +193,9 @@ def write_conversion(conversion: Conversion, dest: str, batch: str = "0") -> Non
     """Write one CSV per workbook under ``dest/csv`` (a directory per output
     key), the typed rows under ``dest/rows``, error rows under
     ``dest/errors`` and status records under ``dest/results``; re-running the
-    same ``batch`` replaces its files."""
+    same ``batch`` replaces its files.  The decoded sheets are kept in memory
+    across the four writes, so each workbook is decoded once."""
+    conversion.decoded.persist()
     conversion.rows().write.mode("overwrite").parquet(f"{dest}/rows/batch={batch}")
     lines = csv_lines(conversion.clean)
     (lines.repartition("output_key").sortWithinPartitions("output_key", "line_no")
@@ -200,6 +205,7 @@ def write_conversion(conversion: Conversion, dest: str, batch: str = "0") -> Non
     conversion.errors.write.mode("overwrite").parquet(f"{dest}/errors/batch={batch}")
     result_records(conversion.converted).write.mode("overwrite").json(
         f"{dest}/results/batch={batch}")
+    conversion.decoded.unpersist()
 
 
 # ---------------------------------------------------------------------------

@@ -8,8 +8,9 @@ value.  Work is spread across files: a single workbook must fit in a task,
 which the upload size bounds.
 
 The decoder emits one row per file (its status and header names) and one
-row per non-empty data row (its position and its cells as parallel key and
-value arrays).  Bad files become a status, never an exception.
+row per non-empty data row (its position, the file's header names and its
+cells as parallel key and value arrays), so later steps need no join back
+to the file rows.  Bad files become a status, never an exception.
 """
 
 from __future__ import annotations
@@ -195,7 +196,7 @@ def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
             for key, bucket, content in zip(pdf["object_key"], pdf["bucket"], pdf["content"]):
                 status, headers, rows = decode_workbook(bytes(content), sheet)
                 out.append((key, bucket, status, headers, None, None, None))
-                out.extend((key, bucket, None, None, n, k, v) for n, k, v in rows)
+                out.extend((key, bucket, None, headers, n, k, v) for n, k, v in rows)
             yield pd.DataFrame(out, columns=["object_key", "bucket", "status", "headers",
                                              "row_number", "keys", "vals"])
 
@@ -209,5 +210,5 @@ def file_statuses(decoded: DataFrame) -> DataFrame:
 
 def cell_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("row_number").isNotNull()).select(
-        "bucket", "object_key", "row_number",
+        "bucket", "object_key", "row_number", "headers",
         F.map_from_arrays("keys", "vals").alias("cells"))
