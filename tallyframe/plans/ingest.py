@@ -270,10 +270,18 @@ def period_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 def file_last_outcome(spark: SparkSession, base: str) -> DataFrame:
     """Latest outcome and number of attempts of every file in the ledger."""
-    ledger = _ledger(spark, base)
-    attempts = ledger.groupBy("process", "file_name").agg(
-        F.count_distinct("job_id").alias("attempts"))
-    return last_outcomes(ledger).join(attempts, ["process", "file_name"], "inner")
+    ledger = read_table(spark, base, "ingest_ledger",
+                        ["process", "file_name", "job_id", "status", "event_ts"])
+    finished = F.col("status").isin("SUCCESS", "ERROR")
+    latest = F.max(F.when(finished, F.struct(F.col("event_ts"),
+                                             (F.col("status") == "ERROR").alias("is_error"))))
+    per_file = (ledger.groupBy("process", "file_name")
+                .agg(latest.alias("_last"), F.count_distinct("job_id").alias("attempts"))
+                .where(F.col("_last").isNotNull()))
+    return per_file.select(
+        "process", "file_name",
+        F.when(F.col("_last.is_error"), F.lit("ERROR")).otherwise(F.lit("SUCCESS")).alias("last_status"),
+        F.col("_last.event_ts").alias("last_event_ts"), "attempts")
 
 
 # ---------------------------------------------------------------------------

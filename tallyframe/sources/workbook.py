@@ -5,7 +5,9 @@ with the standard library: a workbook is a zip of XML parts; the workbook
 part names the sheets, its relationships locate the sheet part, and cell
 text comes from the shared-string table, inline strings or the written
 value.  Work is spread across files: a single workbook must fit in a task,
-which the upload size bounds.
+which the upload size bounds.  Arrow hands the files to the decoder in
+batches capped by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
+default), so a task never holds more than one batch of file bytes.
 
 The decoder emits one row per file (its status and header names) and one
 row per non-empty data row (its position, the file's header names and its
