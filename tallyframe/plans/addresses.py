@@ -426,6 +426,24 @@ def feed_row_checks(spark: SparkSession, base: str,
     return out.withColumn("eligible", eligible)
 
 
+CHECK_NAMES = ["has_member", "has_address", "has_flags", "title_ok", "address_not_updated",
+               "fields_nonblank", "bookstore_clear", "pending", "not_denied"]
+
+
+def feed_check_failures(spark: SparkSession, base: str,
+                        rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Per eligibility check, how many feed rows fail it, and for how many it
+    is the only failing check (the rows one fix would release)."""
+    checks = feed_row_checks(spark, base, rules)
+    failed = sum(F.when(~F.col(c), 1).otherwise(0) for c in CHECK_NAMES)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("passed"))
+                                for c in CHECK_NAMES]))
+    long = checks.select(failed.alias("failed"), pairs.alias("c"))
+    return long.groupBy(F.col("c.check_name").alias("check_name")).agg(
+        F.count(F.when(~F.col("c.passed"), 1)).alias("failing_rows"),
+        F.count(F.when(~F.col("c.passed") & (F.col("failed") == 1), 1)).alias("sole_failure_rows"))
+
+
 def ncoa_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Feed rows per status, null included."""
     return (Tables(spark, base).get("ncoa_feed", ["status"])
@@ -667,3 +685,14 @@ FROM d GROUP BY clientid, addressid HAVING sum(n) > 1""".replace(
 CHAPTER_CODES_SQL = """
 SELECT upper(rtrim(product_minor)) AS chapter, count(*) AS products FROM products
 WHERE upper(rtrim(product_major)) = 'CHAPT' AND product_minor IS NOT NULL GROUP BY 1"""
+
+FEED_CHECK_FAILURES_SQL = f"""
+WITH r AS ({FEED_ROW_CHECKS_SQL}),
+u AS (
+  SELECT unnest(['{"', '".join(CHECK_NAMES)}']) AS check_name,
+         unnest([{", ".join(CHECK_NAMES)}]) AS passed,
+         {" + ".join(f"CASE WHEN {c} THEN 0 ELSE 1 END" for c in CHECK_NAMES)} AS failed
+  FROM r)
+SELECT check_name, count(*) FILTER (WHERE NOT passed) AS failing_rows,
+       count(*) FILTER (WHERE NOT passed AND failed = 1) AS sole_failure_rows
+FROM u GROUP BY check_name"""

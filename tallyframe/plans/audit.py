@@ -182,6 +182,16 @@ def order_alerts(spark: SparkSession, base: str, rules: AuditRules = DEFAULT_RUL
     return alerts(_pairs(spark, base), rules)
 
 
+def audit_hits_by_day(spark: SparkSession, base: str,
+                      rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Per commit day and rule, how many order updates fired it: the trend an
+    operations team watches."""
+    pairs = _pairs(spark, base)
+    hits = pairs.select(F.to_date("after.commit_ts").alias("day"),
+                        F.explode(fired_rules(rules)).alias("rule"))
+    return hits.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("updates"))
+
+
 def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
     return changed_columns(_pairs(spark, base, ORDER_COLUMNS))
 
@@ -250,3 +260,8 @@ c AS (
 SELECT * FROM c WHERE len(changed) > 0""".replace(
     "CHANGED_LIST_PLACEHOLDER",
     ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in ORDER_COLUMNS))
+
+AUDIT_HITS_BY_DAY_SQL = f"""WITH {PAIRS_CTE},
+hits AS (SELECT commit_ts, 'stage' AS rule FROM p WHERE stage_hit
+         UNION ALL SELECT commit_ts, 'amount' FROM p WHERE amount_hit)
+SELECT CAST(commit_ts AS DATE) AS day, rule, count(*) AS updates FROM hits GROUP BY 1, 2"""

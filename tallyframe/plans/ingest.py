@@ -203,6 +203,19 @@ def new_stems(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                                      F.max("file_date").alias("last_file_date"))
 
 
+def stems_to_retry(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                   days: int = LOOKBACK_DAYS, process: str = PROCESS) -> DataFrame:
+    """Stems recorded since the cutoff with a file whose last outcome is an
+    error: the next run lands them again."""
+    ledger = _ledger(spark, base)
+    recent = ledger.where((F.col("process") == process)
+                          & (F.col("source_file_date") >= cutoff(as_of, days)))
+    per_file = last_outcomes(recent, by=("file_name",))
+    failed = per_file.where(F.col("last_status") == "ERROR")
+    return failed.groupBy(stem("file_name").alias("stem")).agg(
+        F.count(F.lit(1)).alias("failed_files"), F.max("last_event_ts").alias("last_error_ts"))
+
+
 def pending_file_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                          days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row saying whether a run has anything to land."""
@@ -436,3 +449,8 @@ attempts AS (SELECT process, file_name, count(DISTINCT job_id) AS attempts
              FROM ingest_ledger GROUP BY 1, 2)
 SELECT f.process, f.file_name, f.status AS last_status, f.event_ts AS last_event_ts, a.attempts
 FROM finished f JOIN attempts a USING (process, file_name) WHERE rn = 1"""
+
+STEMS_TO_RETRY_SQL = f"""WITH {DONE_STEMS_CTE}
+SELECT split_part(file_name, '.', 1) AS stem, count(*) AS failed_files,
+       max(event_ts) AS last_error_ts
+FROM last_per_file WHERE status = 'ERROR' GROUP BY 1"""
