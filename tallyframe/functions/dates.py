@@ -43,11 +43,6 @@ def cutoff(as_of: str | dt.date | Column, days: int) -> Column:
     return F.date_sub(as_date(as_of), days)
 
 
-def within_lookback(c: str | Column, as_of: str | dt.date | Column, days: int) -> Column:
-    """On or after ``as_of`` minus ``days``; there is no upper bound."""
-    return col(c) >= cutoff(as_of, days)
-
-
 def period_status(year: str | Column, month: str | Column,
                   as_of: str | dt.date | Column) -> Column:
     """``future_year``, ``future_month`` or ``valid`` for a year and month."""
@@ -57,12 +52,6 @@ def period_status(year: str | Column, month: str | Column,
             .otherwise(F.lit("valid")))
 
 
-def month_bounds(year: str | Column, month: str | Column) -> tuple[Column, Column]:
-    """First and last day of a month."""
-    first = F.make_date(col(year), col(month), F.lit(1))
-    return first, F.last_day(first)
-
-
 def year_text(c: str | Column) -> Column:
     return F.date_format(col(c), "yyyy")
 

@@ -36,11 +36,6 @@ def code_in(c: str | Column, values: Iterable[str]) -> Column:
     return code(c).isin([v.rstrip(" ").upper() for v in values])
 
 
-def not_in(c: str | Column, values: Iterable[str]) -> Column:
-    """Three-valued exclusion: null when ``c`` is null."""
-    return ~code_in(c, values)
-
-
 def starts_with_any(c: str | Column, prefixes: Iterable[str]) -> Column:
     """``c`` starts with one of ``prefixes``, ignoring case."""
     upper = F.upper(col(c))
@@ -65,13 +60,6 @@ def or_blank(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(""))
 
 
-def change_text(label: str | Column, old: str | Column, new: str | Column,
-                arrow: str = " -> ") -> Column:
-    """``label + old + ' -> ' + new``; null when any part is null."""
-    label_col = F.lit(label) if isinstance(label, str) else label
-    return F.concat(label_col, col(old), F.lit(arrow), col(new))
-
-
 def zip_plus4(zip_code: str | Column, zip4: str | Column) -> Column:
     """Full ZIP text: the ZIP as given when the suffix is blank,
     ``rtrim(zip)-zip4`` when both are present, else ``''``."""

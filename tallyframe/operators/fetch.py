@@ -9,7 +9,7 @@ safe to repeat, because a lost task is run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -54,8 +54,4 @@ def fetch_by_key(keys: DataFrame, key: str, fetcher: Callable[[str], pd.DataFram
             return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
         return pd.concat(frames, ignore_index=True).reindex(columns=names)
 
-    return batched.groupBy(batch).applyInPandas(run_batch, out_schema)
-
-
-def column_names(fields: Sequence[StructField]) -> list[str]:
-    return [f.name for f in fields]
+    return batched.groupBy(batch).applyInPandas(run_batch, out_schema)
\ No newline at end of file

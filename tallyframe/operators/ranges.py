@@ -33,13 +33,6 @@ def with_previous(df: DataFrame, col: str, by: str | Sequence[str] = (),
     return df.withColumn(name, F.lag(col).over(w))
 
 
-def with_next(df: DataFrame, col: str, by: str | Sequence[str] = (),
-              name: str = "next_date") -> DataFrame:
-    """``LEAD(col)`` in date order per key."""
-    w = Window.partitionBy(*_by(by)).orderBy(col)
-    return df.withColumn(name, F.lead(col).over(w))
-
-
 def range_starts(df: DataFrame, col: str, by: str | Sequence[str] = (),
                  max_gap_days: int = 1) -> Column:
     """True for a date with no predecessor or one more than ``max_gap_days`` back.

@@ -1,50 +1,13 @@
-"""Small relational building blocks used across the jobs."""
+"""Per-group top rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` with a match in ``other`` (``EXISTS``)."""
-    return df.join(other, on, "left_semi")
-
-
-def drop_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` without a match in ``other`` (``NOT EXISTS``)."""
-    return df.join(other, on, "left_anti")
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Bag union by column name; duplicates are kept."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Set union by column name."""
-    return a.unionByName(b).distinct()
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """Union by name, filling columns a frame lacks with null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def tag_rows(df: DataFrame, **tags) -> DataFrame:
-    """Prepend constant columns."""
-    return df.select(*[(v if isinstance(v, Column) else F.lit(v)).alias(k)
-                       for k, v in tags.items()], "*")
-
-
-def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending sort; only for final output."""
-    return df.orderBy(*keys)
-
-
 def preview(df: DataFrame, by: str | Sequence[str], order: str | Sequence[str],
             n: int = 5) -> DataFrame:
     """The first ``n`` rows per group in ``order``; groups are kept whole.
@@ -52,20 +15,8 @@ def preview(df: DataFrame, by: str | Sequence[str], order: str | Sequence[str],
     A top-n per group, computed with a window limited to ``n`` rows, which
     Spark evaluates with a per-partition group limit before the shuffle.
     """
-    from pyspark.sql import Window
-
     keys = [by] if isinstance(by, str) else list(by)
     order_cols = [order] if isinstance(order, str) else list(order)
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return (df.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n).drop("_rank"))
-
-
-def distinct_count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Number of distinct whole rows per key, nulls equal to each other.
-
-    Two partial aggregations: distinct rows first, hashed on every column so
-    a hot key's rows still spread, then one small row per key and task.
-    """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+            .where(F.col("_rank") <= n).drop("_rank"))
\ No newline at end of file

@@ -26,7 +26,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import code_in
+from tallyframe.functions.text import code_in, fixed_decimal
 from tallyframe.sources.tables import ORDER_COLUMNS, read_table
 
 PAIR_KEY = ["stmt_id", "order_number"]
@@ -107,8 +107,7 @@ def alerts(pairs: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """One alert per stage regression; the amount rule raises none."""
     return pairs.where(stage_rule(rules)).select(
         *PAIR_KEY, F.lit(rules.alert_subject).alias("subject"),
-        F.concat(F.lit(rules.alert_prefix),
-                 F.col("order_number").cast("decimal(38,2)").cast("string")).alias("message"))
+        F.concat(F.lit(rules.alert_prefix), fixed_decimal("order_number", 2)).alias("message"))
 
 
 def changed_columns(pairs: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import (as_date, as_timestamp, cutoff, filename_date,
+from tallyframe.functions.dates import (as_timestamp, cutoff, filename_date,
                                         month_name, month_text, period_status,
                                         year_text)
 from tallyframe.functions.dates import month_spine as month_sequence

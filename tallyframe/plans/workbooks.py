@@ -18,8 +18,6 @@ expression or a join on the object key.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,8 +247,3 @@ def sheet_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     from tallyframe.operators.relational import preview
 
     return preview(_conversion(spark, base).rows(), "object_key", "row_number", n)
-
-
-def result_body(key: str) -> str:
-    """The status body a converted workbook reports, as JSON text."""
-    return json.dumps(f"uploaded csv file location - {key}")

@@ -35,20 +35,6 @@ def build_session(master: str | None = None, app_name: str = "tallyframe",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs write intermediate tables and streaming progress below it, so it
-    must be storage every executor can reach.  Raises when it is unset.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return value.rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
