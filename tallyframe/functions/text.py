@@ -116,3 +116,29 @@ def stem(c: str | Column) -> Column:
 def normalise_symbol(c: str | Column) -> Column:
     """Ticker symbol with surrounding white space removed, upper case."""
     return F.upper(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+
+
+def _u_escape(code_point: Column) -> Column:
+    return F.concat(F.lit("\\u"), F.lpad(F.lower(F.hex(code_point)), 4, "0"))
+
+
+def json_string(c: str | Column) -> Column:
+    """A JSON string literal of ``c`` with every character outside printable
+    ASCII escaped (``\\u00e9``; surrogate pairs beyond the basic plane), the
+    form the source system's status records use."""
+    short = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t",
+             "\b": "\\b", "\f": "\\f"}
+
+    def escape(ch: Column) -> Column:
+        cp = F.ascii(ch)
+        out = F.when(F.lit(False), F.lit(None))
+        for raw, escaped in short.items():
+            out = out.when(ch == raw, F.lit(escaped))
+        above = cp - 0x10000
+        pair = F.concat(_u_escape(F.lit(0xD800) + F.shiftright(above, 10)),
+                        _u_escape(F.lit(0xDC00) + above.bitwiseAND(0x3FF)))
+        return (out.when((cp < 32) | ((cp > 126) & (cp <= 0xFFFF)), _u_escape(cp))
+                .when(cp > 0xFFFF, pair).otherwise(ch))
+
+    chars = F.regexp_extract_all(col(c), F.lit("(?s)."), 0)
+    return F.concat(F.lit('"'), F.array_join(F.transform(chars, escape), ""), F.lit('"'))

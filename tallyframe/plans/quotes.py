@@ -9,9 +9,9 @@ case), de-duplicated before any fetch, and held symbols without a quote are
 reported rather than dropped.
 
 Scale: a few symbols are held by every portfolio, so the holdings side of
-the symbol join is skewed; the quote side is one row per symbol and day,
-and adaptive execution either broadcasts it after measuring it or splits
-the hot partitions.
+the symbol join is skewed.  The quote side holds one row per symbol and day,
+so the join is salted: holdings spread over sub-keys by portfolio, quote
+rows are copied once per sub-key (a fixed factor).
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ from tallyframe.functions.dates import as_date
 from tallyframe.functions.text import normalise_symbol
 from tallyframe.operators.fetch import fetch_by_key
 from tallyframe.operators.indexing import batch_numbers
+from tallyframe.operators.skew import salted_join
 from tallyframe.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-01-31"
 PANEL_START, PANEL_END = "2024-01-02", "2024-01-31"
 BATCH_SIZE = 25
+# Sub-keys per symbol when joining holdings to quotes: a few symbols are held
+# by every portfolio.
+HOT_SYMBOL_SALTS = 16
 QUOTE_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
@@ -60,16 +64,18 @@ def last_trading_value(quotes: DataFrame, as_of=DEFAULT_AS_OF) -> Column:
     return last_trading_day(quotes, as_of).scalar()
 
 
-def last_quotes(holdings: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def last_quotes(holdings: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF,
+                salts: int = HOT_SYMBOL_SALTS) -> DataFrame:
     """Each portfolio's symbols with their current quote on the last trading date."""
     day = last_trading_value(quotes, as_of)
     on_day = current(quotes.where(F.col("quote_date") == day))
     held = held_symbols(holdings).select("portfolio_id", "symbol")
-    return held.join(on_day, "symbol").select("portfolio_id", "symbol", "quote_date",
-                                              *QUOTE_VALUES)
+    return salted_join(held, on_day, ["symbol"], ["portfolio_id"], salts).select(
+        "portfolio_id", "symbol", "quote_date", *QUOTE_VALUES)
 
 
-def quote_gaps(holdings: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def quote_gaps(holdings: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF,
+               salts: int = HOT_SYMBOL_SALTS) -> DataFrame:
     """Held symbols with no quote on the last trading date, with their latest
     quote date on or before ``as_of``."""
     day = last_trading_value(quotes, as_of)
@@ -78,17 +84,18 @@ def quote_gaps(holdings: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -> D
     latest = (named.where(F.col("quote_date") <= as_date(as_of)).groupBy("symbol")
               .agg(F.max("quote_date").alias("last_quote_date")))
     held = held_symbols(holdings).select("portfolio_id", "symbol")
-    return held.join(quoted, "symbol", "left_anti").join(latest, "symbol", "left").select(
+    missing = salted_join(held, quoted, ["symbol"], ["portfolio_id"], salts, "left_anti")
+    return salted_join(missing, latest, ["symbol"], ["portfolio_id"], salts, "left").select(
         "portfolio_id", "symbol", "last_quote_date")
 
 
 def quote_panel(holdings: DataFrame, quotes: DataFrame, start=PANEL_START,
-                end=PANEL_END) -> DataFrame:
+                end=PANEL_END, salts: int = HOT_SYMBOL_SALTS) -> DataFrame:
     """Current daily quotes of every held symbol between ``start`` and ``end``."""
     window = current(quotes.where(F.col("quote_date").between(as_date(start), as_date(end))))
     held = held_symbols(holdings).select("portfolio_id", "symbol")
-    return held.join(window, "symbol").select("portfolio_id", "symbol", "quote_date",
-                                              *QUOTE_VALUES)
+    return salted_join(held, window, ["symbol"], ["portfolio_id"], salts).select(
+        "portfolio_id", "symbol", "quote_date", *QUOTE_VALUES)
 
 
 def fetch_batches(holdings: DataFrame, size: int = BATCH_SIZE) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import json_string
 from tallyframe.sources.files import object_events as parse_object_events
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.workbook import cell_rows, file_statuses, read_sheets
@@ -162,12 +163,9 @@ def output_collisions(converted_keys: DataFrame) -> DataFrame:
 def result_records(converted_keys: DataFrame) -> DataFrame:
     """One status record per converted object."""
     out = output_key("object_key")
-    body = F.to_json(F.array(F.concat(F.lit("uploaded csv file location - "), out)))
-    return converted_keys.select(
-        "object_key", out.alias("output_key"), F.lit(200).alias("status_code"),
-        F.substring(body, 2, 1 << 20).alias("_b")).select(
-        "object_key", "output_key", "status_code",
-        F.expr("substring(_b, 1, length(_b) - 1)").alias("body"))
+    body = json_string(F.concat(F.lit("uploaded csv file location - "), out))
+    return converted_keys.select("object_key", out.alias("output_key"),
+                                 F.lit(200).alias("status_code"), body.alias("body"))
 
 
 class Conversion:

@@ -109,7 +109,7 @@ def test_preview_results_and_collisions_follow_the_rows(spark, sf001):
     expected = [r for rs in by_key.values() for r in sorted(rs, key=lambda r: r.row_number)[:5]]
     assert rows_of(preview) == rows_of(expected)
     results = workbooks.conversion_results(spark, sf001).collect()
-    assert all(json.loads(r.body) == f"uploaded csv file location - {r.output_key}"
+    assert all(r.body == json.dumps(f"uploaded csv file location - {r.output_key}")
                for r in results)
     outputs = {}
     for r in results:

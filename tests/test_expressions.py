@@ -54,3 +54,14 @@ def test_filename_date(spark):
 def test_fixed_decimal(spark):
     got = one(spark, fixed_decimal(F.col("x")), "x decimal(20,5)", __import__("decimal").Decimal("1001.00999"))
     assert got == "1001.01"
+
+
+def test_json_string_matches_python_escaping(spark):
+    import json
+
+    from tallyframe.functions.text import json_string
+
+    samples = ["output/a.csv", 'q"uote\\back', "Région – Nord", "tab\tnew\nline\x01", "emoji 😀 \x7f"]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r.v for r in df.select(json_string("s").alias("v")).collect()]
+    assert got == [json.dumps(s) for s in samples]
