@@ -73,7 +73,7 @@ def quote_date_ranges(spark: SparkSession, base: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 FEED_DATES_CTE = f"""{LISTED_FILES_CTE},

@@ -487,7 +487,7 @@ def address_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) with the default parameters
+# Check SQL (DuckDB) with the default parameters
 # ---------------------------------------------------------------------------
 
 _BLANK = "rtrim(coalesce({0}, '')) = ''"

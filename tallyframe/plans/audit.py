@@ -196,7 +196,7 @@ def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 PAIRS_CTE = """

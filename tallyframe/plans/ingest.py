@@ -335,7 +335,7 @@ def run_ingest(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landin
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered under their names
+# Check SQL (DuckDB) over the tables registered under their names
 # ---------------------------------------------------------------------------
 
 LISTED_FILES_CTE = """

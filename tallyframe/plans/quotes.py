@@ -156,7 +156,7 @@ def quote_fetch_batches(spark: SparkSession, base: str, size: int = BATCH_SIZE)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 _NORM = "upper(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"

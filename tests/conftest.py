@@ -99,7 +99,7 @@ def make_table(spark, name: str, rows: list[dict]):
 
 
 def oracle_cases():
-    """``(module, query, sql)`` for every query of the library with reference SQL."""
+    """``(module, query, sql)`` for every query of the library with check SQL."""
     import importlib
 
     cases = []

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions over
+"""Queries without check SQL, checked against plain-Python versions over
 the same tables, and ledger events checked by their laws."""
 
 import decimal

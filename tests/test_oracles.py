@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the SQL's rows in DuckDB,
+"""Every query with check SQL returns exactly the SQL's rows in DuckDB,
 on the regular tables and on the copy with nulls, repeats and odd keys."""
 
 import importlib
@@ -10,7 +10,7 @@ from tests.conftest import assert_same_rows, oracle_cases
 CASES = oracle_cases()
 
 
-def test_every_family_has_reference_sql():
+def test_every_family_has_check_sql():
     assert {m for m, _, _ in CASES} == {"activity", "addresses", "audit", "ingest", "quotes"}
     assert len(CASES) >= 45
 
