@@ -191,6 +191,16 @@ def audit_hits_by_day(spark: SparkSession, base: str,
     return hits.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("updates"))
 
 
+def capture_lag_days(spark: SparkSession, base: str) -> DataFrame:
+    """Image rows per whole days between statement commit and capture: the
+    delay a streaming audit must wait for the second image of a pair."""
+    images = read_table(spark, base, "order_images",
+                        PAIR_KEY + ["image", "commit_ts", "captured_at"]).distinct()
+    lag = F.floor((F.unix_micros("captured_at") - F.unix_micros("commit_ts")) / 86_400_000_000)
+    return images.groupBy(lag.cast("int").alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("images"))
+
+
 def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
     return changed_columns(_pairs(spark, base, ORDER_COLUMNS))
 
@@ -264,3 +274,9 @@ AUDIT_HITS_BY_DAY_SQL = f"""WITH {PAIRS_CTE},
 hits AS (SELECT commit_ts, 'stage' AS rule FROM p WHERE stage_hit
          UNION ALL SELECT commit_ts, 'amount' FROM p WHERE amount_hit)
 SELECT CAST(commit_ts AS DATE) AS day, rule, count(*) AS updates FROM hits GROUP BY 1, 2"""
+
+CAPTURE_LAG_DAYS_SQL = """
+SELECT CAST(floor((epoch_us(captured_at) - epoch_us(commit_ts)) / 86400000000) AS INTEGER) AS lag_days,
+       count(*) AS images
+FROM (SELECT DISTINCT stmt_id, order_number, image, commit_ts, captured_at FROM order_images)
+GROUP BY 1"""

@@ -240,6 +240,25 @@ def conversion_results(spark: SparkSession, base: str) -> DataFrame:
     return result_records(_conversion(spark, base).converted)
 
 
+def folder_of(object_key: str = "object_key") -> Column:
+    """The folder part of an object key (``in/site012-03``)."""
+    return F.regexp_extract(F.col(object_key), r"^(.*)/[^/]*$", 1)
+
+
+def conversion_summary_by_folder(spark: SparkSession, base: str) -> DataFrame:
+    """Per upload folder: workbooks announced, converted and failed, and rows kept."""
+    conv = _conversion(spark, base)
+    kept = conv.clean.groupBy("bucket", "object_key").agg(F.count(F.lit(1)).alias("_rows"))
+    failed = conv.errors.select("bucket", "object_key", F.lit(True).alias("_failed"))
+    per_object = (conv.announced.join(failed, ["bucket", "object_key"], "left")
+                  .join(kept, ["bucket", "object_key"], "left"))
+    return per_object.groupBy("bucket", folder_of().alias("folder")).agg(
+        F.count(F.lit(1)).alias("announced"),
+        F.count(F.when(F.col("_failed").isNull(), 1)).alias("converted"),
+        F.count(F.when(F.col("_failed"), 1)).alias("failed"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def sheet_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned rows of each converted workbook."""
     from tallyframe.operators.relational import preview

@@ -157,3 +157,17 @@ def test_filename_fields(spark, sf001):
     assert (r.market_desc, r.dataset_id, r.source, r.tablename, str(r.source_file_date)) == \
         ("XAAA", "tradevol", "csv", "xaaa_tradevol", "2024-03-26")
     assert got["XAAA_notes.txt"].source_file_date is None
+
+
+def test_conversion_summary_by_folder(spark, sf001):
+    rows, errors = python_conversion(sf001)
+    expected = {}
+    for bucket, key in announced(sf001):
+        folder = key.rsplit("/", 1)[0] if "/" in key else ""
+        entry = expected.setdefault((bucket, folder), [0, 0, 0, 0])
+        entry[0] += 1
+        entry[2 if (bucket, key) in errors else 1] += 1
+        entry[3] += sum(1 for r in rows if r[0] == key)
+    got = {(r.bucket, r.folder): [r.announced, r.converted, r.failed, r.rows]
+           for r in workbooks.conversion_summary_by_folder(spark, sf001).collect()}
+    assert got == expected
