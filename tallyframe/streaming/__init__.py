@@ -4,3 +4,30 @@ Each stream reuses the batch transformation of its job, keeps progress in a
 checkpoint, and writes every micro-batch under its batch id so that a batch
 replayed after a failure replaces its own output instead of repeating it.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start_query(spark: SparkSession, start: Callable[[], StreamingQuery],
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query, optionally with its own number of state
+    partitions.
+
+    A query takes a copy of the session settings when it starts, and a
+    restarted query reads the partition count back from its checkpoint, so
+    the setting is applied only around the start and then restored.
+    """
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)

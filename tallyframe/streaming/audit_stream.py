@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tallyframe.streaming import start_query
 from tallyframe.plans.audit import DEFAULT_RULES, IMAGE_COLUMNS, PAIR_KEY, AuditRules, alerts, audit_rows
 from tallyframe.sources.tables import FIELDS, ddl, schema_ddl
 
@@ -71,12 +72,15 @@ def streaming_pairs(images: DataFrame, watermark: str = "7 days",
 
 def stream_audit(spark: SparkSession, source: str, dest: str, checkpoint: str,
                  rules: AuditRules = DEFAULT_RULES, files_per_batch: int = 1,
-                 available_now: bool = True, watermark: str = "7 days") -> StreamingQuery:
+                 available_now: bool = True, watermark: str = "7 days",
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Start the audit stream over the image files arriving in ``source``.
 
     Audit rows (all order columns) go to ``dest/audit`` and alerts to
     ``dest/alerts``, both under ``batch_id=<n>``.  With ``available_now`` the
     query processes what has arrived and stops (a catch-up job).
+    ``state_partitions`` fixes the number of state partitions when the query
+    first starts (see ``start_query``).
     """
     images = (spark.readStream.schema(schema_ddl("order_images"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
@@ -93,4 +97,4 @@ def stream_audit(spark: SparkSession, source: str, dest: str, checkpoint: str,
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
-    return writer.start()
+    return start_query(spark, writer.start, state_partitions)

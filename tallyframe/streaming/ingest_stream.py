@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.streaming import start_query
 from tallyframe.plans.ingest import (DEFAULT_AS_OF, DEFAULT_RUN_ID, LOOKBACK_DAYS, classify_files,
                                      done_stems, landing_rows, ledger_events, list_files)
 from tallyframe.sources.tables import schema_ddl
@@ -23,11 +24,14 @@ from tallyframe.sources.tables import schema_ddl
 def stream_ingest(spark: SparkSession, source: str, ledger: DataFrame, dest: str,
                   checkpoint: str, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS,
                   run_id: str = DEFAULT_RUN_ID, run_ts=None, files_per_batch: int = 1,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Start the ingestion stream over staged-file rows arriving in ``source``.
 
     Landed files go to ``dest/landed`` partitioned by year, month and batch;
     ledger events to ``dest/ledger/batch_id=<n>``.
+    ``state_partitions`` fixes the number of state partitions when the query
+    first starts (see ``start_query``).
     """
     done = done_stems(ledger, as_of, days).select("stem").checkpoint(eager=True)
     clock = run_ts if run_ts is not None else str(as_of) + " 00:00:00"
@@ -46,7 +50,7 @@ def stream_ingest(spark: SparkSession, source: str, ledger: DataFrame, dest: str
     writer = staged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    return start_query(spark, writer.start, state_partitions)
 
 
 LANDED_COLUMNS = ["path", "file_name", "stem", "source_file_date", "year", "month", "length",

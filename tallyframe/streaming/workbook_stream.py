@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.streaming import start_query
 from tallyframe.functions.text import decode_key
 from tallyframe.plans.workbooks import RESULT_COLUMNS, SHEET, Conversion, write_conversion
 from tallyframe.sources.files import EVENT_SCHEMA
@@ -31,8 +32,12 @@ def announced_objects(events: DataFrame) -> DataFrame:
 
 def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: str,
                      checkpoint: str, sheet: str = SHEET, files_per_batch: int = 1,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start the conversion stream over notification rows arriving in ``source``."""
+                     available_now: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Start the conversion stream over notification rows arriving in ``source``.
+
+    ``state_partitions`` fixes the number of state partitions when the query
+    first starts (see ``start_query``)."""
     events = (spark.readStream.schema(schema_ddl("workbook_events"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
@@ -46,7 +51,7 @@ def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: s
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    return start_query(spark, writer.start, state_partitions)
 
 
 def read_rows(spark: SparkSession, dest: str) -> DataFrame:
