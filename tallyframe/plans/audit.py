@@ -58,11 +58,13 @@ def change_pairs(images: DataFrame, columns: list[str] = IMAGE_COLUMNS) -> DataF
     ``before`` and ``after`` are structs of ``columns``; pass only what the
     caller needs so the scan reads no other column.  Inserts and deletes have
     one image only and drop out; copies of an image collapse in the
-    aggregation, partially before the shuffle.
+    aggregation, partially before the shuffle.  Should two different rows
+    claim the same image, the smallest wins, so the result never depends on
+    arrival order.
     """
     row = F.struct(*columns)
-    before = F.first(F.when(F.col("image") == "deleted", row), ignorenulls=True)
-    after = F.first(F.when(F.col("image") == "inserted", row), ignorenulls=True)
+    before = F.min(F.when(F.col("image") == "deleted", row))
+    after = F.min(F.when(F.col("image") == "inserted", row))
     return (images.groupBy(*PAIR_KEY).agg(before.alias("before"), after.alias("after"))
             .where(F.col("before").isNotNull() & F.col("after").isNotNull()))
 
