@@ -444,6 +444,41 @@ def feed_check_failures(spark: SparkSession, base: str,
         F.count(F.when(~F.col("c.passed") & (F.col("failed") == 1), 1)).alias("sole_failure_rows"))
 
 
+def main_addresses(addresses: DataFrame, rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Each member's MAIN address; with several, the highest address number,
+    as the change job propagates it."""
+    main = addresses.where(code_equal("purpose", rules.main_purpose))
+    return main.groupBy("id").agg(
+        F.max_by(F.struct("address_num", "full_address"), F.col("address_num")).alias("m"),
+        F.count(F.lit(1)).alias("main_addresses"))
+
+
+def stale_member_addresses(spark: SparkSession, base: str,
+                           rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Members whose copy of the mailing block differs from their MAIN
+    address (nulls compare equal to each other only)."""
+    t = Tables(spark, base)
+    members = t.get("members", ["id", "full_address"])
+    main = main_addresses(t.get("member_addresses", ["id", "address_num", "purpose",
+                                                     "full_address"]), rules)
+    joined = members.join(main, "id")
+    return joined.where(~F.col("full_address").eqNullSafe(F.col("m.full_address"))).select(
+        "id", F.col("full_address").alias("member_full_address"),
+        F.col("m.address_num").alias("main_address_num"),
+        F.col("m.full_address").alias("main_full_address"))
+
+
+def duplicate_main_addresses(spark: SparkSession, base: str,
+                             rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Members with more than one MAIN address, where the copy on the member
+    must pick one."""
+    t = Tables(spark, base)
+    main = main_addresses(t.get("member_addresses", ["id", "address_num", "purpose",
+                                                     "full_address"]), rules)
+    return main.where(F.col("main_addresses") > 1).select(
+        "id", "main_addresses", F.col("m.address_num").alias("kept_address_num"))
+
+
 def ncoa_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Feed rows per status, null included."""
     return (Tables(spark, base).get("ncoa_feed", ["status"])
@@ -696,3 +731,21 @@ u AS (
 SELECT check_name, count(*) FILTER (WHERE NOT passed) AS failing_rows,
        count(*) FILTER (WHERE NOT passed AND failed = 1) AS sole_failure_rows
 FROM u GROUP BY check_name"""
+
+MAIN_ADDRESSES_CTE = """
+main AS (
+  SELECT id, count(*) AS main_addresses, max(address_num) AS address_num
+  FROM member_addresses WHERE upper(rtrim(purpose)) = 'MAIN' GROUP BY id),
+main_block AS (
+  SELECT m.id, m.main_addresses, m.address_num, a.full_address
+  FROM main m JOIN member_addresses a ON a.address_num = m.address_num)"""
+
+STALE_MEMBER_ADDRESSES_SQL = f"""WITH {MAIN_ADDRESSES_CTE}
+SELECT n.id, n.full_address AS member_full_address, b.address_num AS main_address_num,
+       b.full_address AS main_full_address
+FROM members n JOIN main_block b ON b.id = n.id
+WHERE n.full_address IS DISTINCT FROM b.full_address"""
+
+DUPLICATE_MAIN_ADDRESSES_SQL = f"""WITH {MAIN_ADDRESSES_CTE}
+SELECT id, main_addresses, address_num AS kept_address_num FROM main_block
+WHERE main_addresses > 1"""
