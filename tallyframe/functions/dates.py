@@ -11,6 +11,7 @@ from tallyframe.functions.text import col
 
 
 def as_date(value: str | dt.date | Column) -> Column:
+    """A date literal, or the column itself."""
     if isinstance(value, Column):
         return value
     return F.lit(str(value)).cast("date")
@@ -40,6 +41,7 @@ def feed_of(c: str | Column) -> Column:
 
 
 def cutoff(as_of: str | dt.date | Column, days: int) -> Column:
+    """``as_of`` minus ``days`` days: the first day of the lookback window."""
     return F.date_sub(as_date(as_of), days)
 
 
@@ -53,6 +55,7 @@ def period_status(year: str | Column, month: str | Column,
 
 
 def year_text(c: str | Column) -> Column:
+    """Four-digit year as text."""
     return F.date_format(col(c), "yyyy")
 
 

@@ -18,6 +18,7 @@ CR = "\r"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -48,10 +49,12 @@ def is_blank(c: str | Column) -> Column:
 
 
 def nonblank(c: str | Column) -> Column:
+    """Not null and not only spaces."""
     return ~is_blank(c)
 
 
 def all_nonblank(*cols: str | Column) -> Column:
+    """Every column is non-blank."""
     return reduce(lambda a, b: a & b, [nonblank(c) for c in cols])
 
 

@@ -80,16 +80,19 @@ def with_new_block(feed: DataFrame) -> DataFrame:
 
 
 def fields_complete() -> Column:
+    """New street, city, state and ZIP are all non-blank."""
     return all_nonblank("new_add1", "new_city", "new_state", "new_zip")
 
 
 def title_allowed(rules: AddressRules, title: str = "title") -> Column:
+    """The member title passes the exclusion rules (null fails)."""
     t = F.col(title)
     return (t.isNotNull() & ~code(t).isin([x.upper() for x in rules.excluded_titles])
             & ~starts_with_any(t, rules.excluded_title_prefixes))
 
 
 def not_updated_since(c: str, as_of) -> Column:
+    """Never updated, or updated strictly before ``as_of``."""
     return F.col(c).isNull() | (F.col(c) < as_of)
 
 
@@ -133,6 +136,7 @@ def validation_checks(rules: AddressRules = DEFAULT_RULES) -> dict[str, Column]:
 
 def accept_or_reject(winners: DataFrame, rules: AddressRules = DEFAULT_RULES
                      ) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected winners; a key is in exactly one of them."""
     return split_rejects(winners, validation_checks(rules))
 
 
@@ -253,6 +257,7 @@ def applied_feed(feed: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def change_summary(accepted: DataFrame, rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """One row per accepted key: old and new block, ZIP and whether it is MAIN."""
     return accepted.select(
         F.col("clientid").alias("id"), F.col("addressid").alias("address_num"), "purpose",
         "ncoa_mtype", F.col("full_address").alias("old_full_address"), "new_full_address",
@@ -358,31 +363,37 @@ def address_changes(spark: SparkSession, base: str,
 
 def updated_addresses(spark: SparkSession, base: str,
                       rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """The next ``member_addresses`` snapshot: accepted changes written in."""
     return _run(spark, base, rules).addresses
 
 
 def updated_members(spark: SparkSession, base: str,
                     rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """The next ``members`` snapshot: MAIN changes copied with chapter and company rules."""
     return _run(spark, base, rules).members
 
 
 def feed_status_update(spark: SparkSession, base: str,
                        rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """The next feed snapshot: every row of an accepted key marked applied."""
     return _run(spark, base, rules).feed
 
 
 def nixie_archive(spark: SparkSession, base: str,
                   rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Archive rows keeping each address an accepted change supersedes."""
     return _run(spark, base, rules).archive
 
 
 def address_change_log(spark: SparkSession, base: str,
                        rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Two log rows per accepted change: the change and the retired address."""
     return _run(spark, base, rules).address_log
 
 
 def company_change_log(spark: SparkSession, base: str,
                        rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Log rows for members whose company an accepted MAIN change blanked."""
     return _run(spark, base, rules).company_log
 
 
@@ -516,6 +527,7 @@ def chapter_codes(spark: SparkSession, base: str,
 
 
 def address_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The five tables of an address run, read with their declared schemas."""
     t = Tables(spark, base)
     return {name: t.get(name) for name in
             ("ncoa_feed", "members", "member_addresses", "member_flags", "products")}

@@ -70,15 +70,18 @@ def change_pairs(images: DataFrame, columns: list[str] = IMAGE_COLUMNS) -> DataF
 
 
 def stage_rule(rules: AuditRules = DEFAULT_RULES) -> Column:
+    """A finished order (completed or invoice) moved back to shippaper."""
     return F.coalesce(code_in("before.stage", rules.finished_stages)
                       & code_in("after.stage", rules.regressed_stages), F.lit(False))
 
 
 def amount_delta(old: Column, new: Column) -> Column:
+    """New total minus old total, exact."""
     return new - old
 
 
 def amount_rule(rules: AuditRules = DEFAULT_RULES) -> Column:
+    """A finished regular, credit or return order whose total changed by more than the tolerance."""
     old, new = F.col("before.total_charges"), F.col("after.total_charges")
     fired = (code_in("before.order_type_code", rules.amount_types)
              & code_in("after.order_type_code", rules.amount_types)
@@ -125,6 +128,7 @@ AUDIT_VIEW = ["stmt_id", "rule", "image", "order_number", "commit_ts", "stage",
 
 
 def audit_view(audit: DataFrame) -> DataFrame:
+    """The compact columns of audit rows."""
     return audit.select(*AUDIT_VIEW)
 
 
@@ -150,6 +154,7 @@ def _pairs(spark: SparkSession, base: str, columns: list[str] = RULE_COLUMNS) ->
 
 
 def order_change_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Before and after stage, type and total of every paired order update."""
     return _pairs(spark, base).select(
         *PAIR_KEY, F.col("after.commit_ts").alias("commit_ts"),
         F.col("before.stage").alias("before_stage"), F.col("after.stage").alias("after_stage"),
@@ -161,6 +166,7 @@ def order_change_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_regressions(spark: SparkSession, base: str,
                       rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Paired updates that moved a finished order back to shippaper."""
     return _pairs(spark, base).where(stage_rule(rules)).select(
         *PAIR_KEY, F.col("after.commit_ts").alias("commit_ts"),
         F.col("before.stage").alias("before_stage"), F.col("after.stage").alias("after_stage"))
@@ -168,6 +174,7 @@ def stage_regressions(spark: SparkSession, base: str,
 
 def late_amount_changes(spark: SparkSession, base: str,
                         rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Paired updates that changed a finished order's total by more than the tolerance."""
     return _pairs(spark, base).where(amount_rule(rules)).select(
         *PAIR_KEY, F.col("before.stage").alias("before_stage"),
         F.col("before.total_charges").alias("before_total"),
@@ -176,10 +183,12 @@ def late_amount_changes(spark: SparkSession, base: str,
 
 
 def order_audit(spark: SparkSession, base: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Both images of every update for each rule it fires."""
     return audit_view(audit_rows(_pairs(spark, base), rules))
 
 
 def order_alerts(spark: SparkSession, base: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """One alert per stage regression."""
     return alerts(_pairs(spark, base), rules)
 
 
@@ -204,6 +213,7 @@ def capture_lag_days(spark: SparkSession, base: str) -> DataFrame:
 
 
 def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Names of the order columns each paired update changed."""
     return changed_columns(_pairs(spark, base, ORDER_COLUMNS))
 
 

@@ -48,6 +48,7 @@ def list_files(staged: DataFrame) -> DataFrame:
 
 
 def in_lookback(listed: DataFrame, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Listed files dated on or after the cutoff."""
     return listed.where(F.col("file_date") >= cutoff(as_of, days))
 
 
@@ -257,6 +258,7 @@ def ingest_run_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def month_spine_of_runs(ledger: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """For each recorded run, the months its lookback window touches, newest first."""
     runs = (ledger.groupBy("run_id", "process")
             .agg(F.to_date(F.min("event_ts")).alias("as_of")))
     months = runs.select("run_id", "process",

@@ -127,31 +127,38 @@ def _holdings(spark, base):
 
 
 def current_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """One current quote per symbol and day, with the number of versions."""
     return current(_quotes(spark, base))
 
 
 def last_trading_date(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The latest quote date on or before ``as_of``, as one row."""
     return last_trading_day(read_table(spark, base, "daily_quotes", ["quote_date"]), as_of)
 
 
 def portfolio_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct cleaned symbols per portfolio with their positions."""
     return held_symbols(_holdings(spark, base))
 
 
 def portfolio_quotes(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every held symbol's current quote on the last trading date."""
     return last_quotes(_holdings(spark, base), _quotes(spark, base), as_of)
 
 
 def portfolio_quote_gaps(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Held symbols without a quote on the last trading date."""
     return quote_gaps(_holdings(spark, base), _quotes(spark, base), as_of)
 
 
 def portfolio_quote_panel(spark: SparkSession, base: str, start=PANEL_START,
                           end=PANEL_END) -> DataFrame:
+    """Current daily quotes of held symbols between two dates."""
     return quote_panel(_holdings(spark, base), _quotes(spark, base), start, end)
 
 
 def quote_fetch_batches(spark: SparkSession, base: str, size: int = BATCH_SIZE) -> DataFrame:
+    """Distinct held symbols cut into fetch batches of at most ``size``."""
     return fetch_batches(_holdings(spark, base), size)
 
 

@@ -51,6 +51,7 @@ def output_key(object_key: str | Column) -> Column:
 
 
 def missing_to_null(c: Column) -> Column:
+    """Null for the texts read as a missing value."""
     return F.when(~c.isin(MISSING_TOKENS), c)
 
 
@@ -90,6 +91,7 @@ def conversion_errors(announced: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def converted_objects(statuses: DataFrame) -> DataFrame:
+    """Decoded objects with a readable sheet, distinct headers and an ID header."""
     return statuses.where(F.col("status").isNull()
                           & F.array_contains(F.col("headers"), "ID"))
 
@@ -215,6 +217,7 @@ def _conversion(spark: SparkSession, base: str) -> Conversion:
 
 
 def object_events(spark: SparkSession, base: str) -> DataFrame:
+    """One row per object announced by a storage notification."""
     return parse_object_events(read_table(spark, base, "workbook_events"))
 
 
@@ -225,18 +228,22 @@ def workbook_sheet_rows(spark: SparkSession, base: str, sheet: str = SHEET) -> D
 
 
 def workbook_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Announced workbooks that cannot be converted, with the first reason."""
     return _conversion(spark, base).errors
 
 
 def workbooks_to_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned, typed rows of every converted workbook."""
     return _conversion(spark, base).rows()
 
 
 def csv_output_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Output locations claimed by more than one converted workbook."""
     return output_collisions(_conversion(spark, base).converted)
 
 
 def conversion_results(spark: SparkSession, base: str) -> DataFrame:
+    """One status record per converted workbook."""
     return result_records(_conversion(spark, base).converted)
 
 

@@ -108,10 +108,12 @@ def schema_ddl(name: str) -> str:
 
 
 def columns_of(name: str) -> list[str]:
+    """Column names of table ``name`` in declared order."""
     return [column for column, _ in FIELDS[name]]
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of table ``name`` in the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

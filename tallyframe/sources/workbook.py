@@ -206,11 +206,13 @@ def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:
+    """One row per decoded file: status and header names."""
     return decoded.where(F.col("row_number").isNull()).select(
         "bucket", "object_key", "status", "headers")
 
 
 def cell_rows(decoded: DataFrame) -> DataFrame:
+    """One row per non-empty data row: headers and a map of header to cell text."""
     return decoded.where(F.col("row_number").isNotNull()).select(
         "bucket", "object_key", "row_number", "headers",
         F.map_from_arrays("keys", "vals").alias("cells"))

@@ -55,4 +55,5 @@ def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: s
 
 
 def read_rows(spark: SparkSession, dest: str) -> DataFrame:
+    """The cleaned rows the stream has written."""
     return spark.read.parquet(f"{dest}/rows").select(*RESULT_COLUMNS)
