@@ -16,10 +16,12 @@ MATCHED = "_matched"
 
 
 def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str],
-                assignments: Mapping[str, Column]) -> DataFrame:
+                assignments: Mapping[str, Column],
+                extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Apply ``assignments`` (expressions over the joined row) to rows of
     ``target`` that have a row in ``changes``; ``changes`` holds at most one
-    row per key.  Columns and their order are those of ``target``."""
+    row per key.  Columns and their order are those of ``target``, followed
+    by ``extra`` columns computed on the joined row (old values, flags)."""
     joined = target.alias("t").join(changes.withColumn(MATCHED, F.lit(True)).alias("c"),
                                     list(keys), "left")
     hit = F.coalesce(F.col(f"c.{MATCHED}"), F.lit(False))
@@ -30,6 +32,7 @@ def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str],
             out.append(F.when(hit, assignments[name]).otherwise(old).alias(name))
         else:
             out.append(old.alias(name))
+    out.extend(expr.alias(name) for name, expr in (extra or {}).items())
     return joined.select(*out)
 
 

@@ -177,7 +177,7 @@ def chapter_codes_of(products: DataFrame, rules: AddressRules = DEFAULT_RULES) -
 
 def member_changes(members: DataFrame, accepted: DataFrame, addresses: DataFrame,
                    products: DataFrame, rules: AddressRules = DEFAULT_RULES) -> DataFrame:
-    """``members`` after MAIN changes, plus ``old_company`` and ``changed``.
+    """``members`` after MAIN changes, plus ``old_company`` as it was stored.
 
     Among several accepted MAIN keys of a member the highest address id
     wins; any of them with the reset move type can blank the company.
@@ -209,15 +209,13 @@ def member_changes(members: DataFrame, accepted: DataFrame, addresses: DataFrame
         "chapter": F.when(F.col("is_chapter"), F.col("n.new_state")).otherwise(F.lit("")),
         "company": F.when(blank_company, F.lit("")).otherwise(F.col("t.company")),
         "company_sort": F.when(blank_company, F.lit("")).otherwise(F.col("t.company_sort")),
-    })
+    }, extra={"old_company": F.col("t.company")})
     return updated
 
 
-def company_log_rows(members: DataFrame, updated: DataFrame,
-                     rules: AddressRules = DEFAULT_RULES) -> DataFrame:
-    """Log rows for members whose company changed, compared on ``id``."""
-    before = members.select("id", F.col("company").alias("old_company"))
-    pairs = updated.select("id", F.col("company").alias("new_company")).join(before, "id")
+def company_log_rows(changes: DataFrame, rules: AddressRules = DEFAULT_RULES) -> DataFrame:
+    """Log rows for members whose company changed (``member_changes`` rows)."""
+    pairs = changes.select("id", "old_company", F.col("company").alias("new_company"))
     changed = (F.col("old_company").isNotNull() & F.col("new_company").isNotNull()
                & (F.rtrim("old_company") != F.rtrim("new_company")))
     return pairs.where(changed).select(
@@ -290,16 +288,16 @@ def apply_address_changes(feed: DataFrame, members: DataFrame, addresses: DataFr
                                           rules)
     if materialise is not None:
         accepted = materialise(accepted)
-    updated_members = member_changes(members, accepted, addresses, products, rules)
+    changes = member_changes(members, accepted, addresses, products, rules)
     return AddressRun(
         accepted=accepted,
         rejected=rejected.select(*FEED_KEY, "reasons", "new_full_address"),
         addresses=changed_addresses(addresses, accepted, rules),
-        members=updated_members,
+        members=changes.drop("old_company"),
         feed=applied_feed(feed, accepted),
         archive=archive_rows(accepted, rules),
         address_log=address_log_rows(accepted, rules),
-        company_log=company_log_rows(members, updated_members, rules),
+        company_log=company_log_rows(changes, rules),
     )
 
 
