@@ -35,6 +35,7 @@ from tallyframe.functions.dates import as_timestamp
 from tallyframe.functions.text import (address_block, all_nonblank, code, code_equal,
                                        or_blank, starts_with_any, zip_plus4)
 from tallyframe.operators.mutations import reset_status, set_status, split_rejects, update_from
+from tallyframe.sources.sinks import write_once, write_snapshot
 from tallyframe.sources.tables import Tables, columns_of
 
 FEED_KEY = ["clientid", "addressid"]
@@ -306,8 +307,8 @@ def run_address_update(spark: SparkSession, tables: dict[str, DataFrame], out_di
     """Write one run's outputs below ``out_dir`` and return counts.
 
     Snapshots (``members``, ``member_addresses``, ``ncoa_feed``) are written
-    whole as the next version under ``out_dir``; archive, log and rejects are
-    appended.  The accepted set is checkpointed once (lineage cut in the
+    whole as the next version under ``out_dir``, which must not hold them
+    yet; archive, log and rejects are added under the run timestamp.  The accepted set is checkpointed once (lineage cut in the
     session's checkpoint folder) so every output sees the same keys.
     """
     run = apply_address_changes(tables["ncoa_feed"], tables["members"],
@@ -315,13 +316,13 @@ def run_address_update(spark: SparkSession, tables: dict[str, DataFrame], out_di
                                 tables["products"], rules,
                                 materialise=lambda df: df.checkpoint(eager=True))
     stamp = rules.run_ts.replace(" ", "T").replace(":", "")
-    run.addresses.write.mode("overwrite").parquet(f"{out_dir}/member_addresses.parquet")
-    run.members.write.mode("overwrite").parquet(f"{out_dir}/members.parquet")
-    run.feed.write.mode("overwrite").parquet(f"{out_dir}/ncoa_feed.parquet")
-    run.archive.write.mode("overwrite").parquet(f"{out_dir}/nixie.parquet/run={stamp}")
-    run.address_log.unionByName(run.company_log).write.mode("overwrite").parquet(
-        f"{out_dir}/name_log.parquet/run={stamp}")
-    run.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_changes.parquet/run={stamp}")
+    write_snapshot(run.addresses, f"{out_dir}/member_addresses.parquet")
+    write_snapshot(run.members, f"{out_dir}/members.parquet")
+    write_snapshot(run.feed, f"{out_dir}/ncoa_feed.parquet")
+    write_once(run.archive, f"{out_dir}/nixie.parquet/run={stamp}")
+    write_once(run.address_log.unionByName(run.company_log),
+               f"{out_dir}/name_log.parquet/run={stamp}")
+    write_once(run.rejected, f"{out_dir}/rejected_changes.parquet/run={stamp}")
     return {"accepted": run.accepted.count(), "rejected": spark.read.parquet(
         f"{out_dir}/rejected_changes.parquet/run={stamp}").count()}
 

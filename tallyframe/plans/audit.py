@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import code_in, fixed_decimal
+from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import ORDER_COLUMNS, read_table
 
 PAIR_KEY = ["stmt_id", "order_number"]
@@ -136,12 +137,12 @@ def run_order_audit(images: DataFrame, audit_dir: str, alerts_dir: str, batch: s
                     rules: AuditRules = DEFAULT_RULES) -> None:
     """Append the audit rows (all 73 order columns) and alerts of ``images``.
 
-    Each output goes under ``batch=<batch>`` and replaces it, so rerunning a
-    batch after a failure does not repeat rows.
+    Each output goes under ``batch=<batch>``; a batch already written is not
+    written again, so rerunning a batch after a failure does not repeat rows.
     """
     pairs = change_pairs(images)
-    audit_rows(pairs, rules).write.mode("overwrite").parquet(f"{audit_dir}/batch={batch}")
-    alerts(pairs, rules).write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch}")
+    write_once(audit_rows(pairs, rules), f"{audit_dir}/batch={batch}")
+    write_once(alerts(pairs, rules), f"{alerts_dir}/batch={batch}")
 
 
 # ---------------------------------------------------------------------------

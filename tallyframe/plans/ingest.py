@@ -22,6 +22,7 @@ from tallyframe.functions.dates import (as_timestamp, cutoff, filename_date,
                                         year_text)
 from tallyframe.functions.dates import month_spine as month_sequence
 from tallyframe.functions.text import stem
+from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-15"
@@ -320,7 +321,7 @@ def run_ingest(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landin
     overwrite keyed by year, month and run id), so earlier partitions are
     never overwritten and a repeated run rewrites the same files.  The ledger
     events are written last, under the run id: a run that stops before them
-    is retried in full, and the retry replaces rather than repeats them.
+    is retried in full, and a finished run's events are not written twice.
     Source files are left in place.
     """
     landed, events, _ = ingest_new_files(staged, ledger, as_of, days, run_id, run_ts)
@@ -328,7 +329,7 @@ def run_ingest(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landin
      .repartition("year", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "run_id").parquet(landing_dir))
-    events.write.mode("overwrite").parquet(f"{ledger_dir}/run_id={run_id}")
+    write_once(events, f"{ledger_dir}/run_id={run_id}")
     summary = (events.agg(F.count_distinct(F.when(F.col("status") == "SUCCESS", F.col("file_name"))).alias("landed"),
                           F.count_distinct(F.when(F.col("status") == "ERROR", F.col("file_name"))).alias("failed"))
                .first())

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import json_string
 from tallyframe.sources.files import object_events as parse_object_events
+from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.workbook import cell_rows, file_statuses, read_sheets
 
@@ -190,19 +191,18 @@ class Conversion:
 def write_conversion(conversion: Conversion, dest: str, batch: str = "0") -> None:
     """Write one CSV per workbook under ``dest/csv`` (a directory per output
     key), the typed rows under ``dest/rows``, error rows under
-    ``dest/errors`` and status records under ``dest/results``; re-running the
-    same ``batch`` replaces its files.  The decoded sheets are kept in memory
+    ``dest/errors`` and status records under ``dest/results``; a batch already
+    written is not written again.  The decoded sheets are kept in memory
     across the four writes, so each workbook is decoded once."""
     conversion.decoded.persist()
-    conversion.rows().write.mode("overwrite").parquet(f"{dest}/rows/batch={batch}")
+    write_once(conversion.rows(), f"{dest}/rows/batch={batch}")
     lines = csv_lines(conversion.clean)
     (lines.repartition("output_key").sortWithinPartitions("output_key", "line_no")
      .select("output_key", "line").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("output_key")
      .text(f"{dest}/csv"))
-    conversion.errors.write.mode("overwrite").parquet(f"{dest}/errors/batch={batch}")
-    result_records(conversion.converted).write.mode("overwrite").json(
-        f"{dest}/results/batch={batch}")
+    write_once(conversion.errors, f"{dest}/errors/batch={batch}")
+    write_once(result_records(conversion.converted), f"{dest}/results/batch={batch}", "json")
     conversion.decoded.unpersist()
 
 

@@ -1,8 +1,8 @@
 """Structured Streaming forms of the event-driven jobs.
 
 Each stream reuses the batch transformation of its job, keeps progress in a
-checkpoint, and writes every micro-batch under its batch id so that a batch
-replayed after a failure replaces its own output instead of repeating it.
+checkpoint, and writes every micro-batch under its batch id; a batch
+replayed after a failure finds its finished output and does not repeat it.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyframe.streaming import start_query
 from tallyframe.plans.audit import DEFAULT_RULES, IMAGE_COLUMNS, PAIR_KEY, AuditRules, alerts, audit_rows
+from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import FIELDS, ddl, schema_ddl
 
 PAIR_STATE = "before string, after string, done boolean"
@@ -88,10 +89,8 @@ def stream_audit(spark: SparkSession, source: str, dest: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        audit_rows(batch, rules).write.mode("overwrite").parquet(
-            f"{dest}/audit/batch_id={batch_id}")
-        alerts(batch, rules).write.mode("overwrite").parquet(
-            f"{dest}/alerts/batch_id={batch_id}")
+        write_once(audit_rows(batch, rules), f"{dest}/audit/batch_id={batch_id}")
+        write_once(alerts(batch, rules), f"{dest}/alerts/batch_id={batch_id}")
         batch.unpersist()
 
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

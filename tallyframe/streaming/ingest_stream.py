@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.streaming import start_query
 from tallyframe.plans.ingest import (DEFAULT_AS_OF, DEFAULT_RUN_ID, LOOKBACK_DAYS, classify_files,
                                      done_stems, landing_rows, ledger_events, list_files)
+from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import schema_ddl
 
 
@@ -43,8 +44,7 @@ def stream_ingest(spark: SparkSession, source: str, ledger: DataFrame, dest: str
         (landing_rows(classified).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month", "batch_id").parquet(f"{dest}/landed"))
-        ledger_events(classified, run_id, clock).write.mode("overwrite").parquet(
-            f"{dest}/ledger/batch_id={batch_id}")
+        write_once(ledger_events(classified, run_id, clock), f"{dest}/ledger/batch_id={batch_id}")
         classified.unpersist()
 
     writer = staged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

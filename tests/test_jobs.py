@@ -32,3 +32,20 @@ def test_listing_a_folder_feeds_the_ingestion_rules(spark):
                                                              "A_x_20240302.txt.gz"]
     assert {r.stem for r in listed.collect()} == {"A_x_20240301", "A_x_20240302"}
     assert read_objects(spark, folder, "*.gz").first().content == b"2"
+
+
+def test_snapshot_never_replaces_and_batches_write_once(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tallyframe.sources.sinks import write_once, write_snapshot
+
+    work = tempfile.mkdtemp(prefix="sinks-")
+    first = spark.createDataFrame([(1,)], "x int")
+    write_snapshot(first, f"{work}/snap")
+    with pytest.raises(AnalysisException):
+        write_snapshot(spark.createDataFrame([(2,)], "x int"), f"{work}/snap")
+    assert write_once(first, f"{work}/batch=1") is True
+    assert write_once(spark.createDataFrame([(2,), (3,)], "x int"), f"{work}/batch=1") is False
+    assert [r.x for r in spark.read.parquet(f"{work}/batch=1").collect()] == [1]
+    assert [r.x for r in spark.read.parquet(f"{work}/snap").collect()] == [1]
