@@ -81,7 +81,9 @@ def decode_announced(files: DataFrame, announced: DataFrame, sheet: str = SHEET)
 
 
 def conversion_errors(announced: DataFrame, statuses: DataFrame) -> DataFrame:
-    """First failing reason per announced object; converted objects drop out."""
+    """First failing reason per announced object (``missing_object``,
+    ``not_a_workbook``, ``missing_sheet``, ``duplicate_headers``,
+    ``missing_id_column``); converted objects drop out."""
     joined = announced.join(statuses.withColumn("_stored", F.lit(True)),
                             ["bucket", "object_key"], "left")
     reason = (F.when(F.col("_stored").isNull(), F.lit("missing_object"))
@@ -172,7 +174,11 @@ def result_records(converted_keys: DataFrame) -> DataFrame:
 
 
 class Conversion:
-    """All frames of one conversion, built once from events and files."""
+    """All frames of one conversion, built once from events and files.
+
+    ``files`` holds ``bucket``, ``object_key`` and either the bytes
+    (``content``) or where to read them (``path``).
+    """
 
     def __init__(self, events: DataFrame | None, files: DataFrame, sheet: str = SHEET,
                  announced: DataFrame | None = None):

@@ -33,6 +33,7 @@ REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 OK = None
+MISSING_OBJECT = "missing_object"
 NOT_A_WORKBOOK = "not_a_workbook"
 MISSING_SHEET = "missing_sheet"
 DUPLICATE_HEADERS = "duplicate_headers"
@@ -188,21 +189,47 @@ def decode_workbook(content: bytes, sheet: str):
         return NOT_A_WORKBOOK, None, []
 
 
+def read_object(path: str) -> bytes:
+    """Bytes of one object, by URI (``s3://``, ``hdfs://``, ``file://``) or local path."""
+    from pyarrow import fs
+
+    if "://" in path:
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = fs.LocalFileSystem(), path
+    with filesystem.open_input_stream(inner) as stream:
+        return stream.read()
+
+
 def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
-    """Decode ``sheet`` of every workbook in ``files`` (``object_key``,
-    ``bucket``, ``content``) into ``DECODED_SCHEMA`` rows."""
+    """Decode ``sheet`` of every workbook in ``files`` into ``DECODED_SCHEMA`` rows.
+
+    ``files`` has ``object_key`` and ``bucket`` and either ``content`` (the
+    bytes) or ``path`` (where the task reads them).  With paths, only keys
+    and paths travel through joins and shuffles; each decoding task reads
+    its own objects.  An object that cannot be read is ``missing_object``.
+    """
+    source = "content" if "content" in files.columns else "path"
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for key, bucket, content in zip(pdf["object_key"], pdf["bucket"], pdf["content"]):
-                status, headers, rows = decode_workbook(bytes(content), sheet)
+            for key, bucket, value in zip(pdf["object_key"], pdf["bucket"], pdf[source]):
+                if source == "content":
+                    content = bytes(value)
+                else:
+                    try:
+                        content = read_object(value)
+                    except (OSError, ValueError):
+                        out.append((key, bucket, MISSING_OBJECT, None, None, None, None))
+                        continue
+                status, headers, rows = decode_workbook(content, sheet)
                 out.append((key, bucket, status, headers, None, None, None))
                 out.extend((key, bucket, None, headers, n, k, v) for n, k, v in rows)
             yield pd.DataFrame(out, columns=["object_key", "bucket", "status", "headers",
                                              "row_number", "keys", "vals"])
 
-    return files.select("object_key", "bucket", "content").mapInPandas(decode, DECODED_SCHEMA)
+    return files.select("object_key", "bucket", source).mapInPandas(decode, DECODED_SCHEMA)
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:

@@ -112,3 +112,19 @@ def test_csv_round_trip(spark):
     assert back.count() == 2
     results = spark.read.json(os.path.join(dest, "results")).collect()
     assert [json.loads(r.body) for r in results] == ["uploaded csv file location - output/s/a.csv"]
+
+
+def test_objects_read_by_path_inside_the_task(spark):
+    folder = tempfile.mkdtemp(prefix="objects-")
+    local = os.path.join(folder, "r.xlsx")
+    with open(local, "wb") as handle:
+        handle.write(xlsx({"AutoPopulate": [HEADERS, [10, "A"], [30, "C"]]}))
+    files = spark.createDataFrame(
+        [("in/x/r.xlsx", "b", local), ("in/x/u.xlsx", "b", "file://" + local),
+         ("in/x/gone.xlsx", "b", os.path.join(folder, "gone.xlsx"))],
+        "object_key string, bucket string, path string")
+    conv = Conversion(events_for(spark, ["in/x/r.xlsx", "in/x/u.xlsx", "in/x/gone.xlsx"]), files)
+    assert sorted((r.object_key, r.ID) for r in conv.rows().collect()) == [
+        ("in/x/r.xlsx", 10), ("in/x/r.xlsx", 30), ("in/x/u.xlsx", 10), ("in/x/u.xlsx", 30)]
+    assert {r.object_key: r.reason for r in conv.errors.collect()} == {
+        "in/x/gone.xlsx": "missing_object"}
