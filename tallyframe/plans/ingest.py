@@ -22,6 +22,7 @@ from tallyframe.functions.dates import (as_timestamp, cutoff, filename_date,
                                         year_text)
 from tallyframe.functions.dates import month_spine as month_sequence
 from tallyframe.functions.text import stem
+from tallyframe.sources.files import with_content
 from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import read_table
 
@@ -131,8 +132,12 @@ def ledger_events(classified: DataFrame, run_id: str = DEFAULT_RUN_ID,
 
 
 def landing_rows(classified: DataFrame) -> DataFrame:
-    """Landed files with their date partition and unchanged bytes."""
-    return (classified.where(F.col("outcome") == "landed")
+    """Landed files with their date partition and unchanged bytes.
+
+    A listing without bytes (paths only, as from storage) has them read here,
+    for the landed files only.
+    """
+    return (with_content(classified.where(F.col("outcome") == "landed"))
             .select("path", "file_name", "stem", F.col("file_date").alias("source_file_date"),
                     year_text("file_date").alias("year"), month_text("file_date").alias("month"),
                     "length", "content"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyframe.functions.text import base_name, decode_key
 
@@ -31,6 +32,36 @@ def list_folder(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
                           F.col("modificationTime").alias("modified_at"))
 
 
+def read_object(path: str) -> bytes:
+    """Bytes of one object, by URI (``s3://``, ``hdfs://``, ``file://``) or local path."""
+    from pyarrow import fs
+
+    if "://" in path:
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = fs.LocalFileSystem(), path.removeprefix("file:")
+    # compression=None: bytes exactly as stored, even for names ending in .gz
+    with filesystem.open_input_stream(inner, compression=None) as stream:
+        return stream.read()
+
+
+def with_content(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
+    """Add the bytes of each row's file, read by the task that holds the row.
+
+    Used after filtering a listing, so only the selected files are read and
+    no bytes pass through a shuffle before that point.
+    """
+    if content in files.columns:
+        return files
+    schema = StructType(files.schema.fields + [StructField(content, BinaryType())])
+
+    def read(batches):
+        for pdf in batches:
+            yield pdf.assign(**{content: [read_object(p) for p in pdf[path]]})
+
+    return files.mapInPandas(read, schema)
+
+
 def object_events(events: DataFrame) -> DataFrame:
     """One row per record of every notification, each message counted once.
 

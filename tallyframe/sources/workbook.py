@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.sources.files import read_object
+
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -189,18 +191,6 @@ def decode_workbook(content: bytes, sheet: str):
         return NOT_A_WORKBOOK, None, []
 
 
-def read_object(path: str) -> bytes:
-    """Bytes of one object, by URI (``s3://``, ``hdfs://``, ``file://``) or local path."""
-    from pyarrow import fs
-
-    if "://" in path:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path
-    with filesystem.open_input_stream(inner) as stream:
-        return stream.read()
-
-
 def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
     """Decode ``sheet`` of every workbook in ``files`` into ``DECODED_SCHEMA`` rows.
 

@@ -49,3 +49,24 @@ def test_snapshot_never_replaces_and_batches_write_once(spark):
     assert write_once(spark.createDataFrame([(2,), (3,)], "x int"), f"{work}/batch=1") is False
     assert [r.x for r in spark.read.parquet(f"{work}/batch=1").collect()] == [1]
     assert [r.x for r in spark.read.parquet(f"{work}/snap").collect()] == [1]
+
+
+def test_landing_from_a_storage_listing_reads_only_landed_files(spark):
+    import datetime as dt
+
+    from tallyframe.plans.ingest import run_ingest
+    from tests.conftest import make_table
+
+    folder = tempfile.mkdtemp(prefix="staging-land-")
+    files = {"M_d_20240301.txt": b"new", "M_d_20240302.txt.gz": b"\x1f\x8bzz",
+             "M_d_20230101.txt": b"old"}
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(body)
+    ledger = make_table(spark, "ingest_ledger", [])
+    work = tempfile.mkdtemp(prefix="land-")
+    summary = run_ingest(spark, list_folder(spark, folder), ledger, f"{work}/landed",
+                         f"{work}/ledger", "2024-03-15", 60, "run-1", dt.datetime(2024, 3, 15))
+    assert summary["landed"] == 2
+    landed = {r.file_name: bytes(r.content) for r in spark.read.parquet(f"{work}/landed").collect()}
+    assert landed == {k: v for k, v in files.items() if "2024" in k}
