@@ -259,17 +259,24 @@ def folder_of(object_key: str = "object_key") -> Column:
 
 
 def conversion_summary_by_folder(spark: SparkSession, base: str) -> DataFrame:
-    """Per upload folder: workbooks announced, converted and failed, and rows kept."""
+    """Per upload folder: workbooks announced, converted and failed, and rows kept.
+
+    One aggregation over the decoder's output, so each workbook is decoded once.
+    """
     conv = _conversion(spark, base)
-    kept = conv.clean.groupBy("bucket", "object_key").agg(F.count(F.lit(1)).alias("_rows"))
-    failed = conv.errors.select("bucket", "object_key", F.lit(True).alias("_failed"))
-    per_object = (conv.announced.join(failed, ["bucket", "object_key"], "left")
-                  .join(kept, ["bucket", "object_key"], "left"))
-    return per_object.groupBy("bucket", folder_of().alias("folder")).agg(
-        F.count(F.lit(1)).alias("announced"),
-        F.count(F.when(F.col("_failed").isNull(), 1)).alias("converted"),
-        F.count(F.when(F.col("_failed"), 1)).alias("failed"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"))
+    file_row = F.col("row_number").isNull()
+    has_id = F.array_contains("headers", "ID")
+    id_text = missing_to_null(F.element_at(F.map_from_arrays("keys", "vals"), F.lit("ID")))
+    per_object = conv.decoded.groupBy("bucket", "object_key").agg(
+        F.count(F.when(~file_row & has_id & id_text.isNotNull(), 1)).alias("_rows"),
+        F.max(F.when(file_row, F.col("status").isNull() & has_id)).alias("_ok"))
+    converted = F.coalesce(F.col("_ok"), F.lit(False))
+    return (conv.announced.join(per_object, ["bucket", "object_key"], "left")
+            .groupBy("bucket", folder_of().alias("folder")).agg(
+                F.count(F.lit(1)).alias("announced"),
+                F.count(F.when(converted, 1)).alias("converted"),
+                F.count(F.when(~converted, 1)).alias("failed"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
 def sheet_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
