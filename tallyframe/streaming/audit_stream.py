@@ -4,8 +4,8 @@ Images of one update can arrive in different micro-batches (one of them
 captured days later), so pairing keeps per-key state: the first before and
 the first after image of ``(stmt_id, order_number)``.  When both are present
 the pair is emitted once and the key remembers that it is done, so a
-redelivered copy adds nothing.  State is evicted a retention period after
-the key was last touched, measured on the ``captured_at`` watermark, which
+redelivered copy adds nothing.  State is evicted once the ``captured_at``
+watermark passes a retention period after the key's latest image, which
 bounds it for images that never pair (inserts and deletes).
 
 The rules and audit rows are the batch job's, applied to the emitted pairs.
@@ -26,7 +26,7 @@ from tallyframe.plans.audit import DEFAULT_RULES, IMAGE_COLUMNS, PAIR_KEY, Audit
 from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import FIELDS, ddl, schema_ddl
 
-PAIR_STATE = "before string, after string, done boolean"
+PAIR_STATE = "before string, after string, done boolean, last_seen_ms bigint"
 PAIR_OUTPUT = "stmt_id bigint, order_number decimal(18,2), before string, after string"
 IMAGE_DDL = ddl([f for f in FIELDS["order_images"] if f[0] in IMAGE_COLUMNS])
 # Image rows travel through the state as JSON; keep full timestamp precision.
@@ -40,8 +40,11 @@ def pair_images(retention_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        before, after, done = state.get if state.exists else (None, None, False)
+        before, after, done, last_seen = state.get if state.exists else (None, None, False, 0)
         for pdf in batches:
+            seen = pd.to_datetime(pdf["captured_at"]).max()
+            if pd.notna(seen):
+                last_seen = max(last_seen, int(seen.value // 1_000_000))
             for image, row in zip(pdf["image"], pdf["row"]):
                 if image == "deleted" and before is None:
                     before = row
@@ -51,8 +54,9 @@ def pair_images(retention_ms: int):
             yield pd.DataFrame({"stmt_id": [key[0]], "order_number": [key[1]],
                                 "before": [before], "after": [after]})
             done, before, after = True, None, None
-        state.update((before, after, done))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_ms)
+        state.update((before, after, done, last_seen))
+        # Evict a retention period of event time after the key was last seen.
+        state.setTimeoutTimestamp(max(last_seen, state.getCurrentWatermarkMs()) + retention_ms)
 
     return step
 
