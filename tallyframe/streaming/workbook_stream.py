@@ -3,7 +3,8 @@
 Notifications are parsed without state, then de-duplicated on the object
 ``(bucket, object_key)``: a redelivered message or a second notice for an
 object already converted adds nothing.  The state holds one key per
-announced object.  Each micro-batch runs the batch conversion on its new
+announced object, or, with ``dedupe_within``, only the objects announced
+within that delay.  Each micro-batch runs the batch conversion on its new
 objects and writes under its batch id.
 """
 
@@ -20,20 +21,33 @@ from tallyframe.sources.files import EVENT_SCHEMA
 from tallyframe.sources.tables import schema_ddl
 
 
-def announced_objects(events: DataFrame) -> DataFrame:
-    """Announced ``.xlsx`` objects of a notification stream, each once."""
-    parsed = events.select(F.from_json("body", EVENT_SCHEMA).alias("e"))
-    records = parsed.select(F.explode("e.Records").alias("r"))
-    objects = records.select(F.col("r.s3.bucket.name").alias("bucket"),
+def announced_objects(events: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Announced ``.xlsx`` objects of a notification stream, each once.
+
+    By default every object is remembered for the life of the stream.  With
+    ``dedupe_within`` (for example ``"7 days"``) an object is remembered only
+    that long after its notice on the ``received_at`` watermark, which bounds
+    the state when repeated notices are known to arrive within that delay.
+    """
+    if dedupe_within is not None:
+        events = events.withWatermark("received_at", dedupe_within)
+    parsed = events.select("received_at", F.from_json("body", EVENT_SCHEMA).alias("e"))
+    records = parsed.select("received_at", F.explode("e.Records").alias("r"))
+    objects = records.select("received_at", F.col("r.s3.bucket.name").alias("bucket"),
                              decode_key(F.col("r.s3.object.key")).alias("object_key"))
-    return (objects.where(F.col("object_key").endswith(".xlsx"))
-            .dropDuplicates(["bucket", "object_key"]))
+    wanted = objects.where(F.col("object_key").endswith(".xlsx"))
+    if dedupe_within is not None:
+        wanted = wanted.dropDuplicatesWithinWatermark(["bucket", "object_key"])
+    else:
+        wanted = wanted.dropDuplicates(["bucket", "object_key"])
+    return wanted.select("bucket", "object_key")
 
 
 def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: str,
                      checkpoint: str, sheet: str = SHEET, files_per_batch: int = 1,
                      available_now: bool = True,
-                     state_partitions: int | None = None) -> StreamingQuery:
+                     state_partitions: int | None = None,
+                     dedupe_within: str | None = None) -> StreamingQuery:
     """Start the conversion stream over notification rows arriving in ``source``.
 
     ``state_partitions`` fixes the number of state partitions when the query
@@ -47,7 +61,7 @@ def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: s
                          str(batch_id))
         announced.unpersist()
 
-    writer = (announced_objects(events).writeStream.foreachBatch(write)
+    writer = (announced_objects(events, dedupe_within).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
