@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written for: adaptive execution
@@ -39,7 +37,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        os.makedirs(fallback, exist_ok=True)
+        # Spark creates the folder on its file system (local, HDFS, object store).
         spark.sparkContext.setCheckpointDir(fallback)
         value = fallback
     return value.rstrip("/")
