@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import feed_of, filename_date
@@ -65,3 +67,36 @@ def test_json_string_matches_python_escaping(spark):
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r.v for r in df.select(json_string("s").alias("v")).collect()]
     assert got == [json.dumps(s) for s in samples]
+
+
+def _blank(v):
+    return v is None or v.rstrip(" ") == ""
+
+
+def _python_block(a1, a2, city, state, zip_code, zip4):
+    zip_part = (None if zip_code is None else " " + zip_code) if _blank(zip4) else (
+        " " + zip_code.rstrip(" ") + "-" + zip4 if not _blank(zip_code) else "")
+    if zip_part is None:
+        return None
+    return ((a1 if not _blank(a1) else "") + ("\r" + a2 if not _blank(a2) else "")
+            + ("\r" + city.rstrip(" ") if not _blank(city) else "")
+            + (", " + state if not _blank(state) else "") + zip_part)
+
+
+def _python_zip(zip_code, zip4):
+    if _blank(zip4):
+        return zip_code
+    return zip_code.rstrip(" ") + "-" + zip4 if not _blank(zip_code) else ""
+
+
+TEXT = st.one_of(st.none(), st.sampled_from(["", " ", "  ", "A", "a b ", "Café", " 9 ", "1234"]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(TEXT, TEXT, TEXT, TEXT, TEXT, TEXT), min_size=1, max_size=60))
+def test_block_and_zip_match_the_written_rules(spark, rows):
+    ddl = "a string, b string, c string, s string, z string, z4 string"
+    df = spark.createDataFrame(rows, ddl).select(
+        address_block("a", "b", "c", "s", "z", "z4").alias("block"), zip_plus4("z", "z4").alias("zip"))
+    got = [(r.block, r.zip) for r in df.collect()]
+    assert got == [(_python_block(*r), _python_zip(r[4], r[5])) for r in rows]
