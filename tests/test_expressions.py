@@ -100,3 +100,29 @@ def test_block_and_zip_match_the_written_rules(spark, rows):
         address_block("a", "b", "c", "s", "z", "z4").alias("block"), zip_plus4("z", "z4").alias("zip"))
     got = [(r.block, r.zip) for r in df.collect()]
     assert got == [(_python_block(*r), _python_zip(r[4], r[5])) for r in rows]
+
+
+def _python_name_date(name):
+    import re
+
+    found = re.search(r"[0-9]{8}", name)
+    if not found:
+        return None
+    try:
+        return dt.datetime.strptime(found.group(0), "%Y%m%d").date()
+    except ValueError:
+        return None
+
+
+NAME_PART = st.one_of(st.sampled_from(["X_", "feed_", ".txt", ".gz", "_", "a"]),
+                      st.integers(0, 10 ** 10).map(str),
+                      st.dates(dt.date(1990, 1, 1), dt.date(2030, 12, 31)).map(lambda d: d.strftime("%Y%m%d")),
+                      st.sampled_from(["20230229", "20241301", "20240431", "00000000"]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(NAME_PART, min_size=1, max_size=4).map("".join), min_size=1, max_size=60))
+def test_filename_date_matches_calendar_parsing(spark, names):
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = [r.d for r in df.select(filename_date("n").alias("d")).collect()]
+    assert got == [_python_name_date(n) for n in names]
