@@ -77,3 +77,19 @@ def test_rerun_of_the_same_run_does_not_repeat(spark):
                    AS_OF, 60, "run-1", "2024-03-15 06:00:00")
     assert spark.read.parquet(f"{work}/landed").count() == 5
     assert spark.read.parquet(f"{work}/ledger").count() == 12
+
+
+def test_month_spine_of_a_run(spark):
+    from tallyframe.plans.ingest import month_spine_of_runs
+
+    rows = [{"run_id": "r", "job_id": 1, "process": "datapull", "file_name": "f", "level": "INFO",
+             "phase": "RETRIEVE_TO_LOCAL", "status": "STARTED",
+             "event_ts": dt.datetime(2024, 3, 15, 6, 0)},
+            {"run_id": "r", "job_id": 1, "process": "datapull", "file_name": "f", "level": "INFO",
+             "phase": "RETRIEVE_TO_LOCAL", "status": "SUCCESS",
+             "event_ts": dt.datetime(2024, 3, 16, 1, 0)}]
+    got = month_spine_of_runs(make_table(spark, "ingest_ledger", rows), 60).orderBy("seq").collect()
+    assert [(r.seq, r.year, r.month, r.month_name, str(r.first_day), str(r.last_day)) for r in got] == [
+        (0, 2024, 3, "March", "2024-03-01", "2024-03-31"),
+        (1, 2024, 2, "February", "2024-02-01", "2024-02-29"),
+        (2, 2024, 1, "January", "2024-01-01", "2024-01-31")]
