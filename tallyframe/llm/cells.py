@@ -39,6 +39,17 @@ def to_compare(rows: pa.Table) -> np.ndarray:
     return wanted & (parts[:, None] != parts[None, :]) if rows["cross"][0].as_py() else wanted
 
 
+def ties(linked: np.ndarray) -> np.ndarray:
+    """For each row of a cell, one row of its group under the symmetric matrix ``linked``, the same for the whole group."""
+    group = np.arange(len(linked))
+    while True:
+        lowest = np.minimum(group, np.where(linked, group[None, :], len(linked)).min(1, initial=len(linked)))
+        lowest = lowest[lowest]
+        if (lowest == group).all():
+            return group
+        group = lowest
+
+
 def compare_cells(cells: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, *order: str) -> DataFrame:
     """The rows that ``compare`` returns for each cell, a table of its rows in the order of the columns ``order``."""
 

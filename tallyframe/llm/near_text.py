@@ -9,7 +9,7 @@ Texts with equal shingle sets form one class first, so copies are never paired.
 Within a list, members meet its smallest member before anything else; a large
 group of near copies becomes one component in a number of pairs that grows with
 its size. Only members still in different components are then compared with each
-other, in blocks of bounded size.
+other, in cells of bounded size that return one tie per text, not the pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.cells import compare_cells, in_cells, to_compare
+from tallyframe.llm.cells import compare_cells, in_cells, ties, to_compare
 from tallyframe.llm.components import components, saved
 from tallyframe.llm.shingles import shingle_set, text_bytes
 
@@ -75,39 +75,60 @@ def _estimated(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _overlapping(sketches: np.ndarray) -> np.ndarray:
-    """How many retained values each two rows share, from the lists of the values."""
-    values, where = np.unique(sketches, return_inverse=True)
-    where = where.reshape(sketches.shape)
-    counts = np.bincount(where.ravel(), minlength=len(values))
-    if values[-1] == np.uint64(2**64 - 1):
-        counts[-1] = 0
+def _overlapping(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share, from the lists of the values."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, value, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.cumsum(counts > 1) - 1
-    rows, places = np.nonzero(counts[where] > 1)
-    columns = column[where[rows, places]]
-    shared = np.zeros((len(sketches), len(sketches)), np.float32)
-    for first in range(0, int(column[-1]) + 1, 4096):
-        inside = (columns >= first) & (columns < first + 4096)
-        member = np.zeros((len(sketches), min(4096, int(column[-1]) + 1 - first)), np.float32)
-        member[rows[inside], columns[inside] - first] = 1
+    owner, column = owner[counts[value] > 1], column[value[counts[value] > 1]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        start, stop = np.searchsorted(column, [first, first + 4096])
+        member = np.zeros((len(sets), int(column[stop - 1]) + 1 - first), np.float32)
+        member[owner[start:stop], column[start:stop] - first] = 1
         shared += member @ member.T
     return shared
 
 
-def _similar(rows: pa.Table, least: float) -> pa.RecordBatch:
-    """Pairs of a cell from different components whose estimate reaches ``least``."""
-    keys = np.array(rows["set_key"].to_pylist(), object)
+def _meeting_first(rows: pa.Table, sketches: np.ndarray) -> np.ndarray:
+    """Pairs of a cell from different components that share no earlier list."""
     groups = np.unique(np.array(rows["component"].to_pylist(), object), return_inverse=True)[1]
     wanted = to_compare(rows) & (groups[:, None] != groups[None, :])
     if wanted.any():
-        sketches = _padded(rows["sketch"].to_pylist())
+        runs = sketches[:, :LISTED] * np.uint64(0x9E3779B97F4A7C15) + sketches[:, 1 : LISTED + 1]
+        earlier = sketches[:, :LISTED] < np.frombuffer(rows["value"][0].as_py(), np.uint64)[0]
+        wanted &= _overlapping([run[some] for run, some in zip(runs, earlier)]) == 0
+    return wanted
+
+
+def _with_partners(rows: pa.Table, least: float) -> pa.RecordBatch:
+    """The rows of a cell that have a partner in it whose estimate reaches ``least``."""
+    sketches = _padded(rows["sketch"].to_pylist())
+    wanted = _meeting_first(rows, sketches)
+    if wanted.any():
         sizes = (sketches != np.uint64(2**64 - 1)).sum(1)
-        wanted &= _overlapping(sketches) >= least * np.maximum(sizes[:, None], sizes[None, :])
-    p, q = np.nonzero(wanted)
-    good = np.zeros(len(p), bool)
-    for i in range(0, len(p), 10_000):
-        good[i : i + 10_000] = _estimates(sketches[p[i : i + 10_000]], sketches[q[i : i + 10_000]]) >= least
-    return pa.RecordBatch.from_arrays([pa.array(list(keys[x[good]]), pa.binary()) for x in (p, q)], ["a", "b"])
+        shared = _overlapping([sketch[:size] for sketch, size in zip(sketches, sizes)])
+        p, q = np.nonzero(wanted & (shared >= least * np.maximum(sizes[:, None], sizes[None, :])))
+        wanted[:] = False
+        for i in range(0, len(p), 10_000):
+            some = slice(i, i + 10_000)
+            wanted[p[some], q[some]] = _estimates(sketches[p[some]], sketches[q[some]]) >= least
+    some = rows.drop_columns("sketch").take(np.flatnonzero(wanted.any(0) | wanted.any(1)))
+    return pa.RecordBatch.from_arrays([x.combine_chunks() for x in some.columns], some.column_names)
+
+
+def _linked(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """Each row of a cell that has a partner by the full sets, and one row of its group."""
+    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+    wanted = _meeting_first(rows, _padded([x[:RETAINED].tobytes() for x in sets]))
+    if wanted.any():
+        both, sizes = _overlapping(sets).astype(np.int64), np.array([len(x) for x in sets])
+        wanted &= 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    linked = wanted | wanted.T
+    keys, some = np.array(rows["set_key"].to_pylist(), object), linked.any(1)
+    return pa.RecordBatch.from_arrays([pa.array(list(keys[x]), pa.binary()) for x in (some, ties(linked)[some])], ["a", "b"])
 
 
 def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -134,15 +155,14 @@ def _both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _list_keys(sketch: Column) -> Column:
-    """Hashes of neighbouring retained values; of the only value where there is one."""
-    def value(i: Column) -> Column:
-        return sketch.substr(i * 8 + 1, F.lit(8))
+def _lists(sketch: Column) -> Column:
+    """Structs (list, value) of neighbouring retained values: their hash and the first of them."""
+    def run(i: Column) -> Column:
+        value = sketch.substr(i * 8 + 1, F.lit(8))
+        return F.struct(F.xxhash64(value, sketch.substr(i * 8 + 9, F.lit(8))).alias("list"), value.alias("value"))
 
-    count = (F.length(sketch) / 8).cast("int")
-    return (F.when(count < 2, F.array(F.xxhash64(sketch)))
-            .otherwise(F.transform(F.sequence(F.lit(0), F.least(count - 2, F.lit(LISTED - 1))),
-                                   lambda i: F.xxhash64(value(i), value(i + 1)))))
+    last = F.greatest((F.length(sketch) / 8).cast("int") - 2, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), F.least(last, F.lit(LISTED - 1))), run)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -168,34 +188,37 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = saved(signatures.where("set_key is not null").groupBy("set_key").agg(
         F.min("text_key").alias("text_key"), F.min("sketch").alias("sketch"), F.min("id").alias("id")))
 
-    listed = classes.select("set_key", F.explode(_list_keys(F.col("sketch"))).alias("list")).distinct()
+    listed = classes.select("set_key", F.explode(_lists(F.col("sketch"))).alias("at")).select("set_key", "at.*")
     lists = listed.groupBy("list").agg(F.min("set_key").alias("first"), F.count("*").alias("members")).where("members > 1")
     listed = saved(listed.join(lists, "list"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
-        pairs = saved(pairs)
-        ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-        wanted = ends.join(classes.select("set_key", "text_key"), "set_key")
+    def sets_of(keys: DataFrame) -> DataFrame:
+        """(set_key, shingles) of the classes ``keys``, from one text of each."""
+        wanted = keys.distinct().join(classes.select("set_key", "text_key"), "set_key")
         sets = (texts.select("text_key", "text").join(wanted.select("text_key"), "text_key", "left_semi")
                 .dropDuplicates(["text_key"])
                 .mapInArrow(lambda batches: _sets(batches, words), "text_key string, shingles binary"))
-        return _both_ends(pairs, wanted.join(sets, "text_key"), "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
-            lambda batches: _confirmed(batches, percent), "a binary, b binary")
+        return wanted.join(sets, "text_key").select("set_key", "shingles")
 
     stars = listed.where("set_key <> first").select(F.col("first").alias("a"), F.col("set_key").alias("b")).distinct()
     stars = _both_ends(stars, classes, "sketch").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
         lambda batches: _estimated(batches, least), "a binary, b binary")
-    groups = saved(components(confirmed(stars)))
+    stars = saved(stars)
+    sets = sets_of(stars.select(F.col("a").alias("set_key")).union(stars.select("b")))
+    links = _both_ends(stars, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
+        lambda batches: _confirmed(batches, percent), "a binary, b binary")
+    groups = saved(components(links))
 
     members = listed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     open_lists = (members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low <> high").select("list"))
-    cells = in_cells(members.join(open_lists, "list").select("list", "set_key", "component", "members"), "list", "set_key")
-    pairs = compare_cells(cells.drop("list").join(classes.select("set_key", "sketch"), "set_key"),
-                          lambda rows: _similar(rows, least), "a binary, b binary")
-    rest = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    cells = in_cells(members.join(open_lists, "list").select("list", "value", "set_key", "component", "members"), "list", "set_key").drop("list")
+    kinds = "value binary, set_key binary, component binary, part int, cross boolean, cell long"
+    likely = saved(compare_cells(cells.join(classes.select("set_key", "sketch"), "set_key").select(*[x.split()[0] for x in kinds.split(", ")], "sketch"),
+                                 lambda rows: _with_partners(rows, least), kinds))
+    rest = compare_cells(likely.join(sets_of(likely.select("set_key")), "set_key"),
+                         lambda rows: _linked(rows, percent), "a binary, b binary")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
 
     grouped = classes.select("set_key", "id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(

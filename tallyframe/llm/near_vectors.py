@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.cells import compare_cells, in_cells, to_compare
+from tallyframe.llm.cells import compare_cells, in_cells, ties, to_compare
 from tallyframe.llm.components import components, saved
 
 #: Vectors that the rotation is learnt from, at most. All vectors are indexed.
@@ -85,13 +85,7 @@ def _links(rows: pa.Table, least: float) -> pa.RecordBatch:
         vectors = _unit(rows["vector"].to_pylist())
         wanted &= vectors @ vectors.T >= least
     linked = wanted | wanted.T
-    group = np.arange(len(keys))
-    while True:
-        lowest = np.minimum(group, np.where(linked, group[None, :], len(keys)).min(1))
-        lowest = np.minimum(lowest, lowest[lowest])
-        if (lowest == group).all():
-            break
-        group = lowest
+    group = ties(linked)
     some = linked.any(1)
     return pa.RecordBatch.from_arrays(
         [pa.array(list(keys[some]), pa.string()), pa.array((linked @ copies)[some], pa.int64()),
