@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -55,11 +56,9 @@ class Encoder:
         self._known: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        if len(self._known) + len(pieces) > REMEMBERED:
-            self._known.clear()
         for start in range(0, len(pieces), 10_000):
             some = pieces[start : start + 10_000]
             ids = self._plain(" ".join(some))
@@ -69,25 +68,41 @@ class Encoder:
                 self._known[piece] = ids[begin:end]
                 begin = end
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``."""
+    def _pieces(self, text: str) -> list[str] | None:
+        """The pieces to look up, or None where the tokenizer itself is needed."""
         if not self.separable or any(token in text for token in self.special):
-            return self._plain(text)
+            return None
         if not text.isascii():
             try:
                 text.encode("latin-1")
             except UnicodeEncodeError:
-                return self._plain(text)
-        pieces = _PIECES.findall(text.lower())
-        try:
-            return b"".join(map(self._known.__getitem__, pieces))
-        except KeyError:
-            distinct = set(pieces)
-            new = list(distinct.difference(self._known))
-            if len(self._known) + len(new) > REMEMBERED:
-                new = list(distinct)
-            self._learn(new)
-            return b"".join(map(self._known.__getitem__, pieces))
+                return None
+        return _PIECES.findall(text.lower())
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; new pieces of neighbouring texts are learnt together."""
+        held: list[tuple[str, list[str] | None]] = []
+        size = 0
+        for text in texts:
+            held.append((text, self._pieces(text)))
+            size += len(text)
+            if size > 500_000:
+                yield from self._looked_up(held)
+                held, size = [], 0
+        yield from self._looked_up(held)
+
+    def _looked_up(self, held: list[tuple[str, list[str] | None]]) -> Iterator[bytes]:
+        new = set().union(*(pieces for _, pieces in held if pieces)).difference(self._known)
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known.clear()
+            new = set().union(*(pieces for _, pieces in held if pieces))
+        self._learn(list(new))
+        for text, pieces in held:
+            yield self._plain(text) if pieces is None else b"".join(map(self._known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``, special tokens included."""

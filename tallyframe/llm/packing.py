@@ -62,8 +62,8 @@ def _pieces(batches: Iterable[pa.RecordBatch], definition: str, end: int, size:
         for start in range(0, len(batch), 500):
             some = batch.slice(start, 500)
             rows = []
-            for i, text in enumerate(some["text"]):
-                ids = words.encode(text.as_py() or "") + stop
+            for i, ids in enumerate(words.encode_all(text.as_py() or "" for text in some["text"])):
+                ids += stop
                 for piece, begin in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[begin : begin + 4 * size]
                     length = len(part) // 4

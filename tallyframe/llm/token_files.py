@@ -82,9 +82,9 @@ def _pages(batches: Iterable[pa.RecordBatch], definition: str, end: int) -> Iter
             ["part", "start", "ids", "lengths", *[name for name, _ in BLOCKS]])
 
     for batch in batches:
-        for name, text in zip(batch["id"], batch["text"]):
+        for name, ids in zip(batch["id"], words.encode_all(text.as_py() or "" for text in batch["text"])):
             names.append(name.as_py())
-            held.append(words.encode(text.as_py() or "") + stop)
+            held.append(ids + stop)
             size += len(held[-1]) // 4
             if size >= PAGE:
                 yield page()
