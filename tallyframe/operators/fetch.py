@@ -9,7 +9,7 @@ safe to repeat, because a lost task is run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,40 +18,43 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyframe.operators.indexing import batch_numbers
 
 
-def fetch_by_key(keys: DataFrame, key: str, fetcher: Callable[[str], pd.DataFrame | None],
+def fetch_by_key(keys: DataFrame, key: str | Sequence[str],
+                 fetcher: Callable[..., pd.DataFrame | None],
                  schema: StructType, batch_size: int = 25,
-                 batch: str = "batch") -> DataFrame:
-    """Rows returned by ``fetcher(key_value)`` for every distinct key.
+                 batch: str = "batch", tasks: int | None = None) -> DataFrame:
+    """Rows returned by ``fetcher`` for every distinct key.
+
+    ``key`` names one column or several (such as year and month); the fetcher
+    takes one argument for each.  Keys with a null are left out.
 
     ``schema`` describes the fetched columns; the result adds ``batch`` and
     ``error`` (null on success).  A key for which the fetcher returns nothing
     has no row.
     """
-    distinct = keys.select(key).where(keys[key].isNotNull()).distinct()
-    batched = batch_numbers(distinct, [key], batch_size, batch)
-    fields = [f for f in schema.fields if f.name not in (key, batch, "error")]
-    out_schema = StructType([StructField(key, StringType()), StructField(batch, batched.schema[batch].dataType)]
+    names_of_key = [key] if isinstance(key, str) else list(key)
+    distinct = keys.select(*names_of_key).dropna().distinct()
+    batched = batch_numbers(distinct, names_of_key, batch_size, batch)
+    fields = [f for f in schema.fields if f.name not in (*names_of_key, batch, "error")]
+    out_schema = StructType([batched.schema[k] for k in names_of_key] + [batched.schema[batch]]
                             + fields + [StructField("error", StringType())])
     names = [f.name for f in out_schema.fields]
 
     def run_batch(pdf: pd.DataFrame) -> pd.DataFrame:
         frames = []
-        for value, number in zip(pdf[key], pdf[batch]):
+        for *values, number in zip(*(pdf[k].tolist() for k in names_of_key), pdf[batch]):
+            known = dict(zip(names_of_key, values)) | {batch: number}
             try:
-                got = fetcher(value)
+                got = fetcher(*values)
             except Exception as exc:
-                frames.append(pd.DataFrame([{key: value, batch: number,
-                                             "error": f"{type(exc).__name__}: {exc}"}]))
+                frames.append(pd.DataFrame([known | {"error": f"{type(exc).__name__}: {exc}"}]))
                 continue
             if got is None or len(got) == 0:
                 continue
-            got = got.copy()
-            got[key] = value
-            got[batch] = number
-            got["error"] = None
-            frames.append(got)
+            frames.append(got.assign(**known, error=None))
         if not frames:
             return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
         return pd.concat(frames, ignore_index=True).reindex(columns=names)
 
-    return batched.groupBy(batch).applyInPandas(run_batch, out_schema)
\ No newline at end of file
+    # An explicit number of tasks: adaptive execution would merge the few small keys into one.
+    tasks = tasks or 4 * keys.sparkSession.sparkContext.defaultParallelism
+    return batched.repartition(tasks, batch).groupBy(batch).applyInPandas(run_batch, out_schema)
\ No newline at end of file

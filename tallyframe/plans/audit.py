@@ -70,6 +70,14 @@ def change_pairs(images: DataFrame, columns: list[str] = IMAGE_COLUMNS) -> DataF
             .where(F.col("before").isNotNull() & F.col("after").isNotNull()))
 
 
+def could_fire(rules: AuditRules = DEFAULT_RULES) -> Column:
+    """Whether an image alone leaves either rule possible; both need a finished order before."""
+    regular = (code_in("order_type_code", rules.amount_types)
+               & F.col("total_charges").isNotNull() & (F.col("total_charges") != 0))
+    return F.coalesce(F.when(F.col("image") == "deleted", code_in("stage", rules.finished_stages))
+                      .otherwise(code_in("stage", rules.regressed_stages) | regular), F.lit(False))
+
+
 def stage_rule(rules: AuditRules = DEFAULT_RULES) -> Column:
     """A finished order (completed or invoice) moved back to shippaper."""
     return F.coalesce(code_in("before.stage", rules.finished_stages)
@@ -133,16 +141,34 @@ def audit_view(audit: DataFrame) -> DataFrame:
     return audit.select(*AUDIT_VIEW)
 
 
+def alerts_of(audit: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The alerts of written audit rows, which hold one row per image and rule."""
+    regressed = audit.where((F.col("rule") == "stage") & (F.col("image") == "after"))
+    return regressed.select(
+        *PAIR_KEY, F.lit(rules.alert_subject).alias("subject"),
+        F.concat(F.lit(rules.alert_prefix), fixed_decimal("order_number", 2)).alias("message"))
+
+
+def write_audit(pairs: DataFrame, audit_dir: str, alerts_dir: str,
+                rules: AuditRules = DEFAULT_RULES) -> None:
+    """Write the audit rows of ``pairs``, then the alerts that follow from them, each once."""
+    write_once(audit_rows(pairs, rules), audit_dir)
+    write_once(alerts_of(pairs.sparkSession.read.parquet(audit_dir), rules), alerts_dir)
+
+
 def run_order_audit(images: DataFrame, audit_dir: str, alerts_dir: str, batch: str,
-                    rules: AuditRules = DEFAULT_RULES) -> None:
-    """Append the audit rows (all 73 order columns) and alerts of ``images``.
+                    rules: AuditRules = DEFAULT_RULES,
+                    columns: list[str] = IMAGE_COLUMNS) -> None:
+    """Append the audit rows and alerts of ``images``.
 
+    ``columns`` are the order columns to keep (all 73 by default); leave out card
+    fields to keep them from the audit table.  The columns the rules need stay.
     Each output goes under ``batch=<batch>``; a batch already written is not
     written again, so rerunning a batch after a failure does not repeat rows.
     """
-    pairs = change_pairs(images)
-    write_once(audit_rows(pairs, rules), f"{audit_dir}/batch={batch}")
-    write_once(alerts(pairs, rules), f"{alerts_dir}/batch={batch}")
+    kept = [c for c in IMAGE_COLUMNS if c in columns or c in RULE_COLUMNS]
+    write_audit(change_pairs(images.where(could_fire(rules)), kept), f"{audit_dir}/batch={batch}",
+                f"{alerts_dir}/batch={batch}", rules)
 
 
 # ---------------------------------------------------------------------------
@@ -154,6 +180,15 @@ def _pairs(spark: SparkSession, base: str, columns: list[str] = RULE_COLUMNS) ->
     return change_pairs(images, columns)
 
 
+def _suspects(spark: SparkSession, base: str, rules: AuditRules) -> DataFrame:
+    """Pairs of the images that leave a rule possible; the others are never shuffled.
+
+    Where different rows claim one image, those that rule both rules out don't count.
+    """
+    images = read_table(spark, base, "order_images", PAIR_KEY + ["image"] + RULE_COLUMNS)
+    return change_pairs(images.where(could_fire(rules)), RULE_COLUMNS)
+
+
 def order_change_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Before and after stage, type and total of every paired order update."""
     return _pairs(spark, base).select(
@@ -168,7 +203,7 @@ def order_change_pairs(spark: SparkSession, base: str) -> DataFrame:
 def stage_regressions(spark: SparkSession, base: str,
                       rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Paired updates that moved a finished order back to shippaper."""
-    return _pairs(spark, base).where(stage_rule(rules)).select(
+    return _suspects(spark, base, rules).where(stage_rule(rules)).select(
         *PAIR_KEY, F.col("after.commit_ts").alias("commit_ts"),
         F.col("before.stage").alias("before_stage"), F.col("after.stage").alias("after_stage"))
 
@@ -176,7 +211,7 @@ def stage_regressions(spark: SparkSession, base: str,
 def late_amount_changes(spark: SparkSession, base: str,
                         rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Paired updates that changed a finished order's total by more than the tolerance."""
-    return _pairs(spark, base).where(amount_rule(rules)).select(
+    return _suspects(spark, base, rules).where(amount_rule(rules)).select(
         *PAIR_KEY, F.col("before.stage").alias("before_stage"),
         F.col("before.total_charges").alias("before_total"),
         F.col("after.total_charges").alias("after_total"),
@@ -185,19 +220,19 @@ def late_amount_changes(spark: SparkSession, base: str,
 
 def order_audit(spark: SparkSession, base: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Both images of every update for each rule it fires."""
-    return audit_view(audit_rows(_pairs(spark, base), rules))
+    return audit_view(audit_rows(_suspects(spark, base, rules), rules))
 
 
 def order_alerts(spark: SparkSession, base: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """One alert per stage regression."""
-    return alerts(_pairs(spark, base), rules)
+    return alerts(_suspects(spark, base, rules), rules)
 
 
 def audit_hits_by_day(spark: SparkSession, base: str,
                       rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Per commit day and rule, how many order updates fired it: the trend an
     operations team watches."""
-    pairs = _pairs(spark, base)
+    pairs = _suspects(spark, base, rules)
     hits = pairs.select(F.to_date("after.commit_ts").alias("day"),
                         F.explode(fired_rules(rules)).alias("rule"))
     return hits.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("updates"))

@@ -13,6 +13,7 @@ read only for the files that land.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tallyframe.functions.dates import (as_timestamp, cutoff, filename_date,
 from tallyframe.functions.dates import month_spine as month_sequence
 from tallyframe.functions.text import stem
 from tallyframe.sources.files import with_content
-from tallyframe.sources.sinks import write_once
+from tallyframe.sources.sinks import path_exists, write_once
 from tallyframe.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-03-15"
@@ -107,25 +108,27 @@ def name_fields(file_name: str = "file_name", pattern: str = NAME_PATTERN) -> li
 def ledger_events(classified: DataFrame, run_id: str = DEFAULT_RUN_ID,
                   run_ts=None, process: str = PROCESS, phase: str = PHASE) -> DataFrame:
     """Ledger rows for one run: STARTED and SUCCESS per landed file, ERROR per
-    file whose name could not be read.  ``job_id`` hashes run and path."""
+    file without a date in its name or whose bytes could not be read.
+    ``job_id`` hashes run and path."""
     clock = as_timestamp(run_ts) if run_ts is not None else F.current_timestamp()
     started = F.struct(F.lit("INFO").alias("level"), F.lit("STARTED").alias("status"),
                        F.lit(None).cast("string").alias("message"), F.lit(0).alias("step"))
     success = F.struct(F.lit("INFO").alias("level"), F.lit("SUCCESS").alias("status"),
                        F.lit(None).cast("string").alias("message"), F.lit(1).alias("step"))
+    reason = F.when(F.col("outcome") == "unreadable", "cannot read file ").otherwise(
+        "no valid yyyyMMdd date in file name ")
     failed = F.struct(F.lit("ERROR").alias("level"), F.lit("ERROR").alias("status"),
-                      F.concat(F.lit("no valid yyyyMMdd date in file name "),
-                               F.col("file_name")).alias("message"), F.lit(0).alias("step"))
+                      F.concat(reason, F.col("file_name")).alias("message"), F.lit(0).alias("step"))
     events = F.when(F.col("outcome") == "landed", F.array(started, success)).otherwise(F.array(failed))
     dataset = F.regexp_extract(F.col("file_name"), NAME_PATTERN, 2)
-    return (classified.where(F.col("outcome").isin("landed", "error"))
+    return (classified.where(F.col("outcome").isin("landed", "error", "unreadable"))
             .select("path", "file_name", "file_date", F.explode(events).alias("e"))
             .select(F.lit(run_id).alias("run_id"),
                     F.xxhash64(F.lit(run_id), F.col("path")).alias("job_id"),
                     F.lit(process).alias("process"),
                     F.nullif(dataset, F.lit("")).alias("dataset_id"),
                     "file_name",
-                    F.when(F.col("e.status") != "ERROR", F.col("file_date")).alias("source_file_date"),
+                    F.col("file_date").alias("source_file_date"),
                     F.col("e.level").alias("level"), F.lit(phase).alias("phase"),
                     F.col("e.status").alias("status"), F.col("e.message").alias("message"),
                     (clock + F.make_interval(secs=F.col("e.step"))).cast("timestamp").alias("event_ts")))
@@ -317,26 +320,47 @@ def ingest_new_files(staged: DataFrame, ledger: DataFrame, as_of=DEFAULT_AS_OF,
     return landing_rows(classified), ledger_events(classified, run_id, run_ts), classified
 
 
+LANDED_COLUMNS = ["path", "file_name", "stem", "source_file_date", "year", "month", "length",
+                  "content"]
+LANDED_SCHEMA = ("path string, file_name string, stem string, source_file_date date, "
+                 "length bigint, content binary, year string, month string, run_id string")
+
+
+def land(classified: DataFrame, landing_dir: str, run_id: str) -> DataFrame:
+    """Write the files to land and return ``classified`` with what became of them.
+
+    Only this run's partitions (year, month, run id) are written.  Afterwards the
+    outcome of a file that did not arrive is ``unreadable``.
+    """
+    (landing_rows(classified).withColumn("run_id", F.lit(run_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month", "run_id").parquet(landing_dir))
+    arrived = (classified.sparkSession.read.schema(LANDED_SCHEMA).parquet(landing_dir)
+               .where(F.col("run_id") == run_id).select("path", F.lit(True).alias("_arrived")).distinct())
+    lost = (F.col("outcome") == "landed") & F.col("_arrived").isNull()
+    return (classified.drop("content").join(arrived, "path", "left")
+            .withColumn("outcome", F.when(lost, "unreadable").otherwise(F.col("outcome"))).drop("_arrived"))
+
+
 def run_ingest(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landing_dir: str,
                ledger_dir: str, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS,
-               run_id: str = DEFAULT_RUN_ID, run_ts=None) -> dict:
+               run_id: str | None = None, run_ts=None) -> dict:
     """Land new files, then append their ledger events; returns the summary.
 
-    Landing replaces only this run's partition values (dynamic partition
-    overwrite keyed by year, month and run id), so earlier partitions are
-    never overwritten and a repeated run rewrites the same files.  The ledger
-    events are written last, under the run id: a run that stops before them
-    is retried in full, and a finished run's events are not written twice.
-    Source files are left in place.
+    Each call is a run of its own unless ``run_id`` names one: a run that
+    stopped before its ledger events is retried in full under its id, and a
+    finished id is refused with ``ValueError``.  Earlier runs' files are never
+    touched.  A file that cannot be read gets an error event and the others
+    land.  Source files are left in place.
     """
-    landed, events, _ = ingest_new_files(staged, ledger, as_of, days, run_id, run_ts)
-    (landed.withColumn("run_id", F.lit(run_id))
-     .repartition("year", "month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "run_id").parquet(landing_dir))
-    write_once(events, f"{ledger_dir}/run_id={run_id}")
-    summary = (events.agg(F.count_distinct(F.when(F.col("status") == "SUCCESS", F.col("file_name"))).alias("landed"),
-                          F.count_distinct(F.when(F.col("status") == "ERROR", F.col("file_name"))).alias("failed"))
+    run_id = run_id or f"{PROCESS}-{uuid.uuid4()}"
+    if path_exists(spark, f"{ledger_dir}/run_id={run_id}/_SUCCESS"):
+        raise ValueError(f"run {run_id} is finished; its ledger events are in {ledger_dir}")
+    classified = classify_files(list_files(staged), done_stems(ledger, as_of, days), as_of, days)
+    write_once(ledger_events(land(classified, landing_dir, run_id), run_id, run_ts), f"{ledger_dir}/run_id={run_id}")
+    written = spark.read.parquet(f"{ledger_dir}/run_id={run_id}")
+    summary = (written.agg(F.count_distinct(F.when(F.col("status") == "SUCCESS", F.col("job_id"))).alias("landed"),
+                           F.count_distinct(F.when(F.col("status") == "ERROR", F.col("job_id"))).alias("failed"))
                .first())
     return {"landed": summary["landed"], "failed": summary["failed"],
             "nothing_to_do": summary["landed"] == 0}

@@ -59,7 +59,8 @@ def missing_to_null(c: Column) -> Column:
 def whole_number(c: Column, kind: str) -> Column:
     """The text as ``kind`` when it is a whole number, else null."""
     number = c.try_cast("decimal(38,10)")
-    whole = number == F.floor(number)
+    # the cast rounds, so a fraction beyond its ten places is looked for in the text
+    whole = (number == F.floor(number)) & ~c.rlike(r"^[^.eE]*[.][0-9]{10}[0-9]*[1-9]")
     return F.when(whole, number.try_cast(kind))
 
 

@@ -45,11 +45,14 @@ def read_object(path: str) -> bytes:
         return stream.read()
 
 
-def with_content(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """Add the bytes of each row's file, read by the task that holds the row.
+def with_content(files: DataFrame, path: str = "path", content: str = "content",
+                 tasks: int | None = None) -> DataFrame:
+    """Add the bytes of each row's file; a file that cannot be read gives no row.
 
     Used after filtering a listing, so only the selected files are read and
-    no bytes pass through a shuffle before that point.
+    no bytes pass through a shuffle before that point.  The paths are spread
+    over ``tasks`` tasks (four per core by default), which adaptive execution
+    would otherwise merge because paths are small, and files pass one by one.
     """
     if content in files.columns:
         return files
@@ -57,9 +60,15 @@ def with_content(files: DataFrame, path: str = "path", content: str = "content")
 
     def read(batches):
         for pdf in batches:
-            yield pdf.assign(**{content: [read_object(p) for p in pdf[path]]})
-
-    return files.mapInPandas(read, schema)
+            for i, location in enumerate(pdf[path]):
+                try:
+                    data = read_object(location)
+                except (OSError, ValueError):
+                    continue
+                yield pdf.iloc[i:i + 1].assign(**{content: [data]})
+
+    tasks = tasks or 4 * files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(tasks, path).mapInPandas(read, schema)
 
 
 def object_events(events: DataFrame) -> DataFrame:

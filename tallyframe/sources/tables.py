@@ -2,7 +2,7 @@
 
 Reading with a declared schema keeps every job independent of what a file
 writer happened to infer, and lets Spark prune columns at the Parquet scan.
-Timestamps carry no zone in the sources and are read as ``timestamp``.
+Timestamps carry no zone in the sources and keep their wall-clock time.
 """
 
 from __future__ import annotations
@@ -122,12 +122,14 @@ def read_table(spark: SparkSession, base: str, name: str,
     """Read table ``name`` from the folder ``base`` with its declared schema.
 
     ``columns`` projects right after the scan so that only those columns are
-    read from Parquet.
+    read from Parquet.  Stored times are wall-clock times: a stored 23:30 is 23:30
+    in whatever time zone the session has.
     """
-    df = spark.read.schema(schema_ddl(name)).parquet(table_path(base, name))
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+    stored = [(c, "timestamp_ntz" if kind == "timestamp" else kind) for c, kind in FIELDS[name]]
+    df = spark.read.schema(ddl(stored)).parquet(table_path(base, name))
+    wanted = list(columns) if columns is not None else columns_of(name)
+    times = {c for c, kind in stored if kind == "timestamp_ntz"}
+    return df.select(*[df[c].cast("timestamp").alias(c) if c in times else c for c in wanted])
 
 
 class Tables:

@@ -21,6 +21,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -153,6 +154,10 @@ def sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]
             yield counter, cells
 
 
+# Broken compressed data, encrypted parts, unknown compression, oversized archives.
+DAMAGED = (zlib.error, RuntimeError, NotImplementedError, zipfile.LargeZipFile)
+
+
 def decode_workbook(content: bytes, sheet: str):
     """``(status, headers, rows)`` for one workbook.
 
@@ -163,7 +168,7 @@ def decode_workbook(content: bytes, sheet: str):
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         part = _sheet_part(z, sheet)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError):
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError, *DAMAGED):
         return NOT_A_WORKBOOK, None, []
     if part is None or part not in z.namelist():
         return MISSING_SHEET, None, []
@@ -181,13 +186,11 @@ def decode_workbook(content: bytes, sheet: str):
         out = []
         for number, cells in rows:
             keys = [names[c] for c in sorted(cells) if c in names]
-            if not keys:
-                continue
             values = [cells[c] for c in sorted(cells) if c in names]
             out.append((number - header_row - 1, keys, values))
         return OK, headers, out
     except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError,
-            EOFError, zipfile.LargeZipFile):
+            EOFError, *DAMAGED):
         return NOT_A_WORKBOOK, None, []
 
 
@@ -201,25 +204,31 @@ def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
     """
     source = "content" if "content" in files.columns else "path"
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["object_key", "bucket", "status", "headers",
+                                           "row_number", "keys", "vals"])
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for key, bucket, value in zip(pdf["object_key"], pdf["bucket"], pdf[source]):
+                out = []
                 if source == "content":
                     content = bytes(value)
                 else:
                     try:
                         content = read_object(value)
                     except (OSError, ValueError):
-                        out.append((key, bucket, MISSING_OBJECT, None, None, None, None))
+                        yield frame([(key, bucket, MISSING_OBJECT, None, None, None, None)])
                         continue
                 status, headers, rows = decode_workbook(content, sheet)
                 out.append((key, bucket, status, headers, None, None, None))
                 out.extend((key, bucket, None, headers, n, k, v) for n, k, v in rows)
-            yield pd.DataFrame(out, columns=["object_key", "bucket", "status", "headers",
-                                             "row_number", "keys", "vals"])
+                yield frame(out)
 
-    return files.select("object_key", "bucket", source).mapInPandas(decode, DECODED_SCHEMA)
+    wanted = files.select("object_key", "bucket", source)
+    if source == "path":  # paths are small; adaptive execution would put them all in one task
+        wanted = wanted.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, "path")
+    return wanted.mapInPandas(decode, DECODED_SCHEMA)
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:

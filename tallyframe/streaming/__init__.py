@@ -1,12 +1,13 @@
 """Structured Streaming forms of the event-driven jobs.
 
 Each stream reuses the batch transformation of its job, keeps progress in a
-checkpoint, and writes every micro-batch under its batch id; a batch
-replayed after a failure finds its finished output and does not repeat it.
+checkpoint, and writes every micro-batch under the query's and its own id;
+a batch replayed after a failure finds its finished output and does not repeat it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -31,3 +32,9 @@ def start_query(spark: SparkSession, start: Callable[[], StreamingQuery],
         return start()
     finally:
         spark.conf.set(key, previous)
+
+
+def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no query with another checkpoint shares."""
+    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+    return f"{query}-{batch_id}"

@@ -1,103 +1,64 @@
 """Audit order updates continuously as their images arrive.
 
-Images of one update can arrive in different micro-batches (one of them
-captured days later), so pairing keeps per-key state: the first before and
-the first after image of ``(stmt_id, order_number)``.  When both are present
-the pair is emitted once and the key remembers that it is done, so a
-redelivered copy adds nothing.  State is evicted once the ``captured_at``
-watermark passes a retention period after the key's latest image, which
-bounds it for images that never pair (inserts and deletes).
-
-The rules and audit rows are the batch job's, applied to the emitted pairs.
+Images of one update can arrive in different micro-batches, in either order and
+any time apart.  Images that could fire a rule are stored in a table partitioned
+by ranges of the statement number.  Each micro-batch pairs its images with the
+stored ones of the same updates and writes the pairs that it completes; a pair
+that was complete before, and so is written, is left out.  Nothing is forgotten,
+and a redelivered image adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyframe.streaming import start_query
-from tallyframe.plans.audit import DEFAULT_RULES, IMAGE_COLUMNS, PAIR_KEY, AuditRules, alerts, audit_rows
-from tallyframe.sources.sinks import write_once
+from tallyframe.plans.audit import (DEFAULT_RULES, IMAGE_COLUMNS, PAIR_KEY, AuditRules, change_pairs,
+                                    could_fire, write_audit)
 from tallyframe.sources.tables import FIELDS, ddl, schema_ddl
+from tallyframe.streaming import batch_key, start_query
 
-PAIR_STATE = "before string, after string, done boolean, last_seen_ms bigint"
-PAIR_OUTPUT = "stmt_id bigint, order_number decimal(18,2), before string, after string"
-IMAGE_DDL = ddl([f for f in FIELDS["order_images"] if f[0] in IMAGE_COLUMNS])
-# Image rows travel through the state as JSON; keep full timestamp precision.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def pair_images(retention_ms: int):
-    """The per-key state function of the pairing step."""
+#: Statements per partition of the stored images.
+RANGE = 1_000_000
+STORED = ddl([f for f in FIELDS["order_images"] if f[0] in {*PAIR_KEY, "image", *IMAGE_COLUMNS}]
+             + [("statements", "bigint"), ("part", "string")])
 
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        before, after, done, last_seen = state.get if state.exists else (None, None, False, 0)
-        for pdf in batches:
-            seen = pd.to_datetime(pdf["captured_at"]).max()
-            if pd.notna(seen):
-                last_seen = max(last_seen, int(seen.value // 1_000_000))
-            for image, row in zip(pdf["image"], pdf["row"]):
-                if image == "deleted" and before is None:
-                    before = row
-                elif image == "inserted" and after is None:
-                    after = row
-        if not done and before is not None and after is not None:
-            yield pd.DataFrame({"stmt_id": [key[0]], "order_number": [key[1]],
-                                "before": [before], "after": [after]})
-            done, before, after = True, None, None
-        state.update((before, after, done, last_seen))
-        # Evict a retention period of event time after the key was last seen.
-        state.setTimeoutTimestamp(max(last_seen, state.getCurrentWatermarkMs()) + retention_ms)
 
-    return step
-
-
-def streaming_pairs(images: DataFrame, watermark: str = "7 days",
-                    retention_ms: int = 60 * 24 * 3600 * 1000) -> DataFrame:
-    """Pairs of a stream of image rows, each emitted once."""
-    rows = (images.withWatermark("captured_at", watermark)
-            .select(*PAIR_KEY, "image", "captured_at",
-                    F.to_json(F.struct(*IMAGE_COLUMNS), JSON_OPTIONS).alias("row")))
-    paired = rows.groupBy(*PAIR_KEY).applyInPandasWithState(
-        pair_images(retention_ms), PAIR_OUTPUT, PAIR_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return paired.select(*PAIR_KEY,
-                         F.from_json("before", IMAGE_DDL, JSON_OPTIONS).alias("before"),
-                         F.from_json("after", IMAGE_DDL, JSON_OPTIONS).alias("after"))
+def completed_pairs(images: DataFrame, part: str, columns: list[str] = IMAGE_COLUMNS) -> DataFrame:
+    """Pairs of the stored ``images`` that those of ``part`` complete."""
+    new = images.where(F.col("part") == part).select("statements", *PAIR_KEY).distinct()
+    related = images.join(new, ["statements", *PAIR_KEY], "left_semi")
+    earlier = (related.where(F.col("part") != part).groupBy(*PAIR_KEY)
+               .agg(F.count_distinct("image").alias("n")).where("n = 2"))
+    return change_pairs(related, columns).join(earlier, PAIR_KEY, "left_anti")
 
 
 def stream_audit(spark: SparkSession, source: str, dest: str, checkpoint: str,
                  rules: AuditRules = DEFAULT_RULES, files_per_batch: int = 1,
-                 available_now: bool = True, watermark: str = "7 days",
-                 state_partitions: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, columns: list[str] = IMAGE_COLUMNS) -> StreamingQuery:
     """Start the audit stream over the image files arriving in ``source``.
 
-    Audit rows (all order columns) go to ``dest/audit`` and alerts to
-    ``dest/alerts``, both under ``batch_id=<n>``.  With ``available_now`` the
-    query processes what has arrived and stops (a catch-up job).
-    ``state_partitions`` fixes the number of state partitions when the query
-    first starts (see ``start_query``).
+    Audit rows go to ``dest/audit`` and alerts to ``dest/alerts``, both under
+    ``batch_id=<query>-<n>``; the images that could fire a rule are kept in
+    ``dest/images``.  ``columns`` are the order columns to keep, as in the batch job.
+    A query with a new checkpoint on an old ``dest`` writes only pairs that are not
+    there.  With ``available_now`` the query processes what has arrived and stops.
     """
+    stored = f"{dest}/images"
     images = (spark.readStream.schema(schema_ddl("order_images"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    pairs = streaming_pairs(images, watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_once(audit_rows(batch, rules), f"{dest}/audit/batch_id={batch_id}")
-        write_once(alerts(batch, rules), f"{dest}/alerts/batch_id={batch_id}")
-        batch.unpersist()
-
-    writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        part = batch_key(spark, checkpoint, batch_id)
+        (batch.where(could_fire(rules)).drop("captured_at")
+         .withColumns({"statements": F.floor(F.col("stmt_id") / RANGE), "part": F.lit(part)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("statements", "part").parquet(stored))
+        write_audit(completed_pairs(spark.read.schema(STORED).parquet(stored), part, columns),
+                    f"{dest}/audit/batch_id={part}", f"{dest}/alerts/batch_id={part}", rules)
+
+    writer = images.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
-    return start_query(spark, writer.start, state_partitions)
+    return start_query(spark, writer.start)

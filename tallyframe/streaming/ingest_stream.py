@@ -12,12 +12,12 @@ same starting ledger and neither repeats nor skips a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.streaming import start_query
-from tallyframe.plans.ingest import (DEFAULT_AS_OF, DEFAULT_RUN_ID, LOOKBACK_DAYS, classify_files,
-                                     done_stems, landing_rows, ledger_events, list_files)
+from tallyframe.streaming import batch_key, start_query
+from tallyframe.plans.ingest import (DEFAULT_AS_OF, DEFAULT_RUN_ID, LANDED_COLUMNS, LANDED_SCHEMA,
+                                     LOOKBACK_DAYS, classify_files, done_stems, land, ledger_events,
+                                     list_files)
 from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import schema_ddl
 
@@ -29,8 +29,8 @@ def stream_ingest(spark: SparkSession, source: str, ledger: DataFrame, dest: str
                   state_partitions: int | None = None) -> StreamingQuery:
     """Start the ingestion stream over staged-file rows arriving in ``source``.
 
-    Landed files go to ``dest/landed`` partitioned by year, month and batch;
-    ledger events to ``dest/ledger/batch_id=<n>``.
+    Landed files go to ``dest/landed`` partitioned by year, month and
+    micro-batch; ledger events to ``dest/ledger/batch_id=<query>-<n>``.
     ``state_partitions`` fixes the number of state partitions when the query
     first starts (see ``start_query``).
     """
@@ -40,12 +40,10 @@ def stream_ingest(spark: SparkSession, source: str, ledger: DataFrame, dest: str
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_files(list_files(batch), done, as_of, days).persist()
-        (landing_rows(classified).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month", "batch_id").parquet(f"{dest}/landed"))
-        write_once(ledger_events(classified, run_id, clock), f"{dest}/ledger/batch_id={batch_id}")
-        classified.unpersist()
+        part = batch_key(spark, checkpoint, batch_id)
+        classified = classify_files(list_files(batch), done, as_of, days)
+        write_once(ledger_events(land(classified, f"{dest}/landed", part), run_id, clock),
+                   f"{dest}/ledger/batch_id={part}")
 
     writer = staged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -53,14 +51,6 @@ def stream_ingest(spark: SparkSession, source: str, ledger: DataFrame, dest: str
     return start_query(spark, writer.start, state_partitions)
 
 
-LANDED_COLUMNS = ["path", "file_name", "stem", "source_file_date", "year", "month", "length",
-                  "content"]
-
-
-LANDED_SCHEMA = ("path string, file_name string, stem string, source_file_date date, "
-                 "length bigint, content binary, year string, month string, batch_id bigint")
-
-
 def read_landed(spark: SparkSession, dest: str) -> DataFrame:
     """The landing table, partition values read as the text they were written as."""
     return spark.read.schema(LANDED_SCHEMA).parquet(f"{dest}/landed").select(*LANDED_COLUMNS)

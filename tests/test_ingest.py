@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans.ingest import classify_files, done_stems, list_files, run_ingest
@@ -72,9 +73,11 @@ def test_run_lands_then_rerun_lands_nothing(spark):
 
 def test_rerun_of_the_same_run_does_not_repeat(spark):
     work = tempfile.mkdtemp(prefix="ingest-rerun-")
-    for _ in range(2):
-        run_ingest(spark, staged(spark), ledger(spark), f"{work}/landed", f"{work}/ledger",
-                   AS_OF, 60, "run-1", "2024-03-15 06:00:00")
+    args = (spark, staged(spark), ledger(spark), f"{work}/landed", f"{work}/ledger",
+            AS_OF, 60, "run-1", "2024-03-15 06:00:00")
+    run_ingest(*args)
+    with pytest.raises(ValueError, match="finished"):
+        run_ingest(*args)
     assert spark.read.parquet(f"{work}/landed").count() == 5
     assert spark.read.parquet(f"{work}/ledger").count() == 12
 

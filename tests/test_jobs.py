@@ -70,3 +70,67 @@ def test_landing_from_a_storage_listing_reads_only_landed_files(spark):
     assert summary["landed"] == 2
     landed = {r.file_name: bytes(r.content) for r in spark.read.parquet(f"{work}/landed").collect()}
     assert landed == {k: v for k, v in files.items() if "2024" in k}
+
+
+def test_runs_without_an_id_keep_each_others_files_and_events(spark):
+    import pytest
+
+    from tallyframe.plans.ingest import run_ingest
+    from tests.conftest import make_table
+
+    folder, work = tempfile.mkdtemp(prefix="staging-runs-"), tempfile.mkdtemp(prefix="runs-")
+    ledger = make_table(spark, "ingest_ledger", [])
+
+    def put(name):
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(name.encode())
+
+    put("M_d_20240301.txt")
+    assert run_ingest(spark, list_folder(spark, folder), ledger, f"{work}/landed", f"{work}/ledger")["landed"] == 1
+    put("M_d_20240302.txt")
+    grown = spark.read.parquet(f"{work}/ledger").select(*ledger.columns)
+    assert run_ingest(spark, list_folder(spark, folder), grown, f"{work}/landed", f"{work}/ledger", run_id="b")["landed"] == 1
+    landed = {r.file_name for r in spark.read.parquet(f"{work}/landed").collect()}
+    assert landed == {"M_d_20240301.txt", "M_d_20240302.txt"}
+    events = spark.read.parquet(f"{work}/ledger").where("status = 'SUCCESS'").collect()
+    assert sorted(r.file_name for r in events) == sorted(landed)
+    with pytest.raises(ValueError, match="finished"):
+        run_ingest(spark, list_folder(spark, folder), grown, f"{work}/landed", f"{work}/ledger", run_id="b")
+
+
+def test_an_unreadable_file_gets_an_error_event_and_the_rest_land(spark):
+    from tallyframe.plans.ingest import run_ingest
+    from tests.conftest import make_table
+
+    folder, work = tempfile.mkdtemp(prefix="staging-bad-"), tempfile.mkdtemp(prefix="bad-")
+    for day in range(1, 9):
+        with open(os.path.join(folder, f"M_d_2024030{day}.txt"), "wb") as handle:
+            handle.write(b"x")
+    listed = list_folder(spark, folder)
+    gone = listed.limit(1).selectExpr("concat(path, '.gone') path", "'M_e_20240301.txt' file_name", "length", "modified_at")
+    summary = run_ingest(spark, listed.union(gone), make_table(spark, "ingest_ledger", []), f"{work}/landed", f"{work}/ledger")
+    assert (summary["landed"], summary["failed"]) == (8, 1)
+    errors = spark.read.parquet(f"{work}/ledger").where("status = 'ERROR'").collect()
+    assert [r.message for r in errors] == ["cannot read file M_e_20240301.txt"]
+    written = [f for _, _, files in os.walk(f"{work}/landed") for f in files if f.endswith(".parquet")]
+    assert len(written) > 1  # several tasks share a month
+
+
+def test_fetching_by_year_and_month_uses_several_tasks(spark):
+    import pandas as pd
+
+    from tallyframe.operators.fetch import fetch_by_key
+
+    months = spark.range(48).selectExpr("cast(2020 + id div 12 as int) year", "cast(id % 12 + 1 as int) month")
+    schema = spark.createDataFrame([], "days int").schema
+
+    def days(year, month):
+        if (year, month) == (2021, 2):
+            raise OSError("made-up failure for the test")
+        return pd.DataFrame({"days": [pd.Period(year=year, month=month, freq="M").days_in_month]})
+
+    got = fetch_by_key(months, ["year", "month"], days, schema, batch_size=2)
+    assert got.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
+    rows = {(r.year, r.month): (r.days, r.error) for r in got.collect()}
+    assert len(rows) == 48 and rows[2020, 2] == (29, None)
+    assert rows[2021, 2] == (None, "OSError: made-up failure for the test")

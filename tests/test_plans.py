@@ -40,5 +40,5 @@ def test_file_bytes_are_read_only_for_landing(spark, sf001):
 
 def test_audit_views_read_only_rule_columns(spark, sf001):
     plan = plan_text(audit.order_audit(spark, sf001))
-    assert "ReadSchema: struct<stmt_id:bigint,image:string,commit_ts:timestamp,order_number" in plan
+    assert "ReadSchema: struct<stmt_id:bigint,image:string,commit_ts:timestamp_ntz,order_number" in plan
     assert "company_sort" not in plan.split("ReadSchema")[1].split("\n")[0]

@@ -23,13 +23,12 @@ def test_late_partner_pairs_once(spark):
         [image(1, 100, "deleted", "completed", day(1))],
         [image(2, 200, "deleted", "invoice", day(10)), image(2, 200, "inserted", "shippaper", day(10))],
         [image(3, 300, "deleted", "pending", day(20))],
-        [image(1, 100, "inserted", "shippaper", day(28))],
+        [image(1, 100, "inserted", "shippaper", dt.datetime(2024, 3, 18))],  # 77 days after its partner
         [image(1, 100, "inserted", "shippaper", day(28)), image(2, 200, "deleted", "invoice", day(10))],
     ]
     for rows in arrivals:
         make_table(spark, "order_images", rows).coalesce(1).write.mode("append").parquet(f"{work}/src")
-    stream_audit(spark, f"{work}/src", f"{work}/out", f"{work}/ckpt",
-                 state_partitions=2).awaitTermination()
+    stream_audit(spark, f"{work}/src", f"{work}/out", f"{work}/ckpt").awaitTermination()
     audit = spark.read.parquet(f"{work}/out/audit")
     got = sorted((r.stmt_id, r.rule, r.image) for r in audit.collect())
     assert got == [(1, "stage", "after"), (1, "stage", "before"),

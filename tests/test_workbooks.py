@@ -128,3 +128,33 @@ def test_objects_read_by_path_inside_the_task(spark):
         ("in/x/r.xlsx", 10), ("in/x/r.xlsx", 30), ("in/x/u.xlsx", 10), ("in/x/u.xlsx", 30)]
     assert {r.object_key: r.reason for r in conv.errors.collect()} == {
         "in/x/gone.xlsx": "missing_object"}
+
+
+def damaged(content: bytes) -> bytes:
+    """The workbook compressed, with bytes of its sheet overwritten (deliberately corrupted for the test)."""
+    import io
+    import zipfile
+
+    source, buffer = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        for name in source.namelist():
+            z.writestr(name, source.read(name))
+    data = bytearray(buffer.getvalue())
+    info = zipfile.ZipFile(io.BytesIO(bytes(data))).getinfo("xl/worksheets/sheet1.xml")
+    start = info.header_offset + 30 + len(info.filename)
+    data[start:start + info.compress_size] = b"\xff" * info.compress_size
+    return bytes(data)
+
+
+def test_a_damaged_workbook_stops_no_other(spark):
+    good = xlsx({"AutoPopulate": [HEADERS, [1, "A", "May", 2024, "2.99999999999999", 3, "4.0"]]})
+    contents = {"in/s/bad.xlsx": damaged(good), "in/s/good.xlsx": good}
+    found = Conversion(events_for(spark, contents), files_for(spark, contents))
+    assert [(r.object_key, r.reason) for r in found.errors.collect()] == [("in/s/bad.xlsx", "not_a_workbook")]
+    row = found.rows().first()
+    assert (row.ID, row.Count, row.Encounters, row.Appointments) == (1, None, 3, 4)
+
+
+def test_a_row_under_unnamed_columns_is_kept_without_cells():
+    status, _, rows = decode_workbook(xlsx({"S": [["ID"], [1], [None, "stray"]]}), "S")
+    assert status is None and rows == [(0, ["ID"], ["1"]), (1, [], [])]
