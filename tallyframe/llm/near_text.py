@@ -192,20 +192,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lists = listed.groupBy("list").agg(F.min("set_key").alias("first"), F.count("*").alias("members")).where("members > 1")
     listed = saved(listed.join(lists, "list"))
 
-    def sets_of(keys: DataFrame) -> DataFrame:
-        """(set_key, shingles) of the classes ``keys``, from one text of each."""
-        wanted = keys.distinct().join(classes.select("set_key", "text_key"), "set_key")
-        sets = (texts.select("text_key", "text").join(wanted.select("text_key"), "text_key", "left_semi")
-                .dropDuplicates(["text_key"])
-                .mapInArrow(lambda batches: _sets(batches, words), "text_key string, shingles binary"))
-        return wanted.join(sets, "text_key").select("set_key", "shingles")
+    # the full sets of texts that share a list with another, each from one text of its class
+    wanted = listed.select("set_key").distinct().join(classes.select("set_key", "text_key", "sketch"), "set_key")
+    sets = (texts.select("text_key", "text").join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+            .mapInArrow(lambda batches: _sets(batches, words), "text_key string, shingles binary"))
+    held = saved(wanted.join(sets, "text_key").select("set_key", "sketch", "shingles"))
 
     stars = listed.where("set_key <> first").select(F.col("first").alias("a"), F.col("set_key").alias("b")).distinct()
-    stars = _both_ends(stars, classes, "sketch").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
+    stars = _both_ends(stars, held, "sketch").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
         lambda batches: _estimated(batches, least), "a binary, b binary")
-    stars = saved(stars)
-    sets = sets_of(stars.select(F.col("a").alias("set_key")).union(stars.select("b")))
-    links = _both_ends(stars, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
+    links = _both_ends(stars, held, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
         lambda batches: _confirmed(batches, percent), "a binary, b binary")
     groups = saved(components(links))
 
@@ -215,9 +211,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                   .where("low <> high").select("list"))
     cells = in_cells(members.join(open_lists, "list").select("list", "value", "set_key", "component", "members"), "list", "set_key").drop("list")
     kinds = "value binary, set_key binary, component binary, part int, cross boolean, cell long"
-    likely = saved(compare_cells(cells.join(classes.select("set_key", "sketch"), "set_key").select(*[x.split()[0] for x in kinds.split(", ")], "sketch"),
+    likely = saved(compare_cells(cells.join(held.select("set_key", "sketch"), "set_key").select(*[x.split()[0] for x in kinds.split(", ")], "sketch"),
                                  lambda rows: _with_partners(rows, least), kinds))
-    rest = compare_cells(likely.join(sets_of(likely.select("set_key")), "set_key"),
+    rest = compare_cells(likely.join(held.select("set_key", "shingles"), "set_key"),
                          lambda rows: _linked(rows, percent), "a binary, b binary")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
 
