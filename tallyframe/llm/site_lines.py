@@ -34,7 +34,7 @@ def shared_lines(docs: DataFrame, text_column: str = "text", site_column: str =
     likely = estimated.where(F.col("sites") >= sites * (1 - NEAR) - 1)
     sure = likely.where(F.col("sites") > sites * (1 + NEAR) + 1)
     near = likely.where(F.col("sites") <= sites * (1 + NEAR) + 1).select("line")
-    counted = lines.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    counted = lines.distinct().join(near, "line", "left_semi").groupBy("line").agg(F.count("*").alias("sites"))
     return sure.unionByName(counted.where(F.col("sites") >= sites))
 
 
