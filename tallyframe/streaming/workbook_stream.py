@@ -5,7 +5,7 @@ Notifications are parsed without state, then de-duplicated on the object
 object already converted adds nothing.  The state holds one key per
 announced object, or, with ``dedupe_within``, only the objects announced
 within that delay.  Each micro-batch runs the batch conversion on its new
-objects and writes under its batch id.
+objects and writes under the query's and its own id.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.streaming import start_query
+from tallyframe.streaming import batch_key, start_query
 from tallyframe.functions.text import decode_key
 from tallyframe.plans.workbooks import RESULT_COLUMNS, SHEET, Conversion, write_conversion
 from tallyframe.sources.files import EVENT_SCHEMA
@@ -58,7 +58,7 @@ def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: s
     def write(batch: DataFrame, batch_id: int) -> None:
         announced = batch.persist()
         write_conversion(Conversion(None, files, sheet, announced=announced), dest,
-                         str(batch_id))
+                         batch_key(spark, checkpoint, batch_id))
         announced.unpersist()
 
     writer = (announced_objects(events, dedupe_within).writeStream.foreachBatch(write)
