@@ -40,7 +40,7 @@ def _signatures(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Re
             found = shingle_set(data, words)
             sizes.append(len(found))
             keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            sketches.append(found[:RETAINED].tobytes())
+            sketches.append(found[: LISTED + 1].tobytes())  # those that lead to lists; the rest comes with the full sets
         yield pa.RecordBatch.from_arrays(
             [batch["id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
              pa.array(sketches, pa.binary())], ["id", "text_key", "n_shingles", "set_key", "sketch"])
@@ -134,8 +134,8 @@ def _linked(rows: pa.Table, percent: int) -> pa.RecordBatch:
 def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [batch["text_key"], pa.array([shingle_set(x, words).tobytes() for x in text_bytes(batch["text"])], pa.binary())],
-            ["text_key", "shingles"])
+            [batch["set_key"], pa.array([shingle_set(x, words).tobytes() for x in text_bytes(batch["text"])], pa.binary())],
+            ["set_key", "shingles"])
 
 
 def _confirmed(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -189,16 +189,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("text_key").alias("text_key"), F.min("sketch").alias("sketch"), F.min("id").alias("id")))
 
     listed = classes.select("set_key", F.explode(_lists(F.col("sketch"))).alias("at")).select("set_key", "at.*")
-    lists = listed.groupBy("list").agg(F.min("set_key").alias("first"), F.count("*").alias("members")).where("members > 1")
-    listed = saved(listed.join(lists, "list"))
+    shared = listed.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
+    listed = saved(listed.join(shared, "list"))
+    lists = listed.groupBy("list").agg(F.min("set_key").alias("first"))
 
     # the full sets of texts that share a list with another, each from one text of its class
-    wanted = listed.select("set_key").distinct().join(classes.select("set_key", "text_key", "sketch"), "set_key")
-    sets = (texts.select("text_key", "text").join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
-            .mapInArrow(lambda batches: _sets(batches, words), "text_key string, shingles binary"))
-    held = saved(wanted.join(sets, "text_key").select("set_key", "sketch", "shingles"))
-
-    stars = listed.where("set_key <> first").select(F.col("first").alias("a"), F.col("set_key").alias("b")).distinct()
+    wanted = listed.select("set_key").distinct().join(classes.select("set_key", "text_key"), "set_key")
+    once = texts.select("text_key", "text").dropDuplicates(["text_key"])  # copies are combined before they are shuffled
+    held = saved(once.join(wanted, "text_key").select("set_key", "text").mapInArrow(
+        lambda batches: _sets(batches, words), "set_key binary, shingles binary")).withColumn(
+        "sketch", F.substring("shingles", 1, 8 * RETAINED))
+
+    stars = (listed.select("list", "set_key").join(lists, "list").where("set_key <> first")
+             .select(F.col("first").alias("a"), F.col("set_key").alias("b")).distinct())
     stars = _both_ends(stars, held, "sketch").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
         lambda batches: _estimated(batches, least), "a binary, b binary")
     links = _both_ends(stars, held, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
