@@ -35,7 +35,7 @@ from tallyframe.functions.dates import as_timestamp
 from tallyframe.functions.text import (address_block, all_nonblank, code, code_equal,
                                        or_blank, starts_with_any, zip_plus4)
 from tallyframe.operators.mutations import reset_status, set_status, split_rejects, update_from
-from tallyframe.sources.sinks import write_once, write_snapshot
+from tallyframe.sources.sinks import path_exists, write_once
 from tallyframe.sources.tables import Tables, columns_of
 
 FEED_KEY = ["clientid", "addressid"]
@@ -282,13 +282,12 @@ def apply_address_changes(feed: DataFrame, members: DataFrame, addresses: DataFr
                           materialise=None) -> AddressRun:
     """Every output of one run, derived from one accepted set.
 
-    ``materialise`` may turn the accepted set into a stored table (for
-    example ``DataFrame.checkpoint``) so the outputs do not recompute it.
+    ``materialise`` may turn the winning feed rows into a stored table (for
+    example ``DataFrame.checkpoint``) so that neither the accepted nor the
+    rejected ones are computed again for each output.
     """
-    accepted, rejected = accept_or_reject(eligible_winners(feed, members, addresses, flags, rules),
-                                          rules)
-    if materialise is not None:
-        accepted = materialise(accepted)
+    winners = eligible_winners(feed, members, addresses, flags, rules)
+    accepted, rejected = accept_or_reject(winners if materialise is None else materialise(winners), rules)
     changes = member_changes(members, accepted, addresses, products, rules)
     return AddressRun(
         accepted=accepted,
@@ -304,27 +303,29 @@ def apply_address_changes(feed: DataFrame, members: DataFrame, addresses: DataFr
 
 def run_address_update(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                        rules: AddressRules = DEFAULT_RULES) -> dict:
-    """Write one run's outputs below ``out_dir`` and return counts.
+    """Write one run's outputs below ``out_dir``; returns counts and the folder of its snapshots.
 
-    Snapshots (``members``, ``member_addresses``, ``ncoa_feed``) are written
-    whole as the next version under ``out_dir``, which must not hold them
-    yet; archive, log and rejects are added under the run timestamp.  The accepted set is checkpointed once (lineage cut in the
-    session's checkpoint folder) so every output sees the same keys.
+    The next ``members``, ``member_addresses`` and ``ncoa_feed`` are written
+    whole to a folder of the run.  Archive, log and rejects are tables that
+    grow by each run's rows.  A run is named by its ``run_ts``: one that stopped
+    halfway is completed by calling it again with the same tables, and a
+    finished one is refused with ``ValueError``.
     """
+    stamp = rules.run_ts.replace(" ", "T").replace(":", "")
+    snapshots, rejects = f"{out_dir}/snapshots/run={stamp}", f"{out_dir}/rejected_changes.parquet/run={stamp}"
+    if path_exists(spark, f"{rejects}/_SUCCESS"):
+        raise ValueError(f"run {stamp} is finished; its tables are in {snapshots}")
     run = apply_address_changes(tables["ncoa_feed"], tables["members"],
                                 tables["member_addresses"], tables["member_flags"],
                                 tables["products"], rules,
                                 materialise=lambda df: df.checkpoint(eager=True))
-    stamp = rules.run_ts.replace(" ", "T").replace(":", "")
-    write_snapshot(run.addresses, f"{out_dir}/member_addresses.parquet")
-    write_snapshot(run.members, f"{out_dir}/members.parquet")
-    write_snapshot(run.feed, f"{out_dir}/ncoa_feed.parquet")
+    write_once(run.addresses, f"{snapshots}/member_addresses.parquet")
+    write_once(run.members, f"{snapshots}/members.parquet")
+    write_once(run.feed, f"{snapshots}/ncoa_feed.parquet")
     write_once(run.archive, f"{out_dir}/nixie.parquet/run={stamp}")
-    write_once(run.address_log.unionByName(run.company_log),
-               f"{out_dir}/name_log.parquet/run={stamp}")
-    write_once(run.rejected, f"{out_dir}/rejected_changes.parquet/run={stamp}")
-    return {"accepted": run.accepted.count(), "rejected": spark.read.parquet(
-        f"{out_dir}/rejected_changes.parquet/run={stamp}").count()}
+    write_once(run.address_log.unionByName(run.company_log), f"{out_dir}/name_log.parquet/run={stamp}")
+    write_once(run.rejected, rejects)
+    return {"accepted": run.accepted.count(), "rejected": spark.read.parquet(rejects).count(), "snapshots": snapshots}
 
 
 # ---------------------------------------------------------------------------

@@ -23,10 +23,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import code_in, fixed_decimal
+from tallyframe.functions.text import code, code_in, fixed_decimal
 from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import ORDER_COLUMNS, read_table
 
@@ -253,6 +253,36 @@ def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
     return changed_columns(_pairs(spark, base, ORDER_COLUMNS))
 
 
+def stage_spans(images: DataFrame) -> DataFrame:
+    """How long each order stayed in each stage, one row per unbroken run of a stage.
+
+    A statement that only deletes an order ends its run.  Stages that differ in
+    case or trailing spaces are the same stage.  ``left_at`` and ``seconds`` are
+    null for the stage an order is still in.
+    """
+    row = F.struct("commit_ts", "stage")
+    new = F.min(F.when(F.col("image") == "inserted", row))
+    old = F.min(F.when(F.col("image") == "deleted", row))
+    in_order = Window.partitionBy("order_number").orderBy("commit_ts", "stmt_id")
+    state = F.struct("removed", code("stage"))
+    events = (images.groupBy(*PAIR_KEY).agg(new.alias("new"), old.alias("old"))
+              .select(*PAIR_KEY, "new.stage", F.coalesce("new.commit_ts", "old.commit_ts").alias("commit_ts"),
+                      F.col("new").isNull().alias("removed"))
+              .withColumn("starts", F.col("removed") | ~F.lag(state).over(in_order).eqNullSafe(state))
+              .withColumn("number", F.row_number().over(in_order))
+              .withColumn("events", F.count(F.lit(1)).over(Window.partitionBy("order_number"))))
+    following = F.coalesce(F.lead("number").over(in_order), F.col("events") + 1)
+    spans = (events.where("starts").withColumn("left_at", F.lead("commit_ts").over(in_order))
+             .withColumn("updates", following - F.col("number")).where("not removed"))
+    return spans.select("order_number", "stmt_id", "stage", F.col("commit_ts").alias("entered_at"), "left_at", "updates",
+                        F.timestamp_diff("SECOND", F.col("commit_ts"), F.col("left_at")).alias("seconds"))
+
+
+def order_stage_history(spark: SparkSession, base: str) -> DataFrame:
+    """How long each order stayed in each stage, from entering it until the next change."""
+    return stage_spans(read_table(spark, base, "order_images", [*PAIR_KEY, "image", "commit_ts", "stage"]))
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -328,3 +358,31 @@ SELECT CAST(floor((epoch_us(captured_at) - epoch_us(commit_ts)) / 86400000000) A
        count(*) AS images
 FROM (SELECT DISTINCT stmt_id, order_number, image, commit_ts, captured_at FROM order_images)
 GROUP BY 1"""
+
+ORDER_STAGE_HISTORY_SQL = """
+WITH events AS (
+  SELECT DISTINCT order_number, stmt_id, commit_ts, stage, false AS removed
+  FROM order_images WHERE image = 'inserted'
+  UNION ALL
+  SELECT DISTINCT order_number, stmt_id, commit_ts, NULL, true FROM order_images d
+  WHERE image = 'deleted' AND NOT EXISTS (
+    SELECT 1 FROM order_images i
+    WHERE i.image = 'inserted' AND i.stmt_id = d.stmt_id AND i.order_number = d.order_number)
+),
+marked AS (
+  SELECT *, lead(commit_ts) OVER w AS next_ts,
+         removed OR lag(removed) OVER w IS DISTINCT FROM false
+           OR lag(upper(rtrim(stage))) OVER w IS DISTINCT FROM upper(rtrim(stage)) AS starts
+  FROM events WINDOW w AS (PARTITION BY order_number ORDER BY commit_ts, stmt_id)
+),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY order_number ORDER BY commit_ts, stmt_id) AS span
+  FROM marked
+),
+spans AS (
+  SELECT order_number, first(stmt_id ORDER BY commit_ts, stmt_id) AS stmt_id,
+         first(stage ORDER BY commit_ts, stmt_id) AS stage, min(commit_ts) AS entered_at,
+         last(next_ts ORDER BY commit_ts, stmt_id) AS left_at, count(*) AS updates
+  FROM numbered WHERE NOT removed GROUP BY order_number, span
+)
+SELECT *, (epoch_us(left_at) - epoch_us(entered_at)) // 1000000 AS seconds FROM spans"""

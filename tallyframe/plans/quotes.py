@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import as_date
-from tallyframe.functions.text import normalise_symbol
+from tallyframe.functions.text import normalise_symbol, whole_number
 from tallyframe.operators.fetch import fetch_by_key
 from tallyframe.operators.indexing import batch_numbers
 from tallyframe.operators.skew import salted_join
@@ -162,6 +162,80 @@ def quote_fetch_batches(spark: SparkSession, base: str, size: int = BATCH_SIZE)
     return fetch_batches(_holdings(spark, base), size)
 
 
+def year_returns(holdings: DataFrame, quotes: DataFrame, salts: int = HOT_SYMBOL_SALTS) -> DataFrame:
+    """First and last adjusted close of every held symbol in each year, and the return between them.
+
+    Years cut short by the data are not scaled up."""
+    price = F.struct("quote_date", "adj_close")
+    yearly = (current(quotes).where((F.col("adj_close") > 0) & (F.col("adj_close") < float("inf")))
+              .groupBy("symbol", F.year("quote_date").alias("year"))
+              .agg(F.min(price).alias("first"), F.max(price).alias("last")))
+    held = held_symbols(holdings).select("portfolio_id", "symbol")
+    return salted_join(held, yearly, ["symbol"], ["portfolio_id"], salts).select(
+        "portfolio_id", "symbol", "year",
+        F.col("first.quote_date").alias("first_date"), F.col("last.quote_date").alias("last_date"),
+        F.col("first.adj_close").alias("first_close"), F.col("last.adj_close").alias("last_close"),
+        (F.col("last.adj_close") / F.col("first.adj_close") - 1).alias("year_return"))
+
+
+def portfolio_year_returns(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly price return of every symbol each portfolio holds."""
+    return year_returns(_holdings(spark, base), _quotes(spark, base))
+
+
+# Quote column: the field of a provider's reply that holds it.
+REPLY_FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "adj_close": "Adj Close",
+                "volume": "Volume", "dividends": "Dividends", "stock_splits": "Stock Splits"}
+
+
+def _is_good() -> Column:
+    """Whether a reply, with its ``lines``, is a table of quotes."""
+    names = F.split(F.element_at("lines", 1), ",")
+    return F.coalesce((F.col("status") == 200) & F.array_contains(names, "Date"), F.lit(False))
+
+
+def _with_lines(replies: DataFrame) -> DataFrame:
+    return replies.withColumn("lines", F.split("body", "\r?\n"))
+
+
+def stacked_replies(replies: DataFrame) -> DataFrame:
+    """One row per symbol and day of a provider's CSV replies, whichever fields each has.
+
+    Fields are found by name; missing ones and texts that are no numbers are null.
+    The last line counts when a reply repeats a day."""
+    days = (_with_lines(replies).where(_is_good())
+            .select("symbol", F.split(F.element_at("lines", 1), ",").alias("names"), F.posexplode("lines").alias("line_no", "line"))
+            .where("line_no > 0").withColumn("parts", F.split("line", ",")))
+
+    def field(name: str) -> Column:
+        return F.get("parts", (F.array_position("names", name) - 1).cast("int"))
+
+    def number(name: str) -> Column:
+        text = F.when(field(name).rlike(r"^\s*[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?\s*$"), field(name))
+        return whole_number(text, "bigint") if name == "Volume" else text.try_cast("double")
+
+    date = F.when(field("Date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), field("Date").try_cast("date"))
+    values = F.struct("line_no", *[number(name).alias(column) for column, name in REPLY_FIELDS.items()])
+    return (days.select("symbol", date.alias("quote_date"), values.alias("day")).where("quote_date is not null")
+            .groupBy("symbol", "quote_date").agg(F.max("day").alias("day"))
+            .select("symbol", "quote_date", *[f"day.{column}" for column in REPLY_FIELDS]))
+
+
+def failed_replies(replies: DataFrame) -> DataFrame:
+    """Symbol and status of every reply that is no table of quotes, for the next attempt."""
+    return _with_lines(replies).where(~_is_good()).select("symbol", "status")
+
+
+def quote_history(spark: SparkSession, base: str) -> DataFrame:
+    """All answers of the outside quote service as one table, although their columns differ."""
+    return stacked_replies(read_table(spark, base, "quote_replies"))
+
+
+def failed_quote_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols whose answer from the outside quote service failed, with its status."""
+    return failed_replies(read_table(spark, base, "quote_replies"))
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -215,3 +289,32 @@ SELECT h.portfolio_id, h.symbol,
 FROM held h
 WHERE NOT EXISTS (SELECT 1 FROM named n WHERE n.symbol = h.symbol
                   AND n.quote_date = {LAST_DAY_SUBQUERY})"""
+
+PORTFOLIO_YEAR_RETURNS_SQL = f"""WITH {CURRENT_CTE}, {HELD_CTE},
+yearly AS (
+  SELECT symbol, year(quote_date) AS year, min(quote_date) AS first_date, max(quote_date) AS last_date,
+         arg_min(adj_close, quote_date) AS first_close, arg_max(adj_close, quote_date) AS last_close
+  FROM cur WHERE adj_close > 0 AND isfinite(adj_close) GROUP BY 1, 2)
+SELECT portfolio_id, symbol, year, first_date, last_date, first_close, last_close,
+       last_close / first_close - 1 AS year_return
+FROM held JOIN yearly USING (symbol)"""
+
+
+def _reply_field(name: str, kind: str = "DOUBLE") -> str:
+    return f"try_cast(string_split(line, ',')[list_position(names, '{name}')] AS {kind})"
+
+
+QUOTE_HISTORY_SQL = f"""
+WITH replies AS (
+  SELECT symbol, string_split(body, chr(10)) AS lines, string_split(string_split(body, chr(10))[1], ',') AS names
+  FROM quote_replies WHERE status = 200),
+days AS (
+  SELECT symbol, names, unnest(lines[2:]) AS line, unnest(range(1, len(lines))) AS line_no
+  FROM replies WHERE list_contains(names, 'Date')),
+dated AS (SELECT *, {_reply_field('Date', 'DATE')} AS quote_date FROM days)
+SELECT symbol, quote_date, {_reply_field('Open')} AS open, {_reply_field('High')} AS high,
+       {_reply_field('Low')} AS low, {_reply_field('Close')} AS close,
+       {_reply_field('Adj Close')} AS adj_close, {_reply_field('Volume', 'BIGINT')} AS volume,
+       {_reply_field('Dividends')} AS dividends, {_reply_field('Stock Splits')} AS stock_splits
+FROM dated WHERE quote_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, quote_date ORDER BY line_no DESC) = 1"""

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import json_string
+from tallyframe.functions.text import json_string, whole_number
 from tallyframe.sources.files import object_events as parse_object_events
 from tallyframe.sources.sinks import write_once
 from tallyframe.sources.tables import read_table
@@ -56,14 +56,6 @@ def missing_to_null(c: Column) -> Column:
     return F.when(~c.isin(MISSING_TOKENS), c)
 
 
-def whole_number(c: Column, kind: str) -> Column:
-    """The text as ``kind`` when it is a whole number, else null."""
-    number = c.try_cast("decimal(38,10)")
-    # the cast rounds, so a fraction beyond its ten places is looked for in the text
-    whole = (number == F.floor(number)) & ~c.rlike(r"^[^.eE]*[.][0-9]{10}[0-9]*[1-9]")
-    return F.when(whole, number.try_cast(kind))
-
-
 def plain_number_text(c: Column) -> Column:
     """Text of a whole number written without its fraction (``3.0`` -> ``3``)."""
     return F.regexp_replace(c, r"^(-?[0-9]+)\.0+$", "$1")
@@ -140,17 +132,19 @@ def csv_field(c: Column) -> Column:
             .when(text.rlike('[,"\r\n]'), quoted).otherwise(text))
 
 
-def csv_lines(clean: DataFrame) -> DataFrame:
-    """``(output_key, line_no, line)``: a header line, then one line per row
-    with ``row_number`` first and pass-through columns after the report ones."""
+def csv_lines(converted: DataFrame, clean: DataFrame) -> DataFrame:
+    """``(output_key, bucket, object_key, line_no, line)``: a header line per
+    converted workbook, then one line per row with ``row_number`` first and
+    pass-through columns after the report ones."""
+    source = [output_key("object_key").alias("output_key"), "bucket", "object_key"]
     report = ["row_number"] + [n for n, _, _ in REPORT_COLUMNS]
     extras = F.transform(extra_headers(), lambda h: csv_field(missing_to_null(
         F.element_at(F.col("cells"), h))))
-    body = clean.select("output_key", F.col("row_number").alias("line_no"),
+    body = clean.select(*source, F.col("row_number").alias("line_no"),
                         F.concat_ws(",", *[csv_field(F.col(c)) for c in report], extras)
                         .alias("line"))
-    header = (clean.select("output_key", "headers").dropDuplicates(["output_key"])
-              .select("output_key", F.lit(-1).cast("bigint").alias("line_no"),
+    header = (converted.dropDuplicates(["bucket", "object_key"])
+              .select(*source, F.lit(-1).cast("bigint").alias("line_no"),
                       F.concat_ws(",", *[F.lit(c) for c in report],
                                   F.transform(extra_headers(), csv_field)).alias("line")))
     return header.unionByName(body)
@@ -196,23 +190,32 @@ class Conversion:
 
 
 def write_conversion(conversion: Conversion, dest: str, batch: str = "0") -> None:
-    """Write one CSV per workbook under ``dest/csv`` (a directory per output
-    key), the typed rows under ``dest/rows``, error rows under
-    ``dest/errors`` and status records under ``dest/results``; a batch already
-    written is not written again.  The decoded sheets are kept in memory
-    across the four writes, so each workbook is decoded once."""
+    """Write one CSV per converted workbook under ``dest/csv``, header only when no
+    row is kept, the typed rows under ``dest/rows``, error rows under
+    ``dest/errors``, status records under ``dest/results`` and the workbook behind
+    each output under ``dest/outputs``; a batch already written is not written
+    again.
+
+    Folders name the output key, then the bucket and key of the workbook, so
+    workbooks that claim the same output never mix or replace each other; see
+    ``written_collisions``.  The decoded sheets are kept in memory across the
+    writes, so each workbook is decoded once."""
     conversion.decoded.persist()
     write_once(conversion.rows(), f"{dest}/rows/batch={batch}")
-    lines = csv_lines(conversion.clean)
-    (lines.repartition("output_key").sortWithinPartitions("output_key", "line_no")
-     .select("output_key", "line").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("output_key")
-     .text(f"{dest}/csv"))
+    lines, folders = csv_lines(conversion.converted, conversion.clean), ["output_key", "bucket", "object_key"]
+    (lines.repartition(*folders).sortWithinPartitions(*folders, "line_no").select(*folders, "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{dest}/csv"))
     write_once(conversion.errors, f"{dest}/errors/batch={batch}")
+    write_once(conversion.converted.select("bucket", "object_key"), f"{dest}/outputs/batch={batch}")
     write_once(result_records(conversion.converted), f"{dest}/results/batch={batch}", "json")
     conversion.decoded.unpersist()
 
 
+def written_collisions(spark: SparkSession, dest: str) -> DataFrame:
+    """Output keys that more than one workbook claimed, over all batches written to ``dest``."""
+    return output_collisions(spark.read.parquet(f"{dest}/outputs"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 # ---------------------------------------------------------------------------
@@ -285,3 +288,23 @@ def sheet_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     from tallyframe.operators.relational import preview
 
     return preview(_conversion(spark, base).rows(), "object_key", "row_number", n)
+
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
+          "october", "november", "december"]
+
+
+def month_number(c: Column) -> Column:
+    """1 to 12 for a full English month name or such a number, else null."""
+    text = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    named = F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTHS]), text).cast("int"), F.lit(0))
+    number = F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.coalesce(named, F.when(number.between(1, 12), number))
+
+
+def encounter_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Encounters and appointments per reporting site and month, over all converted workbooks."""
+    rows = _conversion(spark, base).rows()
+    return (rows.groupBy(folder_of().alias("folder"), F.col("Year").alias("year"), month_number(F.col("Month")).alias("month"))
+            .agg(F.count_distinct("object_key").alias("reports"), F.count(F.lit(1)).alias("rows"),
+                 F.sum("Encounters").alias("encounters"), F.sum("Appointments").alias("appointments")))

@@ -94,6 +94,7 @@ FIELDS: dict[str, list[tuple[str, str]]] = {
         ("low", "double"), ("close", "double"), ("adj_close", "double"), ("volume", "bigint"),
         ("fetched_at", "timestamp"),
     ],
+    "quote_replies": [("symbol", "string"), ("status", "int"), ("body", "string")],
 }
 
 

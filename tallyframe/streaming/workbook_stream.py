@@ -10,6 +10,8 @@ objects and writes under the query's and its own id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,13 +45,15 @@ def announced_objects(events: DataFrame, dedupe_within: str | None = None) -> Da
     return wanted.select("bucket", "object_key")
 
 
-def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: str,
+def stream_workbooks(spark: SparkSession, source: str, files: Callable[[], DataFrame], dest: str,
                      checkpoint: str, sheet: str = SHEET, files_per_batch: int = 1,
                      available_now: bool = True,
                      state_partitions: int | None = None,
                      dedupe_within: str | None = None) -> StreamingQuery:
     """Start the conversion stream over notification rows arriving in ``source``.
 
+    ``files`` returns the table of stored objects; it is called for every
+    micro-batch, so workbooks uploaded after the start are found.
     ``state_partitions`` fixes the number of state partitions when the query
     first starts (see ``start_query``)."""
     events = (spark.readStream.schema(schema_ddl("workbook_events"))
@@ -57,7 +61,7 @@ def stream_workbooks(spark: SparkSession, source: str, files: DataFrame, dest: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         announced = batch.persist()
-        write_conversion(Conversion(None, files, sheet, announced=announced), dest,
+        write_conversion(Conversion(None, files(), sheet, announced=announced), dest,
                          batch_key(spark, checkpoint, batch_id))
         announced.unpersist()
 

@@ -147,7 +147,7 @@ def test_rerun_on_outputs_accepts_nothing(spark, sf001):
     assert first["accepted"] > 0
     again = dict(tables)
     for name in ("members", "member_addresses", "ncoa_feed"):
-        again[name] = spark.read.parquet(os.path.join(out_dir, f"{name}.parquet"))
+        again[name] = spark.read.parquet(os.path.join(first["snapshots"], f"{name}.parquet"))
     second = apply_address_changes(again["ncoa_feed"], again["members"],
                                    again["member_addresses"], again["member_flags"],
                                    again["products"], AddressRules())
@@ -167,3 +167,31 @@ def test_accepted_and_rejected_partition_the_winners(spark, sf001):
     accepted, rejected = keys(out.accepted), keys(out.rejected)
     assert not accepted & rejected
     assert accepted | rejected == keys(winners)
+
+
+def test_a_stopped_run_is_completed_and_logs_grow_by_run(spark, sf001, monkeypatch):
+    import pytest
+
+    from tallyframe.plans import addresses
+
+    tables, out_dir = addresses.address_tables(spark, sf001), tempfile.mkdtemp(prefix="address-retry-")
+    early = AddressRules(as_of="2022-01-15", run_ts="2022-01-16 00:00:00")
+    write, done = addresses.write_once, []
+
+    def stops_after_four(df, path):
+        if len(done) == 4:
+            raise OSError("made-up failure for the test")
+        done.append(write(df, path))
+
+    monkeypatch.setattr(addresses, "write_once", stops_after_four)
+    with pytest.raises(OSError):
+        run_address_update(spark, tables, out_dir, early)
+    monkeypatch.undo()
+    first = run_address_update(spark, tables, out_dir, early)
+    with pytest.raises(ValueError, match="finished"):
+        run_address_update(spark, tables, out_dir, early)
+    for name in ("members", "member_addresses", "ncoa_feed"):
+        tables[name] = spark.read.parquet(f"{first['snapshots']}/{name}.parquet")
+    second = run_address_update(spark, tables, out_dir)
+    archive = spark.read.parquet(f"{out_dir}/nixie.parquet").groupBy("run").count().collect()
+    assert sorted(r["count"] for r in archive) == sorted([first["accepted"], second["accepted"]])

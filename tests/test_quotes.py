@@ -75,3 +75,17 @@ def test_one_last_trading_date_for_all_symbols(spark):
     assert [(r.symbol, r.quote_date, r.close) for r in got] == [("A", dt.date(2024, 1, 30), 1.0)]
     empty = make_table(spark, "holdings", [])
     assert last_quotes(empty, make_table(spark, "daily_quotes", rows)).count() == 0
+
+
+def test_replies_with_unlike_fields_stack_by_name(spark):
+    from tallyframe.plans.quotes import failed_replies, stacked_replies
+
+    # made-up answers of a quote service
+    replies = spark.createDataFrame([
+        ("A", 200, "Date,Close,Volume\n2024-01-02,1.5,10\n2024-01-02,2.5,10.5\n2024-02-30,1,1"),
+        ("B", 200, "Volume,Stock Splits,Date\n7,null,2024-01-02\n,,2024-01-03"),
+        ("C", 200, "<html>"), ("D", 404, "Date,Close\n2024-01-02,1"), ("E", None, None), ("F", 200, "Date,Close")],
+        "symbol string, status int, body string")
+    rows = {(r.symbol, r.quote_date.day): (r.close, r.volume, r.stock_splits) for r in stacked_replies(replies).collect()}
+    assert rows == {("A", 2): (2.5, None, None), ("B", 2): (None, 7, None), ("B", 3): (None, None, None)}
+    assert sorted(r.symbol for r in failed_replies(replies).collect()) == ["C", "D", "E"]

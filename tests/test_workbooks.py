@@ -10,7 +10,8 @@ import os
 import tempfile
 from urllib.parse import quote_plus
 
-from tallyframe.plans.workbooks import Conversion, write_conversion
+from tallyframe.plans.workbooks import (Conversion, encounter_totals, month_number, workbooks_to_csv, write_conversion,
+                                        written_collisions)
 from tallyframe.sources.files import object_events
 from tallyframe.sources.workbook import decode_workbook
 from tests.conftest import make_table
@@ -102,7 +103,7 @@ def test_csv_round_trip(spark):
     conv = Conversion(events_for(spark, ["in/s/a.xlsx"]), files_for(spark, {"in/s/a.xlsx": book}))
     dest = tempfile.mkdtemp(prefix="csv-out-")
     write_conversion(conv, dest)
-    files = glob.glob(os.path.join(dest, "csv", "*", "*.txt"))
+    files = glob.glob(os.path.join(dest, "csv", "*", "*", "*", "*.txt"))
     assert len(files) == 1
     text = open(files[0], encoding="utf-8").read().splitlines()
     assert text == ['row_number,ID,Name,Month,Year,Count,Encounters,Appointments,"Extra, col"',
@@ -158,3 +159,49 @@ def test_a_damaged_workbook_stops_no_other(spark):
 def test_a_row_under_unnamed_columns_is_kept_without_cells():
     status, _, rows = decode_workbook(xlsx({"S": [["ID"], [1], [None, "stray"]]}), "S")
     assert status is None and rows == [(0, ["ID"], ["1"]), (1, [], [])]
+
+
+def csv_texts(dest):
+    return sorted(open(f, encoding="utf-8").read() for f in glob.glob(os.path.join(dest, "csv", "*", "*", "*", "*.txt")))
+
+
+def test_an_empty_report_and_workbooks_with_one_output_key_keep_their_own_csv(spark):
+    dest = tempfile.mkdtemp(prefix="csv-own-")
+    book = {k: xlsx({"AutoPopulate": [["ID", k], [n, "x"]]}) for n, k in enumerate("abc")}
+    first = {"one/r.xlsx": book["a"], "two/r.xlsx": book["b"], "one/empty.xlsx": xlsx({"AutoPopulate": [["ID"]]})}
+    later = {"three/r.xlsx": book["c"]}
+    for batch, contents in enumerate([first, later]):
+        write_conversion(Conversion(events_for(spark, contents), files_for(spark, contents)), dest, str(batch))
+    head = "row_number,ID,Name,Month,Year,Count,Encounters,Appointments"
+    assert csv_texts(dest) == sorted([f"{head}\n", f"{head},a\n0,0,,,,,,,x\n", f"{head},b\n0,1,,,,,,,x\n", f"{head},c\n0,2,,,,,,,x\n"])
+    collisions = [(r.output_key, r.object_keys) for r in written_collisions(spark, dest).collect()]
+    assert collisions == [("output/r.csv", ["one/r.xlsx", "three/r.xlsx", "two/r.xlsx"])]
+
+
+def test_the_stream_finds_workbooks_uploaded_after_its_start(spark):
+    from tallyframe.streaming.workbook_stream import read_rows, stream_workbooks
+
+    work, contents, batches = tempfile.mkdtemp(prefix="late-upload-"), {}, []
+    for name in ("a", "b"):
+        events_for(spark, [f"in/{name}.xlsx"]).coalesce(1).write.mode("append").parquet(f"{work}/src")
+
+    def stored():
+        batches.append(1)  # every batch finds one more workbook
+        for name in ("a", "b")[:len(batches)]:
+            contents[f"in/{name}.xlsx"] = xlsx({"AutoPopulate": [["ID"], [1]]})
+        return files_for(spark, contents)
+
+    stream_workbooks(spark, f"{work}/src", stored, f"{work}/out", f"{work}/ckpt", state_partitions=2).awaitTermination()
+    assert sorted(r.object_key for r in read_rows(spark, f"{work}/out").collect()) == ["in/a.xlsx", "in/b.xlsx"]
+
+
+def test_encounter_totals_read_months_by_name_and_number(spark):
+    months = spark.createDataFrame([(" march",), ("3",), ("MAY ",), ("13",), ("Mar",), (None,)], "m string")
+    assert [r[0] for r in months.select(month_number(months.m)).collect()] == [3, 3, 5, None, None, None]
+
+
+def test_encounter_totals_cover_every_converted_row(spark, sf001):
+    totals = encounter_totals(spark, sf001).collect()
+    rows = workbooks_to_csv(spark, sf001).collect()
+    assert sum(r["rows"] for r in totals) == len(rows)
+    assert sum(r.encounters or 0 for r in totals) == sum(r.Encounters or 0 for r in rows)
