@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import ensure_checkpoint_dir
 
+#: Whether the shuffle files of a query go once it is done. Passes would otherwise pile them up.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the session's checkpoint folder.
@@ -22,7 +25,12 @@ def saved(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return df.checkpoint()
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # planned anew, under the setting
+    finally:
+        spark.conf.set(CLEANUP, before)
 
 
 def _to_smallest(links: DataFrame, around: DataFrame) -> DataFrame:
