@@ -2,9 +2,10 @@
 
 Iterative quantisation (Gong and Lazebnik) learns the rotation under which the
 signs of the centred vectors stray least from the vectors; half of the vectors
-lie on either side of each bit. Codes of eight bytes go into 28 hash tables, one
-for each two bytes: vectors whose codes differ in up to six bits always share a
-table. The original vectors then decide by their cosine.
+lie on either side of each bit. Rotations learnt from many starts give each vector 64
+values of 16 bits, each the key of a hash table of its own. Evenly spread vectors at a
+cosine of 0.93 share no table about once in 20,000 pairs, closer ones more rarely.
+The original vectors then decide by their cosine.
 
 A pair counts in the first table where it meets, so counts of links need no list
 of pairs. Each cell returns a count and one tie per vector, whatever the number of
@@ -14,7 +15,6 @@ links inside.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +26,21 @@ from tallyframe.llm.components import components, saved
 
 #: Vectors that the rotation is learnt from, at most. All vectors are indexed.
 SAMPLE = 20_000
-BITS = 64
-TABLES = list(combinations(range(BITS // 8), 2))
+#: Main axes of the vectors that a rotation turns, at most.
+AXES = 64
+#: Hash tables, each with two bytes of the code as its key.
+TABLES = 64
+BITS = 16 * TABLES
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the projection (dimensions, BITS) of iterative quantisation.
 
-    Vectors of fewer dimensions than bits get further rotations from other starts.
+    One rotation gives a bit per axis; further ones are learnt from other starts.
     """
     mean = vectors.mean(0)
     centred = vectors - mean
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :BITS]
+    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :AXES]
     random, found = np.random.default_rng(0), []
     while sum(x.shape[1] for x in found) < BITS:
         turn = np.linalg.qr(random.normal(size=(axes.shape[1], axes.shape[1])))[0]
@@ -75,15 +78,12 @@ def _codes(batches: Iterable[pa.RecordBatch], mean: np.ndarray, projection: np.n
 def _links(rows: pa.Table, least: float) -> pa.RecordBatch:
     """Per vector of a cell: the vectors that it links with first here, and one member of its group."""
     keys, copies = np.array(rows["key"].to_pylist(), object), rows["copies"].to_numpy()
-    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(keys), -1)
-    first, second = TABLES[rows["table"][0].as_py()]
-    wanted = to_compare(rows)
-    for byte in range(second):
-        if byte != first:  # an earlier pair of equal bytes: they met in an earlier table
-            wanted &= codes[:, None, byte] != codes[None, :, byte]
+    vectors, wanted = _unit(rows["vector"].to_pylist()), to_compare(rows)
+    wanted &= vectors @ vectors.T >= least
     if wanted.any():
-        vectors = _unit(rows["vector"].to_pylist())
-        wanted &= vectors @ vectors.T >= least
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint16).reshape(len(keys), TABLES)
+        for earlier in range(rows["table"][0].as_py()):  # those that met in an earlier table count there
+            wanted &= codes[:, None, earlier] != codes[None, :, earlier]
     linked = wanted | wanted.T
     group = ties(linked)
     some = linked.any(1)
@@ -122,8 +122,8 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
         f"key string, label {classes.schema['label'].dataType.simpleString()}, copies long, size int, vector binary, code binary"))
 
     code = F.col("code")
-    tables = F.array(*[F.struct(F.lit(i).alias("table"), F.xxhash64(
-        "label", "size", F.lit(i), code.substr(a + 1, 1), code.substr(b + 1, 1)).alias("bucket")) for i, (a, b) in enumerate(TABLES)])
+    tables = F.transform(F.sequence(F.lit(0), F.lit(TABLES - 1)), lambda i: F.struct(
+        i.alias("table"), F.xxhash64("label", "size", i, code.substr(2 * i + 1, F.lit(2))).alias("bucket")))
     filed = coded.select("key", F.explode(tables).alias("at")).select("key", "at.table", "at.bucket")
     shared = filed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     cells = in_cells(filed.join(shared, "bucket"), "bucket", "key").drop("bucket")

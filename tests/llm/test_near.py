@@ -88,3 +88,16 @@ def test_near_vectors_equal_brute_force(spark):
     missed = [i for i in got if got[i] != (sum(i in link for link in links), expected[i], expected[i] == i)]
     assert len(got) == n + len(odd) and len(links) > 20
     assert len(missed) <= 0.1 * n and not [i for i in missed if i >= n]
+
+
+def test_vectors_just_above_the_threshold_are_linked(spark):
+    chance = np.random.default_rng(8)
+    first, other = chance.normal(size=(2, 900, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (first * other).sum(1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = np.repeat([0.9301, 0.94, 0.95], 300)[:, None]
+    vectors = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * other])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(got) == 1800 and not [r for r in got if (r.n_links, r.component_id) != (1, r.id % 900)]
