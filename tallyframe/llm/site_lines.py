@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 REGISTERS = 10
 #: Estimates within this share of the threshold, four standard deviations, are counted exactly.
 NEAR = 4 * 1.04 / 2 ** (REGISTERS / 2)
-#: A text of which such lines hold a larger share of the characters is itself a copy and stays whole.
-MOST_REMOVED = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -41,7 +39,7 @@ def shared_lines(docs: DataFrame, text_column: str = "text", site_column: str =
 def without_shared_lines(docs: DataFrame, text_column: str = "text", site_column: str = "source", sites: int = 10) -> DataFrame:
     """``docs`` without the lines that at least ``sites`` sites share.
 
-    Adds ``n_lines`` and ``n_removed_lines``. A text made up mostly of such lines is a
+    Adds ``n_lines`` and ``n_removed_lines``. A text without any other line is a
     copy of a whole document rather than a document in a site's frame; it stays as it
     is, for near-duplicate removal to judge. Null texts stay null; repeated rows stay; an
     empty table gives no rows.
@@ -54,7 +52,7 @@ def without_shared_lines(docs: DataFrame, text_column: str = "text", site_column
     lines = _lines(F.col(text_column))
     kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(F.trim(x))))
     marked = keyed.join(held, "_key", "left").withColumn("_kept", F.when(F.col("_shared").isNotNull(), F.array_join(kept, "\n")))
-    removes = F.col("_kept").isNotNull() & (F.length("_kept") >= (1 - MOST_REMOVED) * F.length(text_column))
+    removes = F.col("_kept").isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return marked.select(
         *[F.when(removes, F.col("_kept")).otherwise(F.col(c)).alias(c) if c == text_column else F.col(c)
