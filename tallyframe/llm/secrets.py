@@ -71,9 +71,9 @@ def evidence(run: Column) -> Column:
 
 
 def _runs(text: Column) -> Column:
-    """Long runs with digits and letters, their evidence and their class of lengths."""
-    mixed = F.filter(found(text, RUN, "random", 0.0), lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]"))
-    return F.transform(mixed, lambda s: F.struct(
+    """Long runs with letters, their evidence and their class of lengths."""
+    lettered = F.filter(found(text, RUN, "random", 0.0), lambda s: s["match"].rlike("[A-Za-z]"))
+    return F.transform(lettered, lambda s: F.struct(
         s.alias("span"), evidence(s["match"]).alias("power"),
         F.least(F.floor(F.log2(F.length(s["match"]))), F.lit(12)).cast("int").alias("size")))
 
