@@ -14,19 +14,25 @@ from pyspark.sql import functions as F
 REGISTERS = 10
 #: Estimates within this share of the threshold, four standard deviations, are counted exactly.
 NEAR = 4 * 1.04 / 2 ** (REGISTERS / 2)
+#: All characters that count as white space around a line.
+SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(SPACE))
+
+
 def shared_lines(docs: DataFrame, text_column: str = "text", site_column: str = "source", sites: int = 10) -> DataFrame:
     """``line`` (a hash) and ``sites`` of the lines that stand in texts of at least ``sites`` sites.
 
     Blank lines and null sites don't count; white space around a line doesn't matter.
     """
     lines = docs.select(F.col(site_column).alias("site"), F.explode(_lines(F.col(text_column))).alias("line")).select(
-        "site", F.trim("line").alias("line")).where("site is not null and line <> ''").select(
+        "site", _bare(F.col("line")).alias("line")).where("site is not null and line <> ''").select(
         F.col("site").cast("string").alias("site"), F.xxhash64("line").alias("line"))
     estimated = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("sites"))
     likely = estimated.where(F.col("sites") >= sites * (1 - NEAR) - 1)
@@ -47,12 +53,12 @@ def without_shared_lines(docs: DataFrame, text_column: str = "text", site_column
     shared = shared_lines(docs, text_column, site_column, sites).select("line")
     keyed = docs.withColumn("_key", F.md5(text_column))
     held = (docs.select(F.md5(text_column).alias("_key"), F.explode(F.transform(
-        _lines(F.col(text_column)), lambda x: F.xxhash64(F.trim(x)))).alias("line"))
+        _lines(F.col(text_column)), lambda x: F.xxhash64(_bare(x)))).alias("line"))
             .join(shared, "line").groupBy("_key").agg(F.collect_set("line").alias("_shared")))
     lines = _lines(F.col(text_column))
-    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(F.trim(x))))
+    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(_bare(x))))
     marked = keyed.join(held, "_key", "left").withColumn("_kept", F.when(F.col("_shared").isNotNull(), F.array_join(kept, "\n")))
-    removes = F.col("_kept").isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
+    removes = F.col("_kept").isNotNull() & F.exists(kept, lambda x: _bare(x) != "")
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return marked.select(
         *[F.when(removes, F.col("_kept")).otherwise(F.col(c)).alias(c) if c == text_column else F.col(c)
