@@ -30,8 +30,8 @@ from tallyframe.llm.shingles import shingle_set, text_bytes
 RETAINED = 64
 #: Neighbouring pairs of retained values that lead to a list. A pair of texts at 0.8 misses all with probability 1e-7.
 LISTED = 24
-#: An estimate this far below the threshold excludes a pair: five standard deviations.
-SLACK = 0.25
+#: An estimate this far below the threshold excludes a pair: six standard deviations.
+SLACK = 0.3
 
 def _signatures(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:

@@ -8,6 +8,7 @@ import pytest
 from tallyframe.llm.components import components
 from tallyframe.llm.near_text import near_duplicates, one_of_each_group
 from tallyframe.llm.near_vectors import near_vectors
+from tallyframe.llm.shingles import shingle_set
 
 
 def groups(links, nodes):
@@ -64,6 +65,15 @@ def test_near_texts_equal_brute_force(spark, words):
     assert len(set(expected.values())) < len(texts) - 12
 
 
+def test_a_pair_with_a_low_estimate_is_linked(spark):
+    words = sorted((f"w{i}" for i in range(400)), key=lambda w: int(shingle_set(np.frombuffer(w.encode(), np.uint8), 1)[0]))
+    # 33 of the 64 smallest hashes are shared, but 320 of all 400
+    differing = words[33:64] + words[-49:]
+    texts = [" ".join(w for w in words if w not in differing[i::2]) for i in range(2)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1).collect()
+    assert [r.component_id for r in got] == [0, 0]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(3, text, "a"), (1, text + " end", "b"), (1, text + " end", "b"), (None, text, "c"), (7, None, "d"), (8, "other words", None)]
