@@ -30,7 +30,7 @@ _KNOWN = "|".join(
     f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{size // 4 - 1}}}" + (f" ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "")
     for size, countries in IBAN_LENGTHS.items())
 _OTHER = rf"(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
-IBAN = rf"(?<![A-Za-z0-9])(?:{_KNOWN}|{_OTHER})(?![A-Za-z0-9])"
+IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_KNOWN}|{_OTHER})(?![A-Za-z0-9])"
 TAX_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 LOCAL_PHONE = r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])"
 
