@@ -70,37 +70,43 @@ class Segments:
         self.length, self.width = length, length - ANCHOR + 1
         self.powers, self.inverse = _powers(_TURN, STEP + length), _powers(pow(_TURN, -1, 2**64), STEP + length)
 
-    def of(self, data: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows (anchor hash, content hash, start, strings, bytes before the anchor) of a text, as columns.
+    def of(self, data: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows (text, anchor hash, content hash, start, strings, bytes before the anchor), as columns.
 
-        Every string of the text starts in one segment, the first ``strings`` bytes of it.
+        ``data`` holds the texts one behind the other, ``ends`` where each ends. Every string
+        of a text starts in one segment, the first ``strings`` bytes of it.
         """
+        sizes = np.diff(ends, prepend=0)
         for begin in range(0, len(data) - self.length + 1, STEP):
             piece = data[begin : begin + STEP + self.length - 1]
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[piece] * self.powers[: len(piece)])])
             hashes = _mix((sums[ANCHOR:] - sums[:-ANCHOR]) * self.inverse[: len(sums) - ANCHOR])
             places = np.arange(len(hashes), dtype=np.uint64)
             anchor = (_least(hashes & ~_MASK | places, self.width) & _MASK).astype(np.int64)
-            first = np.flatnonzero(np.diff(anchor, prepend=-1))
-            strings = np.diff(first, append=len(anchor))
+            # strings that reach into the next text count for none
+            some = slice(np.searchsorted(ends, begin, "right"), np.searchsorted(ends, begin + len(piece), "left") + 1)
+            outside = np.zeros(len(anchor) + 1, np.int64)
+            last = np.maximum(ends[some] - np.minimum(self.length - 1, sizes[some]), begin) - begin
+            np.add.at(outside, np.minimum(last, len(anchor)), 1)
+            np.add.at(outside, np.minimum(ends[some] - begin, len(anchor)), -1)
+            anchor[np.cumsum(outside[:-1]) > 0] = -1
+            first = np.flatnonzero(np.diff(anchor, prepend=-2))
+            strings, at = np.diff(first, append=len(anchor)), anchor[first]
+            first, strings, at = first[at >= 0], strings[at >= 0], at[at >= 0]
             content = _mix((sums[first + strings - 1 + self.length] - sums[first]) * self.inverse[first])
-            at = anchor[first]
-            yield np.stack([hashes[at].view(np.int64), content.view(np.int64), begin + first, strings, at - first])
+            text = np.searchsorted(ends, begin + first, "right")
+            yield np.stack([text, hashes[at].view(np.int64), content.view(np.int64), begin + first - (ends - sizes)[text], strings, at - first])
 
 
 def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     cutter = Segments(length)
     for batch in batches:
-        found, rows = [np.empty((5, 0), np.int64)], []
-        for i, data in enumerate(text_bytes(batch["text"])):
-            for part in cutter.of(data):
-                found.append(part)
-                rows.append((i, part.shape[1]))
-        columns = np.concatenate(found, axis=1)
-        of = np.repeat(*np.array(rows, np.int64).reshape(-1, 2).T)
-        yield pa.RecordBatch.from_arrays(
-            [batch["text_key"].take(pa.array(of)), *map(pa.array, columns[:3]), *(pa.array(x.astype(np.int32)) for x in columns[3:])],
-            ["text_key", "anchor", "content", "start", "strings", "before"])
+        texts = list(text_bytes(batch["text"]))
+        ends = np.cumsum([len(x) for x in texts], dtype=np.int64)
+        for part in cutter.of(np.concatenate([*texts, np.empty(0, np.uint8)]), ends):
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"].take(pa.array(part[0])), *map(pa.array, part[1:4]), *(pa.array(x.astype(np.int32)) for x in part[4:])],
+                ["text_key", "anchor", "content", "start", "strings", "before"])
 
 
 def repeated_strings(segments: list[bytes], before: np.ndarray, length: int) -> np.ndarray:
@@ -119,22 +125,22 @@ def repeated_strings(segments: list[bytes], before: np.ndarray, length: int) ->
     grid = np.ascontiguousarray(grid.T)
     found = np.zeros((columns, n), bool)
     log = np.frexp(np.arange(n + 1))[1] - 1
-    order, common = np.arange(n), np.zeros(n, np.int32)  # common: with the segment before it in order
+    order, common = np.arange(n), np.zeros(n, np.uint16)  # common: with the segment before it in order, up to length
     for column in range(columns - 1, -1, -1):
         symbols = grid[column][order]
         moved = np.argsort(symbols, kind="stable")
-        symbols, apart = symbols[moved], np.diff(moved)
+        symbols = symbols[moved]
         same = (symbols[1:] == symbols[:-1]) & (symbols[1:] > 0)
         # the common prefix of two segments is the least one between them in the last order
-        last, level = moved[1:][same], log[apart[same]]
-        least = np.empty(len(last), np.int32)
-        table = common
-        for k in range(int(level.max(initial=-1)) + 1):
-            some = level == k
-            least[some] = np.minimum(table[last[some] - apart[same][some] + 1], table[last[some] - (1 << k) + 1])
-            table = np.minimum(table[: -(1 << k)], table[1 << k :])
-        common = np.zeros(n, np.int32)
-        common[1:][same] = least + 1
+        last, apart = moved[1:][same], np.diff(moved)[same]
+        levels = [common]  # level k: the least of 2**k neighbours
+        for k in range(int(log[apart.max(initial=1)])):
+            levels.append(levels[k].copy())
+            np.minimum(levels[k][: -(1 << k)], levels[k][1 << k :], out=levels[-1][: -(1 << k)])
+        table, level = np.concatenate(levels), log[apart]
+        least = np.minimum(table[level * n + last - apart + 1], table[level * n + last - (1 << level) + 1])
+        common = np.zeros(n, np.uint16)
+        common[1:][same] = np.minimum(least + 1, length)
         order = order[moved]
         hit = common >= length
         hit[:-1] |= hit[1:]
