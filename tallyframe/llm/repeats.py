@@ -210,7 +210,8 @@ def repeated_spans(texts: DataFrame, length: int = 200, large: int = LARGE) -> D
     """
     segments = texts.mapInArrow(lambda batches: _segments(batches, length),
                                 "text_key binary, anchor long, content long, start long, strings int, before int")
-    shared = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # saved first, so that the join below reads shuffled rows only and a very common anchor can be split
+    shared = saved(segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     segments = saved(segments.join(shared, "anchor"))
     first = F.min(F.struct("text_key", "start", "strings", "before")).alias("at")
     different = segments.groupBy("anchor", "content").agg(first, F.count("*").alias("copies"))
@@ -225,8 +226,8 @@ def repeated_spans(texts: DataFrame, length: int = 200, large: int = LARGE) -> D
         lambda batches: _compared(batches, length), "anchor long, content long, first long, last long")
         .union(_by_hash(pieces.join(common, "anchor", "left_semi"), length)))
     spans = F.struct((F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
-    return segments.select("text_key", "anchor", "content", "start").join(found, ["anchor", "content"]).groupBy("text_key").agg(
-        F.collect_set(spans).alias("spans"))
+    return saved(segments.select("text_key", "anchor", "content", "start").join(saved(found), ["anchor", "content"]).groupBy("text_key").agg(
+        F.collect_set(spans).alias("spans")))
 
 
 def _cut(batches: Iterable[pa.RecordBatch], digests_only: bool) -> Iterator[pa.RecordBatch]:
