@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import shared_folder
+
 
 def dense_index(df: DataFrame, order: Sequence[str], name: str = "idx",
                 buckets: int | None = None) -> DataFrame:
@@ -42,3 +44,19 @@ def batch_numbers(df: DataFrame, order: Sequence[str], size: int, name: str = "b
     from 0 to ``ceil(n / size) - 1`` and every batch but the last is full."""
     indexed = dense_index(df, order, "_idx", buckets)
     return indexed.withColumn(name, F.floor(F.col("_idx") / size).cast("int")).drop("_idx")
+
+
+def ordered_index(df: DataFrame, order: Sequence[str | Column], name: str = "seq", first: int = 1) -> DataFrame:
+    """Add ``name`` numbering the rows ``first, first + 1, ...`` in the order of ``order``.
+
+    Rows are sorted in ranges of ``order``, one range a task, and saved to the shared
+    folder with their place; each range then starts where the ones before it end.
+    """
+    shared_folder(df.sparkSession)  # where checkpoints go
+    part, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint().withColumn("_part", part))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))  # a row per range
+    return (placed.join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + place + first).drop("_part", "_place", "_before"))

@@ -26,15 +26,19 @@ distinct-key tables.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import as_timestamp
 from tallyframe.functions.text import (address_block, all_nonblank, code, code_equal,
                                        or_blank, starts_with_any, zip_plus4)
+from tallyframe.operators.indexing import ordered_index
 from tallyframe.operators.mutations import reset_status, set_status, split_rejects, update_from
+from tallyframe.session import shared_folder
 from tallyframe.sources.sinks import path_exists, write_once
 from tallyframe.sources.tables import Tables, columns_of
 
@@ -44,6 +48,7 @@ WINNER_ORDER = ["new_add1", "new_add2", "new_city", "new_state", "new_zip", "new
                 "ncoa_mtype"]
 ADDRESS_FIELDS = ["address_1", "address_2", "city", "state_province", "zip", "country",
                   "full_address"]
+LOG_COLUMNS = ["date_time", "log_type", "sub_type", "user_id", "id", "log_text"]
 
 
 @dataclass(frozen=True)
@@ -226,8 +231,8 @@ def company_log_rows(changes: DataFrame, rules: AddressRules = DEFAULT_RULES) ->
                  F.col("new_company")).alias("log_text"))
 
 
-def address_log_rows(accepted: DataFrame, rules: AddressRules = DEFAULT_RULES) -> DataFrame:
-    """Two log rows per accepted key: the change, and the retired address."""
+def address_log_rows(accepted: DataFrame, rules: AddressRules = DEFAULT_RULES, *keys: str) -> DataFrame:
+    """Two log rows per accepted key: the change, and the retired address; ``keys`` names columns to add."""
     change = F.struct(F.lit("Change").alias("sub_type"),
                       F.concat(F.col("purpose"), F.lit(", "), F.col("full_address"),
                                F.lit(" -> "), F.col("new_full_address")).alias("log_text"))
@@ -236,9 +241,9 @@ def address_log_rows(accepted: DataFrame, rules: AddressRules = DEFAULT_RULES) -
                                F.col("full_address")).alias("log_text"))
     return accepted.select(
         as_timestamp(rules.run_ts).alias("date_time"), F.lit("Change").alias("log_type"),
-        F.col("clientid").alias("id"), F.explode(F.array(change, retire)).alias("e")).select(
+        F.col("clientid").alias("id"), F.explode(F.array(change, retire)).alias("e"), *keys).select(
         "date_time", "log_type", F.col("e.sub_type").alias("sub_type"),
-        F.lit(rules.user).alias("user_id"), "id", F.col("e.log_text").alias("log_text"))
+        F.lit(rules.user).alias("user_id"), "id", F.col("e.log_text").alias("log_text"), *keys)
 
 
 def archive_rows(accepted: DataFrame, rules: AddressRules = DEFAULT_RULES) -> DataFrame:
@@ -301,17 +306,29 @@ def apply_address_changes(feed: DataFrame, members: DataFrame, addresses: DataFr
     )
 
 
+def numbered_log(run: AddressRun, rules: AddressRules = DEFAULT_RULES, first: int = 1) -> DataFrame:
+    """All log rows of a run with ``seq``, from ``first`` on without gaps: by member, the
+    address changes before the company's, each change before the address it retires."""
+    rows = address_log_rows(run.accepted, rules, "addressid").unionByName(run.company_log, allowMissingColumns=True)
+    return ordered_index(rows, ["id", F.asc_nulls_last("addressid"), "sub_type"], "seq", first).select("seq", *LOG_COLUMNS)
+
+
+def _stamp(rules: AddressRules) -> str:
+    return rules.run_ts.replace(" ", "T").replace(":", "")
+
+
 def run_address_update(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                        rules: AddressRules = DEFAULT_RULES) -> dict:
     """Write one run's outputs below ``out_dir``; returns counts and the folder of its snapshots.
 
     The next ``members``, ``member_addresses`` and ``ncoa_feed`` are written
-    whole to a folder of the run.  Archive, log and rejects are tables that
-    grow by each run's rows.  A run is named by its ``run_ts``: one that stopped
+    whole to a folder of the run.  Changes, archive, log and rejects are tables
+    that grow by each run's rows; ``seq`` numbers those of the log over all runs,
+    in the order the runs were made.  A run is named by its ``run_ts``: one that stopped
     halfway is completed by calling it again with the same tables, and a
     finished one is refused with ``ValueError``.
     """
-    stamp = rules.run_ts.replace(" ", "T").replace(":", "")
+    stamp, log = _stamp(rules), f"{out_dir}/name_log.parquet"
     snapshots, rejects = f"{out_dir}/snapshots/run={stamp}", f"{out_dir}/rejected_changes.parquet/run={stamp}"
     if path_exists(spark, f"{rejects}/_SUCCESS"):
         raise ValueError(f"run {stamp} is finished; its tables are in {snapshots}")
@@ -323,11 +340,41 @@ def run_address_update(spark: SparkSession, tables: dict[str, DataFrame], out_di
     write_once(run.members, f"{snapshots}/members.parquet")
     write_once(run.feed, f"{snapshots}/ncoa_feed.parquet")
     write_once(run.archive, f"{out_dir}/nixie.parquet/run={stamp}")
-    write_once(run.address_log.unionByName(run.company_log), f"{out_dir}/name_log.parquet/run={stamp}")
+    write_once(change_summary(run.accepted, rules), f"{out_dir}/address_changes.parquet/run={stamp}")
+    earlier = spark.read.parquet(log).where(F.col("run") != stamp).agg(F.max("seq")).first()[0] if path_exists(spark, log) else None
+    write_once(numbered_log(run, rules, (earlier or 0) + 1), f"{log}/run={stamp}")
     write_once(run.rejected, rejects)
     return {"accepted": run.accepted.count(), "rejected": spark.read.parquet(rejects).count(), "snapshots": snapshots}
 
 
+def run_address_updates(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+                        runs: Sequence[AddressRules]) -> dict[str, DataFrame]:
+    """One run after the other, each on the tables that the previous one left; returns those of the last.
+
+    Called again with the same arguments after it stopped, it goes on with the
+    first run that isn't finished.
+    """
+    for rules in runs:
+        snapshots = f"{out_dir}/snapshots/run={_stamp(rules)}"
+        if not path_exists(spark, f"{out_dir}/rejected_changes.parquet/run={_stamp(rules)}/_SUCCESS"):
+            run_address_update(spark, tables, out_dir, rules)
+        tables = tables | {name: spark.read.parquet(f"{snapshots}/{name}.parquet") for name in ("members", "member_addresses", "ncoa_feed")}
+    return tables
+
+
+def address_versions(spark: SparkSession, first: DataFrame, out_dir: str, runs: Sequence[AddressRules]) -> DataFrame:
+    """Every version of each address of ``first`` over the finished ``runs``, with the time it was valid."""
+    columns = ["address_num", "id", "purpose", *ADDRESS_FIELDS, "last_updated"]
+    versions = first.select(*columns, F.lit(None).cast("timestamp").alias("made"))
+    for rules in runs:
+        changed = spark.read.parquet(f"{out_dir}/address_changes.parquet/run={_stamp(rules)}").select("address_num")
+        after = spark.read.parquet(f"{out_dir}/snapshots/run={_stamp(rules)}/member_addresses.parquet")
+        versions = versions.union(after.join(changed, "address_num", "left_semi").select(*columns, as_timestamp(rules.run_ts)))
+    of_address = Window.partitionBy("address_num").orderBy("made")  # a row per run at most
+    return versions.select("address_num", F.row_number().over(of_address).alias("version"), "id", "purpose", *ADDRESS_FIELDS,
+                           F.col("last_updated").alias("valid_from"), F.lead("made").over(of_address).alias("valid_to"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 # ---------------------------------------------------------------------------
@@ -533,6 +580,24 @@ def address_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             ("ncoa_feed", "members", "member_addresses", "member_flags", "products")}
 
 
+#: Three yearly runs, each a day after the date up to which changes count.
+YEARLY_RUNS = tuple(AddressRules(as_of=f"{year}-01-15 00:00:00", run_ts=f"{year}-01-16 00:00:00") for year in (2022, 2023, 2024))
+
+
+def member_log(spark: SparkSession, base: str, runs: Sequence[AddressRules] = YEARLY_RUNS) -> DataFrame:
+    """The member log after successive address runs, in the order the changes apply."""
+    out_dir = f"{shared_folder(spark)}/member-log-{uuid.uuid4()}"
+    run_address_updates(spark, address_tables(spark, base), out_dir, runs)
+    return spark.read.parquet(f"{out_dir}/name_log.parquet").select("seq", *LOG_COLUMNS)
+
+
+def address_history(spark: SparkSession, base: str, runs: Sequence[AddressRules] = YEARLY_RUNS) -> DataFrame:
+    """Every version of each member address with the time it was valid, over successive address runs."""
+    out_dir, tables = f"{shared_folder(spark)}/address-history-{uuid.uuid4()}", address_tables(spark, base)
+    run_address_updates(spark, tables, out_dir, runs)
+    return address_versions(spark, tables["member_addresses"], out_dir, runs)
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB) with the default parameters
 # ---------------------------------------------------------------------------

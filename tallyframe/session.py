@@ -41,3 +41,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         value = fallback
     return value.rstrip("/")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for tables that a job writes on its way, which all executors share.
+
+    That is ``spark.checkpoint.dir``. Where it is unset, a session on one machine uses a
+    folder under the SQL warehouse; on a cluster this raises ``ValueError``, because the
+    warehouse may then be a local folder of the driver.
+    """
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
