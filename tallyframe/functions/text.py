@@ -108,10 +108,9 @@ def fixed_decimal(c: str | Column, scale: int = 2) -> Column:
 
 
 def decode_key(c: str | Column) -> Column:
-    """Percent-decode an object key with ``+`` as space; a key with an invalid
-    escape keeps its text, with ``+`` as space."""
-    k = col(c)
-    return F.coalesce(F.try_url_decode(k), F.regexp_replace(k, r"\+", " "))
+    """Percent-decode an object key with ``+`` as space. A ``%`` without two hex digits
+    stays, and bytes that aren't UTF-8 become U+FFFD."""
+    return F.try_url_decode(F.regexp_replace(col(c), "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def base_name(c: str | Column) -> Column:

@@ -21,15 +21,15 @@ from tallyframe.operators.indexing import batch_numbers
 def fetch_by_key(keys: DataFrame, key: str | Sequence[str],
                  fetcher: Callable[..., pd.DataFrame | None],
                  schema: StructType, batch_size: int = 25,
-                 batch: str = "batch", tasks: int | None = None) -> DataFrame:
+                 batch: str = "batch", tasks: int | None = None, nothing: str = "nothing returned") -> DataFrame:
     """Rows returned by ``fetcher`` for every distinct key.
 
     ``key`` names one column or several (such as year and month); the fetcher
     takes one argument for each.  Keys with a null are left out.
 
     ``schema`` describes the fetched columns; the result adds ``batch`` and
-    ``error`` (null on success).  A key for which the fetcher returns nothing
-    has no row.
+    ``error`` (null on success).  A key whose call fails has one row with the
+    reason, and so has one for which the fetcher returns nothing, with the text ``nothing``.
     """
     names_of_key = [key] if isinstance(key, str) else list(key)
     distinct = keys.select(*names_of_key).dropna().distinct()
@@ -49,11 +49,11 @@ def fetch_by_key(keys: DataFrame, key: str | Sequence[str],
                 frames.append(pd.DataFrame([known | {"error": f"{type(exc).__name__}: {exc}"}]))
                 continue
             if got is None or len(got) == 0:
+                frames.append(pd.DataFrame([known | {"error": nothing}]))
                 continue
             frames.append(got.assign(**known, error=None))
-        if not frames:
-            return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
-        return pd.concat(frames, ignore_index=True).reindex(columns=names)
+        # as objects, so that whole numbers stay whole beside missing ones
+        return pd.concat([f.astype(object) for f in frames], ignore_index=True).reindex(columns=names).astype(object)
 
     # An explicit number of tasks: adaptive execution would merge the few small keys into one.
     tasks = tasks or 4 * keys.sparkSession.sparkContext.defaultParallelism

@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tallyframe.functions.dates import (as_timestamp, cutoff, filename_date,
                                         month_name, month_text, period_status,
                                         year_text)
 from tallyframe.functions.dates import month_spine as month_sequence
 from tallyframe.functions.text import stem
+from tallyframe.operators.fetch import fetch_by_key
 from tallyframe.sources.files import with_content
 from tallyframe.sources.sinks import path_exists, write_once
 from tallyframe.sources.tables import read_table
@@ -106,26 +110,26 @@ def name_fields(file_name: str = "file_name", pattern: str = NAME_PATTERN) -> li
 
 
 def ledger_events(classified: DataFrame, run_id: str = DEFAULT_RUN_ID,
-                  run_ts=None, process: str = PROCESS, phase: str = PHASE) -> DataFrame:
+                  run_ts=None, process: str | Column = PROCESS, phase: str = PHASE) -> DataFrame:
     """Ledger rows for one run: STARTED and SUCCESS per landed file, ERROR per
-    file without a date in its name or whose bytes could not be read.
+    file without a date in its name, whose bytes could not be read or that is gone.
     ``job_id`` hashes run and path."""
     clock = as_timestamp(run_ts) if run_ts is not None else F.current_timestamp()
     started = F.struct(F.lit("INFO").alias("level"), F.lit("STARTED").alias("status"),
                        F.lit(None).cast("string").alias("message"), F.lit(0).alias("step"))
     success = F.struct(F.lit("INFO").alias("level"), F.lit("SUCCESS").alias("status"),
                        F.lit(None).cast("string").alias("message"), F.lit(1).alias("step"))
-    reason = F.when(F.col("outcome") == "unreadable", "cannot read file ").otherwise(
-        "no valid yyyyMMdd date in file name ")
+    reason = (F.when(F.col("outcome") == "unreadable", "cannot read file ").when(F.col("outcome") == "gone", "no longer staged: ")
+              .otherwise("no valid yyyyMMdd date in file name "))
     failed = F.struct(F.lit("ERROR").alias("level"), F.lit("ERROR").alias("status"),
                       F.concat(reason, F.col("file_name")).alias("message"), F.lit(0).alias("step"))
     events = F.when(F.col("outcome") == "landed", F.array(started, success)).otherwise(F.array(failed))
     dataset = F.regexp_extract(F.col("file_name"), NAME_PATTERN, 2)
-    return (classified.where(F.col("outcome").isin("landed", "error", "unreadable"))
-            .select("path", "file_name", "file_date", F.explode(events).alias("e"))
+    return (classified.where(F.col("outcome").isin("landed", "error", "unreadable", "gone"))
+            .select("path", "file_name", "file_date", F.explode(events).alias("e"), (F.lit(process)).alias("process"))
             .select(F.lit(run_id).alias("run_id"),
-                    F.xxhash64(F.lit(run_id), F.col("path")).alias("job_id"),
-                    F.lit(process).alias("process"),
+                    F.xxhash64(F.lit(run_id), F.coalesce("path", "file_name")).alias("job_id"),
+                    "process",
                     F.nullif(dataset, F.lit("")).alias("dataset_id"),
                     "file_name",
                     F.col("file_date").alias("source_file_date"),
@@ -366,6 +370,72 @@ def run_ingest(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landin
             "nothing_to_do": summary["landed"] == 0}
 
 
+# ---------------------------------------------------------------------------
+# Rebuilding a landing table, and pulling months from the source
+# ---------------------------------------------------------------------------
+
+def completed_files(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every file that the ledger counts as done, by process, with the staged file of
+    that name: ``outcome`` is ``landed``, or ``gone`` if none is staged any more."""
+    done = last_outcomes(ledger).where(F.col("last_status") == "SUCCESS").select("process", "file_name")
+    outcome = F.when(F.col("path").isNull(), "gone").otherwise("landed")
+    return (done.join(staged, "file_name", "left").withColumn("outcome", outcome)
+            .withColumn("stem", stem("file_name")).withColumn("file_date", filename_date("file_name")))
+
+
+def restored_files(spark: SparkSession, base: str) -> DataFrame:
+    """What rebuilding a lost landing table lands: every file that the ledger counts as
+    done, with an error for each that is gone."""
+    files = completed_files(_staged(spark, base, with_content=True), _ledger(spark, base))
+    there = F.col("outcome") == "landed"
+    return files.select("process", "file_name", "path", F.when(there, "landed").otherwise("error").alias("outcome"),
+                        F.when(there, year_text("file_date")).alias("year"), F.when(there, month_text("file_date")).alias("month"),
+                        "length", "content")
+
+
+def restore_landing(spark: SparkSession, staged: DataFrame, ledger: DataFrame, landing_dir: str,
+                    ledger_dir: str, run_id: str, run_ts=None) -> dict:
+    """Land again every file that the ledger counts as done and ``landing_dir`` lacks.
+
+    Files that are there are left alone.  Each file that is gone gets an ERROR event
+    under ``ledger_dir/run_id=<run_id>``, so the next ingestion run looks for it
+    and a later restoration doesn't count it as done.  A run that stopped is completed
+    by calling it again; a finished one is refused with ``ValueError``.  Returns how many
+    files were landed and how many are gone.
+    """
+    if path_exists(spark, f"{ledger_dir}/run_id={run_id}/_SUCCESS"):
+        raise ValueError(f"run {run_id} is finished; its ledger events are in {ledger_dir}")
+    files = completed_files(staged, ledger)
+    missing = files.where(F.col("outcome") == "landed").drop("process").dropDuplicates(["path"])
+    if path_exists(spark, landing_dir):
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landing_dir).where(F.col("run_id") != run_id)
+        missing = missing.join(landed.select("path"), "path", "left_anti")
+    landed = land(missing, landing_dir, run_id)
+    gone = files.where(F.col("outcome") == "gone")
+    events = [ledger_events(x, run_id, run_ts, process=F.col("process")) for x in (landed.withColumn("process", F.lit(PROCESS)), gone)]
+    write_once(events[0].union(events[1]), f"{ledger_dir}/run_id={run_id}")
+    counts = dict(spark.read.parquet(f"{ledger_dir}/run_id={run_id}").groupBy("status").agg(F.count_distinct("process", "file_name")).collect())
+    return {"landed": counts.get("SUCCESS", 0), "gone": counts.get("ERROR", 0)}
+
+
+PULLED_SCHEMA = StructType([StructField("path", StringType()), StructField("file_name", StringType()),
+                            StructField("length", LongType()), StructField("content", BinaryType())])
+
+
+def pull_months(spark: SparkSession, fetch: Callable[[int, int], pd.DataFrame | None], as_of=DEFAULT_AS_OF,
+                days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The source's files of every month that the lookback window touches.
+
+    ``fetch(year, month)`` runs in a task of its own for each month and returns the columns
+    of PULLED_SCHEMA.  A month that fails, or for which it returns nothing, gives one
+    row with an ``error`` and no file; the others still arrive.
+    """
+    months = spark.range(1).select(F.explode(month_sequence(F.lit(as_of).cast("date"), days)).alias("day"))
+    keys = months.select(F.year("day").alias("year"), F.month("day").alias("month"))
+    return fetch_by_key(keys, ["year", "month"], fetch, PULLED_SCHEMA, batch_size=1, nothing="no file").select(
+        "year", "month", *PULLED_SCHEMA.names, "error")
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB) over the tables registered under their names
 # ---------------------------------------------------------------------------
@@ -482,6 +552,12 @@ attempts AS (SELECT process, file_name, count(DISTINCT job_id) AS attempts
 SELECT f.process, f.file_name, f.status AS last_status, f.event_ts AS last_event_ts, a.attempts
 FROM finished f JOIN attempts a USING (process, file_name) WHERE rn = 1"""
 
+RESTORED_FILES_SQL = f"""WITH outcomes AS ({FILE_LAST_OUTCOME_SQL}), dated AS ({FILENAME_DATES_SQL})
+SELECT o.process, o.file_name, s.path, CASE WHEN s.path IS NULL THEN 'error' ELSE 'landed' END AS outcome,
+       strftime(d.file_date, '%Y') AS year, strftime(d.file_date, '%m') AS month, s.length, s.content
+FROM outcomes o LEFT JOIN staged_files s USING (file_name) LEFT JOIN dated d ON d.path = s.path
+WHERE o.last_status = 'SUCCESS'"""
+
 STEMS_TO_RETRY_SQL = f"""WITH {DONE_STEMS_CTE}
 SELECT split_part(file_name, '.', 1) AS stem, count(*) AS failed_files,
        max(event_ts) AS last_error_ts

@@ -18,12 +18,16 @@ expression or a join on the object key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import json_string, whole_number
+from tallyframe.session import shared_folder
+from tallyframe.sources.csv_files import read_records, safe_key, write_files
 from tallyframe.sources.files import object_events as parse_object_events
-from tallyframe.sources.sinks import write_once
+from tallyframe.sources.sinks import path_exists, write_once
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.workbook import cell_rows, file_statuses, read_sheets
 
@@ -119,8 +123,8 @@ def clean_rows(cells: DataFrame) -> DataFrame:
 
 
 def extra_headers(headers: str = "headers") -> Column:
-    """Sheet headers that are not report columns, in sheet order."""
-    known = sorted({h for _, h, _ in REPORT_COLUMNS} | {n for n, _, _ in REPORT_COLUMNS})
+    """Named sheet headers that are not report columns, in sheet order."""
+    known = ["", *sorted({h for _, h, _ in REPORT_COLUMNS} | {n for n, _, _ in REPORT_COLUMNS})]
     return F.filter(F.col(headers), lambda h: ~h.isin(known))
 
 
@@ -189,22 +193,32 @@ class Conversion:
         return self.clean.select(*RESULT_COLUMNS)
 
 
+def publishers(converted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The workbook whose CSV lies at each output key: the first by bucket and key, unless
+    an earlier one has published there.  Keys that would leave the output folder have none."""
+    named = converted.select("bucket", "object_key", output_key("object_key").alias("output_key")).where(safe_key("output_key"))
+    first = named.groupBy("output_key").agg(F.min(F.struct("bucket", "object_key")).alias("w")).select("output_key", "w.*")
+    return first if earlier is None else first.join(earlier, "output_key", "left_anti")
+
+
 def write_conversion(conversion: Conversion, dest: str, batch: str = "0") -> None:
-    """Write one CSV per converted workbook under ``dest/csv``, header only when no
+    """Write the CSV of each converted workbook to ``dest/<output key>``, header only when no
     row is kept, the typed rows under ``dest/rows``, error rows under
     ``dest/errors``, status records under ``dest/results`` and the workbook behind
     each output under ``dest/outputs``; a batch already written is not written
     again.
 
-    Folders name the output key, then the bucket and key of the workbook, so
-    workbooks that claim the same output never mix or replace each other; see
-    ``written_collisions``.  The decoded sheets are kept in memory across the
-    writes, so each workbook is decoded once."""
+    Workbooks that claim the same output never mix or replace each other: the
+    first one's CSV stays, ``dest/published`` tells whose it is, and
+    ``written_collisions`` names the others.  The decoded sheets are kept in
+    memory across the writes, so each workbook is decoded once."""
     conversion.decoded.persist()
+    spark, published = conversion.decoded.sparkSession, f"{dest}/published"
     write_once(conversion.rows(), f"{dest}/rows/batch={batch}")
-    lines, folders = csv_lines(conversion.converted, conversion.clean), ["output_key", "bucket", "object_key"]
-    (lines.repartition(*folders).sortWithinPartitions(*folders, "line_no").select(*folders, "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(f"{dest}/csv"))
+    earlier = spark.read.parquet(published).where(F.col("batch") != batch) if path_exists(spark, published) else None
+    own = publishers(conversion.converted, earlier)
+    lines = csv_lines(conversion.converted, conversion.clean).join(own, ["output_key", "bucket", "object_key"], "left_semi")
+    write_once(write_files(lines, dest).join(own, "output_key"), f"{published}/batch={batch}")
     write_once(conversion.errors, f"{dest}/errors/batch={batch}")
     write_once(conversion.converted.select("bucket", "object_key"), f"{dest}/outputs/batch={batch}")
     write_once(result_records(conversion.converted), f"{dest}/results/batch={batch}", "json")
@@ -283,6 +297,15 @@ def conversion_summary_by_folder(spark: SparkSession, base: str) -> DataFrame:
                 F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
+def published_csv_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of every published CSV, read back from its location; those that
+    several workbooks claim are left out."""
+    dest, conversion = f"{shared_folder(spark)}/workbooks-{uuid.uuid4()}", _conversion(spark, base)
+    write_conversion(conversion, dest)
+    keys = spark.read.parquet(f"{dest}/published").join(written_collisions(spark, dest), "output_key", "left_anti")
+    return read_records(keys, dest)
+
+
 def sheet_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned rows of each converted workbook."""
     from tallyframe.operators.relational import preview

@@ -32,14 +32,22 @@ def list_folder(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
                           F.col("modificationTime").alias("modified_at"))
 
 
-def read_object(path: str) -> bytes:
-    """Bytes of one object, by URI (``s3://``, ``hdfs://``, ``file://``) or local path."""
+def store_of(root: str):
+    """The file system that a task reaches ``root`` by, and the folder's path on it.
+
+    ``root`` is a URI (``s3://``, ``hdfs://``, ``file:``) or a local path. Paths below the
+    folder are joined to the second value as they are, whatever characters they hold.
+    """
     from pyarrow import fs
 
-    if "://" in path:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path.removeprefix("file:")
+    if "://" in root and not root.startswith("file:"):
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), root.removeprefix("file://").removeprefix("file:")
+
+
+def read_object(path: str) -> bytes:
+    """Bytes of one object, by URI (``s3://``, ``hdfs://``, ``file://``) or local path."""
+    filesystem, inner = store_of(path)
     # compression=None: bytes exactly as stored, even for names ending in .gz
     with filesystem.open_input_stream(inner, compression=None) as stream:
         return stream.read()
@@ -74,14 +82,18 @@ def with_content(files: DataFrame, path: str = "path", content: str = "content",
 def object_events(events: DataFrame) -> DataFrame:
     """One row per record of every notification, each message counted once.
 
-    A redelivered message keeps its earliest delivery.  Bodies that are not
-    JSON or carry no records give no rows.
+    Of a redelivered message counts the earliest delivery that has records.
+    Bodies that are not JSON or carry no records give no rows.
     """
-    first = (events.groupBy("message_id")
-             .agg(F.min(F.struct("received_at", "body")).alias("m"))
-             .select("message_id", F.col("m.body").alias("body")))
-    parsed = first.select("message_id", F.from_json("body", EVENT_SCHEMA).alias("e"))
-    records = parsed.select("message_id", F.posexplode("e.Records").alias("record_index", "r"))
+    read = events.select("message_id", "received_at", "body", F.from_json("body", EVENT_SCHEMA).alias("e"))
+    first = (read.where(F.size("e.Records") > 0).groupBy("message_id")
+             .agg(F.min_by("e", F.struct("received_at", "body")).alias("e")))
+    return message_records(first)
+
+
+def message_records(messages: DataFrame) -> DataFrame:
+    """One row per record of ``messages`` (``message_id`` and the parsed body ``e``)."""
+    records = messages.select("message_id", F.posexplode("e.Records").alias("record_index", "r"))
     return records.select(
         "message_id", F.col("record_index").cast("int"),
         F.col("r.s3.bucket.name").alias("bucket"),

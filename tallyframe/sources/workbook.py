@@ -4,8 +4,8 @@ Spark has no spreadsheet source, so each workbook is decoded by one task
 with the standard library: a workbook is a zip of XML parts; the workbook
 part names the sheets, its relationships locate the sheet part, and cell
 text comes from the shared-string table, inline strings or the written
-value.  Work is spread across files: a single workbook must fit in a task,
-which the upload size bounds.  Arrow hands the files to the decoder in
+value.  Work is spread across files: a task holds a workbook as stored, its shared
+strings and a few thousand rows at a time.  Arrow hands the files to the decoder in
 batches capped by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
 default), so a task never holds more than one batch of file bytes.
 
@@ -23,6 +23,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -136,8 +137,11 @@ def _cell_text(cell, strings: list[str]) -> str | None:
 def sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]
                ) -> Iterator[tuple[int, dict[int, str]]]:
     """``(sheet row number, {column: text})`` of every row with a value."""
-    counter = 0
-    for _, element in ElementTree.iterparse(z.open(part), events=("end",)):
+    counter, rows = 0, None
+    for event, element in ElementTree.iterparse(z.open(part), events=("start", "end")):
+        if event == "start":
+            rows = element if element.tag == _q("sheetData") else rows
+            continue
         if element.tag != _q("row"):
             continue
         counter = int(element.get("r") or counter + 1)
@@ -149,7 +153,8 @@ def sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]
             text = _cell_text(cell, strings)
             if text is not None:
                 cells[position] = text
-        element.clear()
+        if rows is not None:
+            rows.clear()  # else the rows read so far would pile up in it
         if cells:
             yield counter, cells
 
@@ -158,40 +163,57 @@ def sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]
 DAMAGED = (zlib.error, RuntimeError, NotImplementedError, zipfile.LargeZipFile)
 
 
-def decode_workbook(content: bytes, sheet: str):
-    """``(status, headers, rows)`` for one workbook.
+#: Rows of a sheet held at a time.
+PIECE = 5000
+
+
+def _named_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator:
+    """The header names in column order, then ``(row_number, keys, values)`` of each row below them."""
+    rows = iter(sheet_rows(z, part, strings))
+    header_row, header_cells = next(rows, (0, {}))
+    names = {col: text.strip() for col, text in header_cells.items()}
+    yield [names[c] for c in sorted(names)]
+    for number, cells in rows:
+        known = [c for c in sorted(cells) if c in names]
+        yield number - header_row - 1, [names[c] for c in known], [cells[c] for c in known]
+
+
+def sheet_pieces(content: bytes, sheet: str) -> Iterator[tuple]:
+    """``(status, headers, rows)`` of one workbook, in pieces of at most PIECE rows.
 
     ``rows`` holds ``(row_number, keys, values)`` where ``row_number`` counts
     from the row after the header, so skipped rows leave gaps.  Header names
-    are stripped; cells under no header are left out.
+    are stripped; cells under no header are left out.  A sheet with more rows
+    is read to its end first, so that damage further down leaves no rows.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         part = _sheet_part(z, sheet)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError, *DAMAGED):
-        return NOT_A_WORKBOOK, None, []
-    if part is None or part not in z.namelist():
-        return MISSING_SHEET, None, []
-    try:
+        if part is None or part not in z.namelist():
+            yield MISSING_SHEET, None, []
+            return
         strings = _shared_strings(z, _related_part(z, "sharedStrings"))
-        rows = iter(sheet_rows(z, part, strings))
-        first = next(rows, None)
-        if first is None:
-            return OK, [], []
-        header_row, header_cells = first
-        names = {col: text.strip() for col, text in header_cells.items()}
-        headers = [names[c] for c in sorted(names)]
+        rows = _named_rows(z, part, strings)
+        headers = next(rows)
         if len(set(headers)) != len(headers):
-            return DUPLICATE_HEADERS, headers, []
-        out = []
-        for number, cells in rows:
-            keys = [names[c] for c in sorted(cells) if c in names]
-            values = [cells[c] for c in sorted(cells) if c in names]
-            out.append((number - header_row - 1, keys, values))
-        return OK, headers, out
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError,
-            EOFError, *DAMAGED):
-        return NOT_A_WORKBOOK, None, []
+            yield DUPLICATE_HEADERS, headers, []
+            return
+        piece = list(islice(rows, PIECE))
+        more = sum(1 for _ in rows)
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError, EOFError, *DAMAGED):
+        yield NOT_A_WORKBOOK, None, []
+        return
+    yield OK, headers, piece
+    if more:
+        rest = islice(_named_rows(z, part, strings), PIECE + 1, None)
+        while piece := list(islice(rest, PIECE)):
+            yield OK, headers, piece
+
+
+def decode_workbook(content: bytes, sheet: str):
+    """``(status, headers, rows)`` of one workbook, all rows of :func:`sheet_pieces` together."""
+    pieces = list(sheet_pieces(content, sheet))
+    return *pieces[0][:2], [row for *_, rows in pieces for row in rows]
 
 
 def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
@@ -211,7 +233,6 @@ def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for key, bucket, value in zip(pdf["object_key"], pdf["bucket"], pdf[source]):
-                out = []
                 if source == "content":
                     content = bytes(value)
                 else:
@@ -220,10 +241,9 @@ def read_sheets(files: DataFrame, sheet: str = "AutoPopulate") -> DataFrame:
                     except (OSError, ValueError):
                         yield frame([(key, bucket, MISSING_OBJECT, None, None, None, None)])
                         continue
-                status, headers, rows = decode_workbook(content, sheet)
-                out.append((key, bucket, status, headers, None, None, None))
-                out.extend((key, bucket, None, headers, n, k, v) for n, k, v in rows)
-                yield frame(out)
+                for i, (status, headers, rows) in enumerate(sheet_pieces(content, sheet)):
+                    out = [] if i else [(key, bucket, status, headers, None, None, None)]
+                    yield frame(out + [(key, bucket, None, headers, n, k, v) for n, k, v in rows])
 
     wanted = files.select("object_key", "bucket", source)
     if source == "path":  # paths are small; adaptive execution would put them all in one task

@@ -37,7 +37,7 @@ def test_fetch_keeps_failures_as_error_rows(spark):
     quotes = [r for r in out if r.error is None]
     errors = [r for r in out if r.error is not None]
     assert len(quotes) == 58
-    assert [(r.symbol, r.error.split(":")[0]) for r in errors] == [("S13", "ConnectionError")]
+    assert sorted((r.symbol, r.error.split(":")[0]) for r in errors) == [("S13", "ConnectionError"), ("S42", "nothing returned")]
     assert sorted({r.batch for r in out}) == [0, 1, 2]
 
 

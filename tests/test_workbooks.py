@@ -10,7 +10,11 @@ import os
 import tempfile
 from urllib.parse import quote_plus
 
-from tallyframe.plans.workbooks import (Conversion, encounter_totals, month_number, workbooks_to_csv, write_conversion,
+import pytest
+from pyspark.sql import functions as F
+
+from tallyframe.plans.workbooks import (MISSING_TOKENS, REPORT_COLUMNS, Conversion, _conversion, csv_output_collisions, encounter_totals,
+                                        month_number, published_csv_records, workbook_sheet_rows, workbooks_to_csv, write_conversion,
                                         written_collisions)
 from tallyframe.sources.files import object_events
 from tallyframe.sources.workbook import decode_workbook
@@ -103,8 +107,8 @@ def test_csv_round_trip(spark):
     conv = Conversion(events_for(spark, ["in/s/a.xlsx"]), files_for(spark, {"in/s/a.xlsx": book}))
     dest = tempfile.mkdtemp(prefix="csv-out-")
     write_conversion(conv, dest)
-    files = glob.glob(os.path.join(dest, "csv", "*", "*", "*", "*.txt"))
-    assert len(files) == 1
+    files = glob.glob(os.path.join(dest, "output", "s", "*"))
+    assert files == [os.path.join(dest, "output", "s", "a.csv")]
     text = open(files[0], encoding="utf-8").read().splitlines()
     assert text == ['row_number,ID,Name,Month,Year,Count,Encounters,Appointments,"Extra, col"',
                     '0,1,"Acme, ""Inc""",May,2024,1,2,3,z',
@@ -161,29 +165,84 @@ def test_a_row_under_unnamed_columns_is_kept_without_cells():
     assert status is None and rows == [(0, ["ID"], ["1"]), (1, [], [])]
 
 
-def csv_texts(dest):
-    return sorted(open(f, encoding="utf-8").read() for f in glob.glob(os.path.join(dest, "csv", "*", "*", "*", "*.txt")))
-
-
-def test_an_empty_report_and_workbooks_with_one_output_key_keep_their_own_csv(spark):
+def test_the_first_of_workbooks_with_one_output_key_keeps_its_csv(spark):
     dest = tempfile.mkdtemp(prefix="csv-own-")
     book = {k: xlsx({"AutoPopulate": [["ID", k], [n, "x"]]}) for n, k in enumerate("abc")}
-    first = {"one/r.xlsx": book["a"], "two/r.xlsx": book["b"], "one/empty.xlsx": xlsx({"AutoPopulate": [["ID"]]})}
+    first = {"two/r.xlsx": book["b"], "one/r.xlsx": book["a"], "one/empty.xlsx": xlsx({"AutoPopulate": [["ID", " "]]}), "one/../../x.xlsx": book["a"]}
     later = {"three/r.xlsx": book["c"]}
-    for batch, contents in enumerate([first, later]):
-        write_conversion(Conversion(events_for(spark, contents), files_for(spark, contents)), dest, str(batch))
+    for batch, contents in [("0", first), ("1", later), ("1", later)]:
+        write_conversion(Conversion(events_for(spark, contents), files_for(spark, contents)), dest, batch)
     head = "row_number,ID,Name,Month,Year,Count,Encounters,Appointments"
-    assert csv_texts(dest) == sorted([f"{head}\n", f"{head},a\n0,0,,,,,,,x\n", f"{head},b\n0,1,,,,,,,x\n", f"{head},c\n0,2,,,,,,,x\n"])
+    texts = {os.path.relpath(f, dest): open(f, encoding="utf-8").read() for f in glob.glob(os.path.join(dest, "output", "**"), recursive=True, include_hidden=True) if os.path.isfile(f) and not f.endswith(".crc")}
+    assert texts == {"output/empty.csv": f"{head}\n", "output/r.csv": f"{head},a\n0,0,,,,,,,x\n"}
     collisions = [(r.output_key, r.object_keys) for r in written_collisions(spark, dest).collect()]
     assert collisions == [("output/r.csv", ["one/r.xlsx", "three/r.xlsx", "two/r.xlsx"])]
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_published_records_equal_the_converted_rows(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    rows, extras, sheets = {}, {}, {}
+    taken = {r.output_key for r in csv_output_collisions(spark, base).collect()}
+    known = {name for column in REPORT_COLUMNS for name in column[:2]} | {""}
+    conversion = _conversion(spark, base)
+    for r in conversion.converted.collect():
+        extras[r.object_key] = [h for h in r.headers if h not in known]
+        rows.setdefault(r.object_key, [])
+    for r in workbook_sheet_rows(spark, base).collect():
+        sheets[r.object_key, r.row_number] = r.cells
+    for r in workbooks_to_csv(spark, base).collect():
+        rows[r.object_key].append(r)
+    expected = {}
+    for key, own in rows.items():
+        path = "output/" + key.split("/", 1)[1][:-5] + ".csv"
+        text = lambda x: "" if x is None or x in MISSING_TOKENS else str(x)
+        if path not in taken:
+            expected[path, 0] = ["row_number", *[c for c, _, _ in REPORT_COLUMNS], *extras[key]]
+            for n, r in enumerate(sorted(own, key=lambda r: r.row_number), 1):
+                expected[path, n] = [text(r[c]) for c in expected[path, 0][:8]] + [text(sheets[key, r.row_number].get(h)) for h in extras[key]]
+    assert {(r.output_key, r.record): r.fields for r in published_csv_records(spark, base).collect()} == expected
+
+
+def test_long_sheets_come_in_pieces_and_damage_leaves_none(monkeypatch):
+    from tallyframe.sources import workbook
+
+    monkeypatch.setattr(workbook, "PIECE", 10)
+    book = xlsx({"S": [["ID"], *[[i] for i in range(35)]]})
+    pieces = list(workbook.sheet_pieces(book, "S"))
+    assert [len(rows) for *_, rows in pieces] == [10, 10, 10, 5]
+    assert [row for *_, rows in pieces for row in rows] == [(i, ["ID"], [str(i)]) for i in range(35)]
+    assert list(workbook.sheet_pieces(damaged(book), "S")) == [("not_a_workbook", None, [])]
+
+
+def test_the_stream_counts_messages_and_then_objects_once(spark):
+    from tallyframe.streaming.workbook_stream import read_rows, stream_workbooks
+
+    work = tempfile.mkdtemp(prefix="redelivered-")
+    contents = {f"in/{name}.xlsx": xlsx({"AutoPopulate": [["ID"], [n]]}) for n, name in enumerate("abcde")}
+
+    def told(message, day, *names):
+        records = [{"s3": {"bucket": {"name": "b"}, "object": {"key": f"in/{name}.xlsx"}}} for name in names]
+        return {"message_id": message, "received_at": dt.datetime(2024, 1, day), "body": json.dumps({"Records": records})}
+
+    # made-up deliveries: m1 comes again with other objects, m2 first without any, two at one time
+    arrivals = [[told("m1", 1, "a"), told("m2", 1), told("m3", 2, "c"), told("m3", 2, "b")],
+                [told("m1", 3, "d"), told("m2", 3, "e"), told("m4", 4, "a")]]
+    for rows in arrivals:
+        make_table(spark, "workbook_events", rows).coalesce(1).write.mode("append").parquet(f"{work}/src")
+    files = files_for(spark, contents)
+    stream_workbooks(spark, f"{work}/src", lambda: files, f"{work}/out", f"{work}/ckpt", state_partitions=2).awaitTermination()
+    batch = Conversion(make_table(spark, "workbook_events", sum(arrivals, [])), files).rows()
+    got = sorted(r.object_key for r in read_rows(spark, f"{work}/out").collect())
+    assert got == ["in/a.xlsx", "in/b.xlsx", "in/e.xlsx"] == sorted(r.object_key for r in batch.collect())
+
+
 def test_the_stream_finds_workbooks_uploaded_after_its_start(spark):
     from tallyframe.streaming.workbook_stream import read_rows, stream_workbooks
 
     work, contents, batches = tempfile.mkdtemp(prefix="late-upload-"), {}, []
     for name in ("a", "b"):
-        events_for(spark, [f"in/{name}.xlsx"]).coalesce(1).write.mode("append").parquet(f"{work}/src")
+        events_for(spark, [f"in/{name}.xlsx"]).withColumn("message_id", F.concat("message_id", F.lit(name))).coalesce(1).write.mode("append").parquet(f"{work}/src")
 
     def stored():
         batches.append(1)  # every batch finds one more workbook
