@@ -11,20 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import ensure_checkpoint_dir
+from tallyframe.session import shared_folder
 
 #: Whether the shuffle files of a query go once it is done. Passes would otherwise pile them up.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's checkpoint folder.
-
-    Where no checkpoint folder is set, one under the SQL warehouse is used, which
-    every executor shares as well.
-    """
+    """``df`` computed once and written to the session's checkpoint folder."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    shared_folder(spark)
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
     try:

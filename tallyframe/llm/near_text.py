@@ -237,8 +237,10 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     groups = near_duplicates(docs, words=words, percent=percent).where("group_key is not null").select(
         "text_key", "group_key").distinct().withColumnsRenamed({"text_key": "_text_key", "group_key": "_group_key"})
     marked = docs.withColumn("_text_key", F.md5(F.coalesce("text", F.lit("")))).join(groups, "_text_key", "left")
-    row = F.struct(F.col("doc_id").isNull().alias("_no_id"), *[F.col(c) for c in ["doc_id", *[c for c in docs.columns if c != "doc_id"]]])
-    first = marked.where("_group_key is not null").groupBy("_group_key").agg(F.min(row).alias("_row"))
+    # by its id, then by its values where these can be ordered
+    plain = [c for c in docs.columns if c != "doc_id" and not any(x in docs.schema[c].dataType.simpleString() for x in ("map<", "variant"))]
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", *plain)
+    first = marked.where("_group_key is not null").groupBy("_group_key").agg(F.min_by(F.struct(*docs.columns), order).alias("_row"))
     return first.select(*[F.col("_row")[c].alias(c) for c in docs.columns]).union(
         marked.where("_group_key is null").select(docs.columns))
 

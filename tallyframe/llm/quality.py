@@ -8,8 +8,10 @@ half of its words with them is rejected.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,22 +20,28 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 #: A document is rejected if more than this share of its words stood in failing lines.
 MOST_REMOVED = 0.5
-#: Phrases of notices that sites put around their texts, matched in lines of up to 40 words.
+#: Phrases of notices that sites put around their texts. A line fails where they make up a quarter of its words or more.
 BOILERPLATE = re.compile(
-    r"all rights reserved|cookie policy|accept cookies|privacy policy|terms of (?:use|service)|"
+    r"all rights reserved|cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|"
     r"licen[cs]ed under|subscribe to our newsletter|click here|sign up now|enable javascript|"
-    r"skip to (?:main )?content|share on (?:facebook|twitter)|powered by", re.IGNORECASE)
+    r"skip to (?:main )?content|share on (?:facebook|twitter)|powered by|"
+    r"alle rechte vorbehalten|datenschutzerklärung|cookies akzeptieren|newsletter abonnieren|hier klicken|"
+    r"tous droits réservés|politique de confidentialité|accepter les cookies|cliquez ici|"
+    r"todos los derechos reservados|política de privacidad|aceptar (?:las )?cookies|haga clic aquí", re.IGNORECASE)
 SEPARATORS = re.compile(r"(?:^|\s)[|»›>•·/](?=\s|$)")
+#: Marks that end or divide sentences in any script: Unicode's other punctuation, without signs that prose doesn't need.
+MARKS = re.compile("[" + re.escape("".join(
+    c for c in map(chr, range(0x10000)) if unicodedata.category(c) == "Po" and c not in "\"#%&'*/@\\")) + "]")
 
 
-def line_fails(line: str, words: list[str]) -> str | None:
-    """The first rule that a line with these words breaks, or None."""
+def line_fails(line: str, words: list[str], in_table: bool = False) -> str | None:
+    """The first rule that a line with these words breaks, or None. Rows of tables may hold any number of separators."""
     n = len(words)
-    if len(SEPARATORS.findall(line)) * 4 >= n and n > 1:
+    if n > 1 and not in_table and len(SEPARATORS.findall(line)) * 4 >= n:
         return "navigation"
-    if n <= 40 and BOILERPLATE.search(line):
+    if n <= 40 and 4 * sum(len(phrase.split()) for phrase in BOILERPLATE.findall(line)) >= n > 0:
         return "boilerplate"
-    if sum(map(line.count, SYMBOLS)) > 0.5 * n:
+    if not in_table and sum(map(line.count, SYMBOLS)) > 0.5 * n:
         return "symbols"
     if n >= 5:
         letters = sum(map(str.isalpha, line))
@@ -44,11 +52,21 @@ def line_fails(line: str, words: list[str]) -> str | None:
     if n >= 10:
         if len(set(words)) < 0.25 * n and max(Counter(words).values()) > 0.2 * n:
             return "repetition"
-        if n >= 20 and not any(mark in line for mark in ".,;:?!。、，"):
+        if n >= 20 and not in_table and not MARKS.search(line):
             return "punctuation"
     return None
 
 
+def table_rows(lines: list[str]) -> set[int]:
+    """The numbers of lines that stand in a table: three or more different ones in a row, cut by the same number of bars, two at least."""
+    found: set[int] = set()
+    for bars, rows in groupby(enumerate(lines), lambda row: row[1].count("|")):
+        rows = list(rows)
+        if bars >= 2 and len({line for _, line in rows}) >= 3:
+            found.update(i for i, _ in rows)
+    return found
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words that stand in three-word windows found twice or more."""
     windows = list(zip(words, words[1:], words[2:]))
@@ -72,13 +90,15 @@ def assess(text: str) -> tuple[int, int, int, int, int, bool, int, int, bool, st
     seen: set[str] = set()
     duplicates = removed_lines = removed_words = 0
     kept = []
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    tables = table_rows(lines) if text.count("|") >= 6 else ()
+    for number, line in enumerate(lines):
         parts = line.split()
         if parts or line.strip(" \t\v\f\r"):
             if line in seen:
                 duplicates += 1
             seen.add(line)
-            if line_fails(line, parts):
+            if line_fails(line, parts, number in tables):
                 removed_lines += 1
                 removed_words += len(parts)
                 continue

@@ -26,6 +26,8 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Characters of base64 in either form; other encodings use some of them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
+#: Classes of characters and their numbers; the encoding of a run has those that the run uses.
+ALPHABETS = {"[a-z]": 26.0, "[A-Z]": 26.0, "[0-9]": 10.0, "[+/_-]": 2.0}
 FALSE_FINDS = 0.01
 #: Evidence is counted in tenths of a decimal power, up to this many.
 STEPS = 400
@@ -47,7 +49,8 @@ def evidence(run: Column) -> Column:
     letters = F.split(F.lit(ALPHABET), "")
     counts = F.transform(letters, lambda c: (n - F.length(F.replace(run, c, F.lit("")))).cast("double"))
     equal = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * (c - 1) / 2)
-    size = F.when(run.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 16.0).when(run.rlike("^[A-Z2-7]+=*$"), 32.0).otherwise(64.0)
+    classes_used = sum(F.when(run.rlike(some), size).otherwise(0.0) for some, size in ALPHABETS.items())
+    size = F.when(run.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 16.0).when(run.rlike("^(?=.*[2-7])[A-Z2-7]+=*$"), 32.0).otherwise(classes_used)
     pairs = n * (n - 1) / 2
     # fewer equal pairs than a name has; an even use of the inferred alphabet leaves pairs / size of them
     usual = F.greatest(pairs * EQUAL, pairs * 1.6 / size)

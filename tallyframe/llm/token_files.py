@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.encoder import encoder, tokenizer_json
-from tallyframe.session import ensure_checkpoint_dir
+from tallyframe.session import shared_folder
 
 PAGE, BLOCK, PERCENTILE = 65_536, 1024, 99
 
@@ -142,7 +142,6 @@ def read_tokens(spark: SparkSession, path: str, digest_only: bool = False) -> Da
 
 def token_file_index(spark, sf_dir: str) -> DataFrame:
     """Where each of ``documents`` lies in freshly written token files, and the checksum of its ids as read back."""
-    folder = ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    path = f"{folder}/tokens-{uuid.uuid4()}"
+    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4()}"
     write_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
     return read_tokens(spark, path, digest_only=True).drop("token_ids").withColumnRenamed("id", "doc_id")

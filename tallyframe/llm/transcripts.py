@@ -27,23 +27,30 @@ STATES = 2 * len(ROLES)  # state 2 * role begins a turn, the next one goes on
 MARKERS = {
     "system": "system|instructions?|context",
     "user": "user|human|customer|client|question|q|me",
-    "assistant": "assistant|ai|bot|agent|answer|a|model|support",
+    "assistant": "assistant|ai|bot|agent|answer|a|support",
 }
 MARKER = rf"^\s*[\[<*#]*\s*(?i:{'|'.join(MARKERS.values())})\s*[\]>*]*\s*:\s*"
 SEEN = 4 * 3 * 2
 SEGMENT = 4096
 #: Labelled lines that the model is counted from, at most.
 SAMPLE = 50_000
+#: Lines that count beforehand for what is expected of a state: its own marker, and else what all lines show.
+EXPECTED = 5.0
 
 
-def seen(line: Column) -> Column:
-    """What the model sees of a line, a number below SEEN."""
+def marked_role(line: Column) -> Column:
+    """1 to 3 for the role that a line's speaker marker suggests, 0 without one."""
     marker = F.lower(F.regexp_extract(line, MARKER.replace("(?i:", "((?i:").replace(r")\s*[\]>*]*\s*:", r"))\s*[\]>*]*\s*:"), 1))
     role = F.lit(0)
     for i, role_name in enumerate(ROLES):
         role = F.when(marker.rlike(f"^(?:{MARKERS[role_name]})$"), i + 1).otherwise(role)
+    return role
+
+
+def seen(line: Column) -> Column:
+    """What the model sees of a line, a number below SEEN."""
     length = F.when(F.length(line) < 60, 0).when(F.length(line) < 240, 1).otherwise(2)
-    return (role * 6 + length * 2 + F.when(line.rlike(r"\?\s*$"), 1).otherwise(0)).cast("int")
+    return (marked_role(line) * 6 + length * 2 + F.when(line.rlike(r"\?\s*$"), 1).otherwise(0)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -55,23 +62,40 @@ class Model:
     shows: np.ndarray
 
 
+def _usual(state: np.ndarray, part: np.ndarray, n: int) -> np.ndarray:
+    """How often each state shows each of ``n`` values; states with few lines lean on all lines."""
+    all_lines = np.bincount(part, minlength=n) + 1.0
+    counts = np.tile(EXPECTED * all_lines / all_lines.sum(), (STATES, 1))
+    np.add.at(counts, (state, part), 1)
+    return counts
+
+
 def learn_model(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """Counts a model from lines (transcript, position, text, role, begins).
 
     Uses the ``sample`` lines whose transcripts have the smallest hashes. Lines with
     other roles or nulls are left out; every chance keeps a small part for what the
-    lines don't show, so an empty table gives an even model.
+    lines don't show, so an empty table gives an even model but for speaker markers.
+    Marker, length and question are counted apart and taken as independent, so that a
+    combination never met before still speaks for the role that each of its parts does.
     """
     rows = (labelled.where(F.col("role").isin(ROLES) & F.col("text").isNotNull() & F.col("begins").isNotNull())
             .select(F.xxhash64("transcript").alias("order"), "position", "role", "begins", seen(F.col("text")).alias("seen"))
             .orderBy("order", "position").limit(sample).toPandas())
-    first, after, shows = np.full(STATES, 0.1), np.full((STATES, STATES), 0.1), np.full((STATES, SEEN), 0.1)
+    first, after = np.full(STATES, 0.1), np.full((STATES, STATES), 0.1)
+    # a role's own marker begins its turns, and none stands in their other lines, however rare the role
+    markers = np.full((STATES, 4), 0.01)
+    markers[np.arange(STATES), [1, 0, 2, 0, 3, 0]] += EXPECTED
     state = rows["role"].map(ROLES.index).to_numpy(int) * 2 + ~rows["begins"].to_numpy(bool)
     same = rows["order"].to_numpy()[1:] == rows["order"].to_numpy()[:-1]
     np.add.at(first, state[np.concatenate([[True], ~same])[: len(state)]], 1)
     np.add.at(after, (state[:-1][same], state[1:][same]), 1)
-    np.add.at(shows, (state, rows["seen"].to_numpy(int)), 1)
-    return Model(*(np.log(x / x.sum(-1, keepdims=True)) for x in (first, after, shows)))
+    code = rows["seen"].to_numpy(int)
+    np.add.at(markers, (state, code // 6), 1)
+    lengths, asks = (_usual(state, part, n) for part, n in ((code // 2 % 3, 3), (code % 2, 2)))
+    first, after, markers, lengths, asks = (np.log(x / x.sum(-1, keepdims=True)) for x in (first, after, markers, lengths, asks))
+    shows = markers[:, :, None, None] + lengths[:, None, :, None] + asks[:, None, None, :]
+    return Model(first, after, shows.reshape(STATES, SEEN))
 
 
 def _sums(rows: pa.Table, model: Model) -> pa.RecordBatch:
@@ -124,8 +148,8 @@ def _path(rows: pa.Table, model: Model) -> pa.RecordBatch:
 def parse_transcripts(lines: DataFrame, model: Model) -> DataFrame:
     """Turns of the transcripts in ``lines`` (transcript, position, text), roles recovered.
 
-    One row per turn: ``transcript``, ``turn`` (from 0), ``role``, ``text`` without its
-    speaker marker, and ``rendered``, the turn in the form
+    One row per turn: ``transcript``, ``turn`` (from 0), ``role``, ``text`` without the
+    marker of that role, and ``rendered``, the turn in the form
     ``<|im_start|>role``, text, ``<|im_end|>``; turns in order make up the conversation.
 
     Lines of one position are ordered by text. Null texts count as empty lines; lines
@@ -150,6 +174,9 @@ def parse_transcripts(lines: DataFrame, model: Model) -> DataFrame:
     turns = (path.join(earlier, ["transcript", "segment"])
              .groupBy("transcript", F.greatest(F.col("earlier") + F.col("turns") - 1, F.lit(0)).alias("turn"))
              .agg(F.array_sort(F.collect_list(F.struct("position", "text", "role"))).alias("lines")))
-    text = F.regexp_replace(F.array_join(F.col("lines.text"), "\n"), MARKER, "")
-    return turns.select("transcript", "turn", F.col("lines")[0]["role"].alias("role"), text.alias("text")).withColumn(
+    text, role = F.array_join(F.col("lines.text"), "\n"), F.col("lines")[0]["role"]
+    # a marker of another role is part of the text
+    spoken = F.get(F.array(*map(F.lit, ROLES)), marked_role(F.col("lines")[0]["text"]) - 1) == role
+    text = F.when(spoken, F.regexp_replace(text, MARKER, "")).otherwise(text)
+    return turns.select("transcript", "turn", role.alias("role"), text.alias("text")).withColumn(
         "rendered", F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n")))

@@ -80,6 +80,8 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 7, 8]
     assert one_of_each_group(kept.limit(0)).count() == 0
+    tagged = spark.createDataFrame([(2, text, {"a": 1}), (1, text, {"b": 2})], "doc_id long, text string, tags map<string, int>")
+    assert [(r.doc_id, r.tags) for r in one_of_each_group(tagged).collect()] == [(1, {"b": 2})]
 
 
 def test_near_vectors_equal_brute_force(spark):
