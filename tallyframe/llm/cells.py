@@ -33,10 +33,10 @@ def in_cells(members: DataFrame, bucket: str, key: str) -> DataFrame:
 
 
 def to_compare(rows: pa.Table) -> np.ndarray:
-    """Which pairs (row, later row) of a cell are to be compared."""
-    parts = rows["part"].to_numpy()
-    wanted = np.triu(np.ones((len(parts), len(parts)), bool), 1)
-    return wanted & (parts[:, None] != parts[None, :]) if rows["cross"][0].as_py() else wanted
+    """Which pairs (row, later row) of one or more whole cells are to be compared."""
+    parts, cells, cross = (rows[c].to_numpy() for c in ("part", "cell", "cross"))
+    wanted = np.triu(cells[:, None] == cells[None, :], 1)
+    return wanted & (~cross[:, None] | (parts[:, None] != parts[None, :])) if cross.any() else wanted
 
 
 def ties(linked: np.ndarray) -> np.ndarray:
@@ -50,20 +50,30 @@ def ties(linked: np.ndarray) -> np.ndarray:
         group = lowest
 
 
-def compare_cells(cells: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, *order: str) -> DataFrame:
-    """The rows that ``compare`` returns for each cell, a table of its rows in the order of the columns ``order``."""
+def compare_cells(cells: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, *order: str,
+                  together: int = 1) -> DataFrame:
+    """The rows that ``compare`` returns for each cell, a table of its rows in the order of the columns ``order``.
+
+    With ``together``, it gets several whole cells at a time until they have that many rows.
+    """
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        rows, last = 0, None
         for batch in batches:
+            if not len(batch):
+                continue
             names = batch["cell"].to_numpy(zero_copy_only=False)
-            edges = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)]
-            for start, stop in zip(edges, edges[1:]):
-                if held and start < stop and held[-1]["cell"][0] != batch["cell"][start]:
-                    yield compare(pa.Table.from_batches(held))
-                    held = []
-                if start < stop:
-                    held.append(batch.slice(start, stop - start))
+            starts = np.flatnonzero(names[1:] != names[:-1]) + 1
+            if held and names[0] != last:
+                starts = np.concatenate([[0], starts])
+            begin = 0
+            while (i := np.searchsorted(starts, begin + max(together - rows, 0 if held else 1))) < len(starts):
+                held.append(batch.slice(begin, starts[i] - begin))
+                yield compare(pa.Table.from_batches(held))
+                held, rows, begin = [], 0, int(starts[i])
+            held.append(batch.slice(begin))
+            rows, last = rows + len(batch) - begin, names[-1]
         if held:
             yield compare(pa.Table.from_batches(held))
 

@@ -31,6 +31,8 @@ AXES = 64
 #: Hash tables, each with two bytes of the code as its key.
 TABLES = 64
 BITS = 16 * TABLES
+#: Rows of small cells compared in one step, and pairs whose codes are held at a time.
+TOGETHER, PAIRS = 256, 50_000
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -76,15 +78,22 @@ def _codes(batches: Iterable[pa.RecordBatch], mean: np.ndarray, projection: np.n
 
 
 def _links(rows: pa.Table, least: float) -> pa.RecordBatch:
-    """Per vector of a cell: the vectors that it links with first here, and one member of its group."""
+    """Per vector of some cells: the vectors that it links with first here, and one member of its group."""
     keys, copies = np.array(rows["key"].to_pylist(), object), rows["copies"].to_numpy()
-    vectors, wanted = _unit(rows["vector"].to_pylist()), to_compare(rows)
-    wanted &= vectors @ vectors.T >= least
-    if wanted.any():
-        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint16).reshape(len(keys), TABLES)
-        for earlier in range(rows["table"][0].as_py()):  # those that met in an earlier table count there
-            wanted &= codes[:, None, earlier] != codes[None, :, earlier]
-    linked = wanted | wanted.T
+    linked = np.zeros((len(keys), len(keys)), bool)
+    # cells hold vectors of one length, but neighbouring cells may differ
+    sizes = np.array([len(x) for x in rows["vector"].to_pylist()])
+    wanted = to_compare(rows)
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        vectors = _unit(rows["vector"].take(pa.array(own)).to_pylist())
+        wanted[np.ix_(own, own)] &= vectors @ vectors.T >= least
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint16).reshape(len(keys), TABLES)
+    p, q = np.nonzero(wanted)
+    for i in range(0, len(p), PAIRS):  # those that met in an earlier table count there
+        a, b = p[i : i + PAIRS], q[i : i + PAIRS]
+        linked[a, b] = (codes[a] == codes[b]).argmax(1) == rows["table"].to_numpy()[a]
+    linked |= linked.T
     group = ties(linked)
     some = linked.any(1)
     return pa.RecordBatch.from_arrays(
@@ -128,7 +137,7 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     shared = filed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     cells = in_cells(filed.join(shared, "bucket"), "bucket", "key").drop("bucket")
     found = saved(compare_cells(cells.join(coded.select("key", "copies", "vector", "code"), "key"),
-                                lambda cell: _links(cell, cosine), "key string, n long, tie string"))
+                                lambda cell: _links(cell, cosine), "key string, n long, tie string", together=TOGETHER))
 
     groups = components(found.select(F.col("key").alias("a"), F.col("tie").alias("b"))).withColumnRenamed("node", "key")
     known = (classes.select("key", "id", "copies").join(found.groupBy("key").agg(F.sum("n").alias("n")), "key", "left")

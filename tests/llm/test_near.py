@@ -99,7 +99,7 @@ def test_near_vectors_equal_brute_force(spark):
     expected = groups(links, range(n + len(odd)))
     missed = [i for i in got if got[i] != (sum(i in link for link in links), expected[i], expected[i] == i)]
     assert len(got) == n + len(odd) and len(links) > 20
-    assert len(missed) <= 0.1 * n and not [i for i in missed if i >= n]
+    assert not missed
 
 
 def test_vectors_just_above_the_threshold_are_linked(spark):
