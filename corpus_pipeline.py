@@ -16,7 +16,7 @@ from tallyframe.llm.packing import pack
 from tallyframe.llm.pii import mask_personal_data
 from tallyframe.llm.quality import clean_documents
 from tallyframe.llm.site_lines import clean_site_lines
-from tallyframe.session import ensure_checkpoint_dir
+from tallyframe.session import shared_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; returns the pieces of the packed sequences."""
-    shared = ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    folder = f"{shared}/corpus-{uuid.uuid4()}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
