@@ -102,7 +102,8 @@ def test_near_vectors_equal_brute_force(spark):
     assert not missed
 
 
-def test_vectors_just_above_the_threshold_are_linked(spark):
+@pytest.mark.parametrize("key_bytes", [None, 3])
+def test_vectors_just_above_the_threshold_are_linked(spark, key_bytes):
     chance = np.random.default_rng(8)
     first, other = chance.normal(size=(2, 900, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
@@ -111,5 +112,5 @@ def test_vectors_just_above_the_threshold_are_linked(spark):
     cosine = np.repeat([0.9301, 0.94, 0.95], 300)[:, None]
     vectors = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * other])
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
-    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), key_bytes=key_bytes).collect()
     assert len(got) == 1800 and not [r for r in got if (r.n_links, r.component_id) != (1, r.id % 900)]
