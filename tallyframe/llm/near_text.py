@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.cells import compare_cells, in_cells, ties, to_compare
 from tallyframe.llm.components import components, saved
 from tallyframe.llm.shingles import shingle_set, text_bytes
+from tallyframe.llm.spans import unused
 
 #: Values in a sketch. At a similarity of 0.8 the estimate strays by 0.05 (one standard deviation).
 RETAINED = 64
@@ -234,15 +235,15 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Documents without words stay, each on its own. Columns are unchanged.
     """
+    text_key, group_key = unused(docs, "_text_key", "_group_key")
     groups = near_duplicates(docs, words=words, percent=percent).where("group_key is not null").select(
-        "text_key", "group_key").distinct().withColumnsRenamed({"text_key": "_text_key", "group_key": "_group_key"})
-    marked = docs.withColumn("_text_key", F.md5(F.coalesce("text", F.lit("")))).join(groups, "_text_key", "left")
+        F.col("text_key").alias(text_key), F.col("group_key").alias(group_key)).distinct()
+    marked = docs.withColumn(text_key, F.md5(F.coalesce("text", F.lit("")))).join(groups, text_key, "left")
     # by its id, then by its values where these can be ordered
     plain = [c for c in docs.columns if c != "doc_id" and not any(x in docs.schema[c].dataType.simpleString() for x in ("map<", "variant"))]
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *plain)
-    first = marked.where("_group_key is not null").groupBy("_group_key").agg(F.min_by(F.struct(*docs.columns), order).alias("_row"))
-    return first.select(*[F.col("_row")[c].alias(c) for c in docs.columns]).union(
-        marked.where("_group_key is null").select(docs.columns))
+    first = marked.where(F.col(group_key).isNotNull()).groupBy(group_key).agg(F.min_by(F.struct(*docs.columns), order).alias("row"))
+    return first.select("row.*").union(marked.where(F.col(group_key).isNull()).select(docs.columns))
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

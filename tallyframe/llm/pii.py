@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.spans import count, found, listed, masked, merged, near_words
+from tallyframe.llm.spans import count, found, listed, masked, merged, near_words, unused
 
 #: Kinds in the order in which spans of one start are listed.
 KINDS = ["email", "ip", "card", "phone", "iban", "tax_id", "local_phone"]
@@ -95,10 +95,12 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` follows where there is one; null texts stay null.
     """
-    spans = docs.withColumn("_spans", merged(personal_spans(F.coalesce("text", F.lit("")))))
-    done = spans.withColumn("text", F.when(F.size("_spans") > 0, masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
+    [name] = unused(docs, "_spans")
+    some = F.size(name) > 0
+    spans = docs.withColumn(name, merged(personal_spans(F.coalesce("text", F.lit("")))))
+    done = spans.withColumn("text", F.when(some, masked(F.col("text"), F.col(name))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        done = done.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        done = done.withColumn("n_chars", F.when(some, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return done.select(docs.columns)
 
 

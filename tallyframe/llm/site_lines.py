@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.spans import unused
+from tallyframe.operators.skew import salted_join
+
 #: Registers of a sketch as a power of two; estimates stray by 1.04 / sqrt(2 ** REGISTERS).
 REGISTERS = 10
 #: Estimates within this share of the threshold, four standard deviations, are counted exactly.
@@ -51,17 +54,17 @@ def without_shared_lines(docs: DataFrame, text_column: str = "text", site_column
     empty table gives no rows.
     """
     shared = shared_lines(docs, text_column, site_column, sites).select("line")
-    keyed = docs.withColumn("_key", F.md5(text_column))
-    held = (docs.select(F.md5(text_column).alias("_key"), F.explode(F.transform(
-        _lines(F.col(text_column)), lambda x: F.xxhash64(_bare(x)))).alias("line"))
-            .join(shared, "line").groupBy("_key").agg(F.collect_set("line").alias("_shared")))
+    key, found, left = unused(docs, "_key", "_shared", "_kept")
+    own = docs.select(F.md5(text_column).alias(key), F.explode(F.transform(_lines(F.col(text_column)), lambda x: F.xxhash64(_bare(x)))).alias("line"))
+    # one line may stand in a third of all texts
+    held = salted_join(own, shared, ["line"], [key]).groupBy(key).agg(F.collect_set("line").alias(found))
     lines = _lines(F.col(text_column))
-    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(_bare(x))))
-    marked = keyed.join(held, "_key", "left").withColumn("_kept", F.when(F.col("_shared").isNotNull(), F.array_join(kept, "\n")))
-    removes = F.col("_kept").isNotNull() & F.exists(kept, lambda x: _bare(x) != "")
+    kept = F.filter(lines, lambda x: ~F.array_contains(found, F.xxhash64(_bare(x))))
+    marked = docs.withColumn(key, F.md5(text_column)).join(held, key, "left").withColumn(left, F.when(F.col(found).isNotNull(), F.array_join(kept, "\n")))
+    removes = F.col(left).isNotNull() & F.exists(kept, lambda x: _bare(x) != "")
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return marked.select(
-        *[F.when(removes, F.col("_kept")).otherwise(F.col(c)).alias(c) if c == text_column else F.col(c)
+        *[F.when(removes, F.col(left)).otherwise(F.col(c)).alias(c) if c == text_column else F.col(c)
           for c in docs.columns if c not in ("n_lines", "n_removed_lines")],
         F.when(F.col(text_column).isNull(), 0).otherwise(n_lines).alias("n_lines"),
         F.when(removes, n_lines - F.size(kept)).otherwise(0).alias("n_removed_lines"))

@@ -6,7 +6,7 @@ points, the end is exclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,kind:string,score:double,match:string>>"
@@ -71,3 +71,13 @@ def masked(text: Column, spans: Column) -> Column:
 
     rest = F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0))
     return F.concat(F.array_join(F.transform(spans, until), ""), F.substring(text, rest + 1, F.length(text)))
+
+
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, each lengthened until no column of ``docs`` is called so in any case of letters."""
+    taken, found = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
