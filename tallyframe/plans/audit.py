@@ -253,6 +253,20 @@ def changed_order_columns(spark: SparkSession, base: str) -> DataFrame:
     return changed_columns(_pairs(spark, base, ORDER_COLUMNS))
 
 
+def order_events(images: DataFrame, columns: list[str]) -> DataFrame:
+    """What each statement left of each order: ``commit_ts``, ``columns`` and ``removed``.
+
+    A statement that only deletes an order removes it; its ``columns`` are null.
+    Copies of an image count once.
+    """
+    row = F.struct("commit_ts", *columns)
+    new = F.min(F.when(F.col("image") == "inserted", row))
+    old = F.min(F.when(F.col("image") == "deleted", F.col("commit_ts")))
+    return images.groupBy(*PAIR_KEY).agg(new.alias("new"), old.alias("old")).select(
+        *PAIR_KEY, *[f"new.{c}" for c in columns], F.coalesce("new.commit_ts", "old").alias("commit_ts"),
+        F.col("new").isNull().alias("removed"))
+
+
 def stage_spans(images: DataFrame) -> DataFrame:
     """How long each order stayed in each stage, one row per unbroken run of a stage.
 
@@ -260,14 +274,9 @@ def stage_spans(images: DataFrame) -> DataFrame:
     case or trailing spaces are the same stage.  ``left_at`` and ``seconds`` are
     null for the stage an order is still in.
     """
-    row = F.struct("commit_ts", "stage")
-    new = F.min(F.when(F.col("image") == "inserted", row))
-    old = F.min(F.when(F.col("image") == "deleted", row))
     in_order = Window.partitionBy("order_number").orderBy("commit_ts", "stmt_id")
     state = F.struct("removed", code("stage"))
-    events = (images.groupBy(*PAIR_KEY).agg(new.alias("new"), old.alias("old"))
-              .select(*PAIR_KEY, "new.stage", F.coalesce("new.commit_ts", "old.commit_ts").alias("commit_ts"),
-                      F.col("new").isNull().alias("removed"))
+    events = (order_events(images, ["stage"])
               .withColumn("starts", F.col("removed") | ~F.lag(state).over(in_order).eqNullSafe(state))
               .withColumn("number", F.row_number().over(in_order))
               .withColumn("events", F.count(F.lit(1)).over(Window.partitionBy("order_number"))))
@@ -278,6 +287,54 @@ def stage_spans(images: DataFrame) -> DataFrame:
                         F.timestamp_diff("SECOND", F.col("commit_ts"), F.col("left_at")).alias("seconds"))
 
 
+def latest_orders(images: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """The orders as they stand after the last statement on each, removed ones left out."""
+    values = [c for c in columns if c != "order_number"]
+    last = F.max_by(F.struct("removed", *values), F.struct("commit_ts", "stmt_id")).alias("row")
+    at = F.max(F.struct("commit_ts", "stmt_id")).alias("at")
+    return (order_events(images, values).groupBy("order_number").agg(at, last).where("not row.removed")
+            .select("order_number", "at.stmt_id", "at.commit_ts", *[f"row.{c}" for c in values]))
+
+
+def current_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The order table as its captured changes leave it."""
+    return latest_orders(read_table(spark, base, "order_images"))
+
+
+def stages_by_day(images: DataFrame) -> DataFrame:
+    """Orders in each stage at the end of every calendar day, with their total charges.
+
+    Each order's last event of a day adds it to a stage from that day on and takes it
+    away on the day of its next one. Only these changes, summed by day and stage, are
+    accumulated, so the work follows the number of events and not of orders times days.
+    """
+    last = F.max(F.struct("commit_ts", "stmt_id", "removed", F.lower(F.rtrim("stage")).alias("stage"), "total_charges"))
+    days = (order_events(images, ["stage", "total_charges"]).where("commit_ts is not null")
+            .groupBy("order_number", F.to_date("commit_ts").alias("day")).agg(last.alias("event"))
+            .withColumn("until", F.lead("day").over(Window.partitionBy("order_number").orderBy("day")))
+            .where("not event.removed"))
+    total = F.col("event.total_charges")
+    enters, leaves = (F.struct(F.col(day).alias("day"), F.lit(sign).alias("orders"), (total * sign).alias("total"),
+                               F.when(total.isNotNull(), sign).otherwise(0).alias("known"))
+                      for day, sign in (("day", 1), ("until", -1)))
+    changes = (days.select("event.stage", F.explode(F.array(enters, leaves)).alias("change"))
+               .select("stage", "change.*").where("day is not null").groupBy("stage", "day")
+               .agg(*[F.sum(c).alias(c) for c in ("orders", "total", "known")]))
+    by_day = Window.partitionBy("stage").orderBy("day")
+    end = images.agg(F.date_add(F.to_date(F.max("commit_ts")), 1)).scalar()
+    running = changes.select(
+        "stage", "day", F.coalesce(F.lead("day").over(by_day), end).alias("until"),
+        *[F.sum(c).over(by_day).alias(c) for c in ("orders", "total", "known")]).where("orders > 0")
+    return running.select(
+        F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "stage", "orders",
+        F.when(F.col("known") > 0, F.col("total")).cast("decimal(29,4)").alias("total_charges"))
+
+
+def daily_order_stages(spark: SparkSession, base: str) -> DataFrame:
+    """How many orders stood in each stage at the end of every day, and their total charges."""
+    return stages_by_day(read_table(spark, base, "order_images", [*PAIR_KEY, "image", "commit_ts", "stage", "total_charges"]))
+
+
 def order_stage_history(spark: SparkSession, base: str) -> DataFrame:
     """How long each order stayed in each stage, from entering it until the next change."""
     return stage_spans(read_table(spark, base, "order_images", [*PAIR_KEY, "image", "commit_ts", "stage"]))
@@ -386,3 +443,35 @@ spans AS (
   FROM numbered WHERE NOT removed GROUP BY order_number, span
 )
 SELECT *, (epoch_us(left_at) - epoch_us(entered_at)) // 1000000 AS seconds FROM spans"""
+
+CURRENT_ORDERS_SQL = f"""
+WITH rows AS (SELECT DISTINCT * EXCLUDE (captured_at) FROM order_images),
+events AS (
+  SELECT *, image = 'deleted' AS removed FROM rows d
+  WHERE image = 'inserted' OR NOT EXISTS (
+    SELECT 1 FROM rows i WHERE i.image = 'inserted' AND i.stmt_id = d.stmt_id AND i.order_number = d.order_number)
+  QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY commit_ts DESC, stmt_id DESC) = 1
+)
+SELECT order_number, stmt_id, commit_ts, {", ".join(c for c in ORDER_COLUMNS if c != "order_number")}
+FROM events WHERE NOT removed"""
+
+DAILY_ORDER_STAGES_SQL = """
+WITH events AS (
+  SELECT DISTINCT order_number, stmt_id, commit_ts, stage, total_charges, false AS removed
+  FROM order_images WHERE image = 'inserted'
+  UNION ALL
+  SELECT DISTINCT order_number, stmt_id, commit_ts, NULL, NULL, true FROM order_images d
+  WHERE image = 'deleted' AND NOT EXISTS (
+    SELECT 1 FROM order_images i
+    WHERE i.image = 'inserted' AND i.stmt_id = d.stmt_id AND i.order_number = d.order_number)
+),
+held AS (
+  SELECT *, lead(commit_ts) OVER (PARTITION BY order_number ORDER BY commit_ts, stmt_id) AS next_ts FROM events
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(commit_ts AS DATE)), max(CAST(commit_ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM order_images
+)
+SELECT day, lower(rtrim(stage)) AS stage, count(*) AS orders, CAST(sum(total_charges) AS DECIMAL(29,4)) AS total_charges
+FROM days JOIN held ON commit_ts < day + INTERVAL 1 DAY AND (next_ts IS NULL OR next_ts >= day + INTERVAL 1 DAY)
+WHERE NOT removed GROUP BY 1, 2"""

@@ -103,7 +103,7 @@ def oracle_cases():
     import importlib
 
     cases = []
-    for module_name in ("activity", "addresses", "audit", "ingest", "quotes"):
+    for module_name in ("activity", "addresses", "audit", "ingest", "portfolios", "quotes"):
         module = importlib.import_module(f"tallyframe.plans.{module_name}")
         for attr in dir(module):
             if attr.endswith("_SQL"):

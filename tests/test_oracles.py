@@ -11,7 +11,7 @@ CASES = oracle_cases()
 
 
 def test_every_family_has_check_sql():
-    assert {m for m, _, _ in CASES} == {"activity", "addresses", "audit", "ingest", "quotes"}
+    assert {m for m, _, _ in CASES} == {"activity", "addresses", "audit", "ingest", "portfolios", "quotes"}
     assert len(CASES) >= 45
 
 
