@@ -19,10 +19,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.cells import compare_cells, in_cells, ties, to_compare
+from tallyframe.llm.cells import BLOCK, compare_cells, in_cells, ties, to_compare
 from tallyframe.llm.components import components, saved
 from tallyframe.llm.shingles import shingle_set, text_bytes
 from tallyframe.llm.spans import unused
@@ -31,6 +31,8 @@ from tallyframe.llm.spans import unused
 RETAINED = 64
 #: Neighbouring pairs of retained values that lead to a list. A pair of texts at 0.8 misses all with probability 1e-7.
 LISTED = 24
+#: The same for texts whose lists are long without linking them.
+LISTED_LONGER = 128
 #: An estimate this far below the threshold excludes a pair: six standard deviations.
 SLACK = 0.3
 
@@ -94,10 +96,13 @@ def _overlapping(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _meeting_first(rows: pa.Table, sketches: np.ndarray) -> np.ndarray:
-    """Pairs of a cell from different components that share no earlier list."""
+    """Pairs of a cell from different components that share no earlier list.
+
+    Texts listed anew are compared in every list they share, as each leaves out others.
+    """
     groups = np.unique(np.array(rows["component"].to_pylist(), object), return_inverse=True)[1]
     wanted = to_compare(rows) & (groups[:, None] != groups[None, :])
-    if wanted.any():
+    if wanted.any() and not rows["anew"][0].as_py():
         runs = sketches[:, :LISTED] * np.uint64(0x9E3779B97F4A7C15) + sketches[:, 1 : LISTED + 1]
         earlier = sketches[:, :LISTED] < np.frombuffer(rows["value"][0].as_py(), np.uint64)[0]
         wanted &= _overlapping([run[some] for run, some in zip(runs, earlier)]) == 0
@@ -156,14 +161,37 @@ def _both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _lists(sketch: Column) -> Column:
+def _lists(sketch: Column, most: int = LISTED) -> Column:
     """Structs (list, value) of neighbouring retained values: their hash and the first of them."""
     def run(i: Column) -> Column:
         value = sketch.substr(i * 8 + 1, F.lit(8))
         return F.struct(F.xxhash64(value, sketch.substr(i * 8 + 9, F.lit(8))).alias("list"), value.alias("value"))
 
     last = F.greatest((F.length(sketch) / 8).cast("int") - 2, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), F.least(last, F.lit(LISTED - 1))), run)
+    return F.transform(F.sequence(F.lit(0), F.least(last, F.lit(most - 1))), run)
+
+
+def _listed_anew(texts: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Lists of ``texts`` (set_key, component) by longer sketches, without the most frequent ones of each text.
+
+    Of two near duplicates' neighbouring values, a share of about ``percent`` squared is
+    common to both. A text leaves out six standard deviations fewer, and never as many as
+    its near duplicates must share.
+    """
+    share = percent / 100
+    common = LISTED_LONGER * share**2
+    spread = (common * (1 - share**2) + 2 * LISTED_LONGER * share**3 * (1 - share)) ** 0.5
+    certain = F.floor(F.length("shingles") / 8 * (2 * share - 1)) - 2
+    spare = F.greatest(F.least(F.lit(int(common - 6 * spread)), certain), F.lit(0))
+    lists = saved(texts.join(held, "set_key").select(
+        "set_key", "component", spare.alias("spare"),
+        F.explode(_lists(F.substring("shingles", 1, 8 * (LISTED_LONGER + 1)), LISTED_LONGER)).alias("at")).select(
+        "set_key", "component", "spare", "at.*"))
+    counted = lists.join(lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1"), "list")
+    by_size = Window.partitionBy("set_key").orderBy(F.desc("members"), "list")
+    kept = saved(counted.withColumn("rank", F.row_number().over(by_size)).where("rank > spare").drop("members", "rank", "spare"))
+    open_lists = kept.groupBy("list").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return kept.join(open_lists.where("low <> high").drop("low", "high"), "list")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -209,12 +237,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         lambda batches: _confirmed(batches, percent), "a binary, b binary")
     groups = saved(components(links))
 
-    members = listed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
-    open_lists = (members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low <> high").select("list"))
-    cells = in_cells(members.join(open_lists, "list").select("list", "value", "set_key", "component", "members"), "list", "set_key").drop("list")
-    kinds = "value binary, set_key binary, component binary, part int, cross boolean, cell long"
+    members = listed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        *listed.columns, F.coalesce("component", "set_key").alias("component"), F.col("component").isNull().alias("alone"))
+    unlike = (F.count("*") > BLOCK) & (2 * F.count_if("alone") > F.count("*"))
+    open_lists = (members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), unlike.alias("unlike"))
+                  .where("low <> high").select("list", "unlike"))
+    members = members.join(open_lists, "list")
+    columns = ["list", "value", "set_key", "component", "members"]
+    anew = _listed_anew(members.where("unlike").select("set_key", "component").distinct(), held, percent)
+    compared = members.where("not unlike").select(*columns, F.lit(False).alias("anew")).union(
+        anew.select(F.bitwise_not("list"), *columns[1:], F.lit(True)))
+    cells = in_cells(compared, "list", "set_key").drop("list")
+    kinds = "value binary, set_key binary, component binary, part int, cross boolean, cell long, anew boolean"
     likely = saved(compare_cells(cells.join(held.select("set_key", "sketch"), "set_key").select(*[x.split()[0] for x in kinds.split(", ")], "sketch"),
                                  lambda rows: _with_partners(rows, least), kinds))
     rest = compare_cells(likely.join(held.select("set_key", "shingles"), "set_key"),

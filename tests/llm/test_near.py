@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyframe.llm import near_text
 from tallyframe.llm.components import components
 from tallyframe.llm.near_text import near_duplicates, one_of_each_group
 from tallyframe.llm.near_vectors import near_vectors
@@ -65,6 +66,23 @@ def test_near_texts_equal_brute_force(spark, words):
     assert len(set(expected.values())) < len(texts) - 12
 
 
+def test_near_texts_among_many_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK", 50)  # lists count as long with fewer texts
+    chance, passage = random.Random(6), [f"common{i}" for i in range(60)]
+    own = [[f"w{chance.randrange(10**6)}" for _ in range(40)] for _ in range(700)]
+    for words in own[:60]:
+        copy = list(words)
+        for i in chance.sample(range(40), 2):
+            copy[i] = "changed"
+        own.append(copy)
+    texts = [" ".join(words[:i % 40] + passage + words[i % 40:]) for i, words in enumerate(own[:700])]
+    texts += [" ".join(words[:i] + passage + words[i:]) for words, i in ((own[700 + i], i % 40) for i in range(60))]
+    got = {r.id: r.component_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    sets = [shingles(t, 5) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(links) > 40 and got == groups(links, range(len(texts)))
+
+
 def test_a_pair_with_a_low_estimate_is_linked(spark):
     words = sorted((f"w{i}" for i in range(400)), key=lambda w: int(shingle_set(np.frombuffer(w.encode(), np.uint8), 1)[0]))
     # 33 of the 64 smallest hashes are shared, but 320 of all 400
