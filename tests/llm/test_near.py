@@ -5,7 +5,6 @@ import random
 import numpy as np
 import pytest
 
-from tallyframe.llm import near_text
 from tallyframe.llm.components import components
 from tallyframe.llm.near_text import near_duplicates, one_of_each_group
 from tallyframe.llm.near_vectors import near_vectors
@@ -66,8 +65,7 @@ def test_near_texts_equal_brute_force(spark, words):
     assert len(set(expected.values())) < len(texts) - 12
 
 
-def test_near_texts_among_many_with_a_common_passage(spark, monkeypatch):
-    monkeypatch.setattr(near_text, "BLOCK", 50)  # lists count as long with fewer texts
+def test_near_texts_among_many_with_a_common_passage(spark):
     chance, passage = random.Random(6), [f"common{i}" for i in range(60)]
     own = [[f"w{chance.randrange(10**6)}" for _ in range(40)] for _ in range(700)]
     for words in own[:60]:
