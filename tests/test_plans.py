@@ -4,7 +4,7 @@ reach the Parquet scan."""
 
 import pytest
 
-from tallyframe.plans import activity, addresses, audit, ingest, quotes
+from tallyframe.plans import activity, addresses, audit, ingest, portfolios, quotes
 from tests.conftest import oracle_cases
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -14,7 +14,7 @@ QUERIES = sorted({(m, q) for m, q, _ in oracle_cases()} | {("ingest", "filename_
                                                            ("ingest", "ingest_ledger_events"),
                                                            ("quotes", "quote_fetch_batches")})
 MODULES = {"activity": activity, "addresses": addresses, "audit": audit, "ingest": ingest,
-           "quotes": quotes}
+           "portfolios": portfolios, "quotes": quotes}
 
 
 def plan_text(df) -> str:
